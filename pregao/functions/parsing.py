@@ -61,7 +61,7 @@ def clean_text(c: Column) -> Column:
 def parse_date(c: Column) -> Column:
     """``yyyyMMdd`` text to a date; invalid or out-of-range dates are null."""
     t = strip_outer(c)
-    d = F.try_to_date(t, F.lit("yyyyMMdd"))
+    d = F.try_to_date(t, "yyyyMMdd")
     ok = t.rlike(r"^[0-9]{8}$") & d.between(F.lit(EARLIEST_DATE).cast("date"), F.lit(LATEST_DATE).cast("date"))
     return F.when(ok, d)
 
