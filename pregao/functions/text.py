@@ -40,4 +40,4 @@ def whole_word_in_column(c: Column, key: Column) -> Column:
         F.replace(key, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
         F.lit(f"\\E(?!{WORD_CHAR})"),
     )
-    return c.rlike(pattern)
+    return F.regexp_like(c, pattern)

@@ -552,3 +552,64 @@ def tpmerc_table(spark: SparkSession, tables: str) -> DataFrame:
     return codes.tpmerc_table(spark).join(used, "TPMERC", "left").select(
         "TPMERC", "DESCRICAO_TPMERC", F.coalesce(F.col("quote_rows"), F.lit(0)).alias("quote_rows")
     )
+
+
+# ---------------------------------------------------------------- batch searches
+
+
+def batch_asset_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored search request run against the security master, matches ranked."""
+    from pregao.operators.batch_search import batch_asset_search as run
+
+    requests = spark.read.parquet(f"{tables.rstrip('/')}/asset_searches.parquet")
+    return run(requests, master(spark, tables))
+
+
+_REQUEST_HITS = f"""
+m AS ({mst.SECURITY_MASTER_SQL}),
+r AS (SELECT search_id, upper(query_text) AS q, lower(asset_class) AS klass, start_date, end_date
+      FROM asset_searches WHERE query_text IS NOT NULL),
+hits AS (
+  SELECT r.search_id, r.klass, r.start_date, r.end_date, m.*,
+         row_number() OVER (PARTITION BY r.search_id ORDER BY m.ULTIMO_TICKER NULLS LAST, m.CODISI) AS rk
+  FROM r JOIN m ON (
+    regexp_matches(m.TICKERS_HISTORICOS, '(^|[^\\pL\\pN_])' || regexp_escape(r.q) || '([^\\pL\\pN_]|$)')
+    OR contains(m.NOMES_HISTORICOS, r.q) OR m.CODISI = r.q)
+)"""
+
+BATCH_ASSET_SEARCH_SQL = f"""
+WITH {_REQUEST_HITS}
+SELECT search_id, CODISI, ULTIMO_TICKER, CAST(rk AS INTEGER) AS rank FROM hits
+"""
+
+
+def batch_entity_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    """For every stored search request, the quotes of the assets it finds in its date range."""
+    from pregao.operators.batch_search import batch_entity_quotes as run
+
+    requests = spark.read.parquet(f"{tables.rstrip('/')}/asset_searches.parquet")
+    q = quotes(spark, tables)
+    return run(requests, mst.build_master(q), q)
+
+
+BATCH_ENTITY_QUOTES_SQL = f"""
+WITH {_REQUEST_HITS},
+roots AS (
+  SELECT search_id, start_date, end_date, substr(ULTIMO_TICKER, 1, 4) AS root FROM hits
+  WHERE rk = 1 AND klass = 'options' AND regexp_matches(ULTIMO_TICKER, '^[A-Z]{{4}}')
+),
+tick AS (
+  SELECT DISTINCT search_id, start_date, end_date, t AS ticker FROM (
+    SELECT search_id, klass, start_date, end_date, unnest(string_split(TICKERS_HISTORICOS, ' | ')) AS t
+    FROM hits WHERE klass IS NULL OR klass <> 'options')
+  WHERE regexp_full_match(t, '[A-Z]{{4}}[0-9]{{1,2}}')
+    AND (klass IS NULL OR klass <> 'equity' OR regexp_matches(t, '([3-6]|11)$'))
+)
+SELECT t.search_id, q.DATA_PREGAO, q.CODNEG, q.CODISI, q.PREABE, q.PREMAX, q.PREMIN, q.PREULT, q.VOLTOT, q.QUATOT
+FROM tick t JOIN quotes q ON q.CODNEG = t.ticker
+WHERE (t.start_date IS NULL OR q.DATA_PREGAO >= t.start_date) AND (t.end_date IS NULL OR q.DATA_PREGAO <= t.end_date)
+UNION ALL
+SELECT r.search_id, q.DATA_PREGAO, q.CODNEG, q.CODISI, q.PREABE, q.PREMAX, q.PREMIN, q.PREULT, q.VOLTOT, q.QUATOT
+FROM roots r JOIN quotes q ON q.TPMERC IN (70, 80, 12, 13) AND starts_with(q.CODNEG, r.root)
+WHERE (r.start_date IS NULL OR q.DATA_PREGAO >= r.start_date) AND (r.end_date IS NULL OR q.DATA_PREGAO <= r.end_date)
+"""

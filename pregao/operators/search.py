@@ -54,11 +54,15 @@ def first_match(master: DataFrame, query: str) -> DataFrame:
     return find_assets(master, query).limit(1)
 
 
+def split_history(c: Column) -> Column:
+    """The entries of a history text, split on the literal separator."""
+    return F.split(c, "\\Q" + HISTORY_SEPARATOR + "\\E")
+
+
 def history_tickers(master: DataFrame) -> DataFrame:
     """One row per ``(CODISI, ticker)`` of each ticker history, split on the literal separator."""
-    pieces = F.split(F.col("TICKERS_HISTORICOS"), "\\Q" + HISTORY_SEPARATOR + "\\E")
     return (
-        master.select("CODISI", F.explode(pieces).alias("ticker"))
+        master.select("CODISI", F.explode(split_history(F.col("TICKERS_HISTORICOS"))).alias("ticker"))
         .where(F.col("ticker") != "")
         .distinct()
     )
