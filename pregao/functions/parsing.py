@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from pregao.layout import MONEY_PRECISION
 
-# Outer whitespace, Unicode-aware so tabs and no-break spaces count too.
-OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
+# Characters trimmed from both ends of a text field: the whitespace characters
+# a Latin-1 line can hold (space, tab, line breaks, separators 0x1C-0x1F, next
+# line 0x85 and no-break space 0xA0).
+WHITESPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0"
 
 # Text values that mean "missing" in the raw files, besides the empty string.
 MISSING_MARKERS = (
@@ -44,12 +46,15 @@ MISSING_MARKERS = (
 EARLIEST_DATE = "1677-09-22"
 LATEST_DATE = "2262-04-11"
 
-DIGITS = r"^[0-9]+$"
-
 
 def strip_outer(c: Column) -> Column:
     """Remove leading and trailing whitespace; inner runs of spaces stay."""
-    return F.regexp_replace(c, OUTER_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
+def _digits_only(t: Column) -> Column:
+    """True for a non-empty run of ASCII digits (no sign, point or exponent)."""
+    return (F.length(t) > 0) & (F.length(F.translate(t, "0123456789", "")) == 0)
 
 
 def clean_text(c: Column) -> Column:
@@ -59,24 +64,34 @@ def clean_text(c: Column) -> Column:
 
 
 def parse_date(c: Column) -> Column:
-    """``yyyyMMdd`` text to a date; invalid or out-of-range dates are null."""
-    t = strip_outer(c)
-    d = F.try_to_date(t, "yyyyMMdd")
-    ok = t.rlike(r"^[0-9]{8}$") & d.between(F.lit(EARLIEST_DATE).cast("date"), F.lit(LATEST_DATE).cast("date"))
-    return F.when(ok, d)
+    """``yyyyMMdd`` text to a date; invalid or out-of-range dates are null.
+
+    Outer spaces are ignored. The range test compares the digit text itself,
+    which orders like the date it spells.
+    """
+    t = F.trim(c)
+    lo, hi = EARLIEST_DATE.replace("-", ""), LATEST_DATE.replace("-", "")
+    ok = (F.length(t) == 8) & _digits_only(t) & (t >= F.lit(lo)) & (t <= F.lit(hi))
+    return F.when(ok, F.try_to_date(t, "yyyyMMdd"))
 
 
 def parse_money(c: Column, precision: int) -> Column:
-    """Digits with two implied decimals to an exact ``decimal(precision, 2)``."""
-    t = strip_outer(c)
+    """Digits with two implied decimals to an exact ``decimal(precision, 2)``.
+
+    Outer spaces are ignored; anything but digits gives null.
+    """
+    t = F.trim(c)
     units = t.try_cast(f"decimal({precision},0)")
-    return F.when(t.rlike(DIGITS), (units * F.lit(0.01).cast("decimal(2,2)")).cast(f"decimal({precision},2)"))
+    return F.when(_digits_only(t), (units * F.lit(0.01).cast("decimal(2,2)")).cast(f"decimal({precision},2)"))
 
 
 def parse_integer(c: Column, spark_type: str) -> Column:
-    """Digits to ``int`` or ``bigint``; blank, signed or non-digit text is null."""
-    t = strip_outer(c)
-    return F.when(t.rlike(DIGITS), t.try_cast(spark_type))
+    """Digits to ``int`` or ``bigint``; blank, signed or non-digit text is null.
+
+    Outer spaces are ignored.
+    """
+    t = F.trim(c)
+    return F.when(_digits_only(t), t.try_cast(spark_type))
 
 
 def money_column(name: str, c: Column) -> Column:
@@ -110,4 +125,4 @@ def file_name_of_member(member: Column) -> Column:
 
 def is_blank(value: Column) -> Column:
     """True for an empty or all-whitespace line."""
-    return ~value.rlike(r"(?U)\S")
+    return F.length(strip_outer(value)) == 0

@@ -127,7 +127,7 @@ def zip_ingest(spark: SparkSession, tables: str, dataset: str | None = None) ->
     listing = read_archive_listing(spark, tables)
     members = ingest.archive_members(listing, materialize=True)
     quotes_path = tb.table_path(ds, tb.QUOTES)
-    tb.write_quotes(ingest.zip_quote_rows(listing, members, with_lineage=True), quotes_path, mode="replace")
+    tb.write_quotes(ingest.zip_quote_rows(listing, members, with_lineage=True), quotes_path, mode="replace", layout="local")
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
     tb.write_small_table(ingest.archive_report(members, stored), tb.table_path(ds, bld.REPORT))
     return tb.without_partition(tb.read_quotes(spark, quotes_path))

@@ -95,10 +95,16 @@ def typed_field(raw: Column, f: Field) -> Column:
 
 
 def typed_records(records: DataFrame, keep: tuple[str, ...] = LINE_KEYS, only: tuple[str, ...] = QUOTE_COLUMNS) -> DataFrame:
-    """Cut and type the chosen fields straight from the record text in one projection."""
+    """Cut and type the chosen fields straight from the record text in one projection.
+
+    A field beyond the end of a short record cuts to ``''``, which every
+    typed reading turns into null, so no length guard is needed here.
+    """
     v = F.col("value")
     by_name = {f.name: f for f in QUOTE_FIELDS}
-    return records.select(*keep, *[typed_field(raw_field(v, by_name[n]), by_name[n]).alias(n) for n in only])
+    return records.select(
+        *keep, *[typed_field(F.substring(v, by_name[n].start, by_name[n].width), by_name[n]).alias(n) for n in only]
+    )
 
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS) -> DataFrame:

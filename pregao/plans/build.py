@@ -57,7 +57,7 @@ def full_build(spark: SparkSession, listing: DataFrame, dataset: str) -> BuildRe
     """Build everything from a binary listing of zip archives into ``dataset``."""
     members = archive_members(listing, materialize=True)
     quotes_path = tb.table_path(dataset, tb.QUOTES)
-    tb.write_quotes(zip_quote_rows(listing, members, with_lineage=True), quotes_path, mode="replace")
+    tb.write_quotes(zip_quote_rows(listing, members, with_lineage=True), quotes_path, mode="replace", layout="local")
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
     report_path = tb.write_small_table(archive_report(members, stored), tb.table_path(dataset, REPORT))
     codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset, quotes_path)
@@ -67,7 +67,7 @@ def full_build(spark: SparkSession, listing: DataFrame, dataset: str) -> BuildRe
 def ingest_text_files(spark: SparkSession, quote_lines: DataFrame, dataset: str) -> tuple[str, str]:
     """Plain daily files to the quotes table (replacing it) and a per-file report."""
     quotes_path = tb.table_path(dataset, tb.QUOTES)
-    tb.write_quotes(text_quote_rows(quote_lines, with_lineage=True), quotes_path, mode="replace")
+    tb.write_quotes(text_quote_rows(quote_lines, with_lineage=True), quotes_path, mode="replace", layout="local")
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
     report_path = tb.write_small_table(text_report(quote_lines, stored), tb.table_path(dataset, REPORT))
     return quotes_path, report_path

@@ -162,7 +162,7 @@ def incremental_ingest(spark: SparkSession, quote_lines: DataFrame, dataset: str
     if stop_after == "started":
         return spark.createDataFrame([], QUOTES_SCHEMA)
     rows = quotes_from_lines(quote_lines.join(pending, "source_file", "left_semi"), with_lineage=True)
-    tb.write_quotes(rows, quotes_path, mode="append", token=_run_token(run_id, "rows"))
+    tb.write_quotes(rows, quotes_path, mode="append", token=_run_token(run_id, "rows"), layout="local")
     if stop_after == "rows":
         return run_rows(spark, quotes_path, pending)
     _finish(spark, dataset, quotes_path, run_id, pending, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))

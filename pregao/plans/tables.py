@@ -7,11 +7,18 @@ A dataset folder holds::
     codbdi/, tpmerc/ the two code tables (TableStores)
     exports/         CSV copies of the master and code tables for people
 
-Quote rows are written range-partitioned on ``(trade_year, CODNEG,
-DATA_PREGAO)`` and sorted the same way inside each file, so every file covers
-a narrow ticker range of one year and Parquet row-group statistics let ticker
-and date filters skip most of the data. Range partitioning splits a heavily
-traded ticker across several files by date instead of piling it into one.
+Quote rows are always sorted by year, ticker and date inside each written
+file, so Parquet row-group statistics let ticker and date filters skip most of
+the data. Two layouts decide how rows reach the write tasks:
+
+* ``rebalance`` (rewriting an existing table): a ``REBALANCE`` hint on
+  ``(trade_year, CODNEG)`` gives each task whole tickers of one year. Adaptive
+  execution plans it from the measured shuffle, coalescing small partitions
+  and splitting a heavily traded ticker across several tasks, with no sampling
+  pass over the input.
+* ``local`` (ingesting raw files): no shuffle at all. A daily or monthly file
+  covers one trading year, so each input task already writes one year's
+  partition, and the local sort orders it.
 """
 
 from __future__ import annotations
@@ -35,24 +42,30 @@ def table_path(dataset: str, name: str) -> str:
     return f"{dataset.rstrip('/')}/{name}"
 
 
-def _layout_for_write(df: DataFrame) -> DataFrame:
+def _layout_for_write(df: DataFrame, layout: str) -> DataFrame:
     cols = [F.col(c) for c in QUOTE_COLUMNS]
     if LINEAGE_COLUMN in df.columns:
         cols.append(F.col(LINEAGE_COLUMN))
     out = df.select(*cols, F.year("DATA_PREGAO").alias(PARTITION_COLUMN))
     order = [F.col(PARTITION_COLUMN), F.col("CODNEG"), F.col("DATA_PREGAO")]
-    return out.repartitionByRange(*order).sortWithinPartitions(*order)
+    if layout == "rebalance":
+        out = out.hint("rebalance", PARTITION_COLUMN, "CODNEG")
+    elif layout != "local":
+        raise ValueError(f"unknown layout {layout!r}")
+    return out.sortWithinPartitions(*order)
 
 
-def write_quotes(df: DataFrame, path: str, mode: str = "replace", token: str | None = None) -> str | None:
+def write_quotes(
+    df: DataFrame, path: str, mode: str = "replace", token: str | None = None, layout: str = "rebalance"
+) -> str | None:
     """Store quote rows (26 columns, optionally with ``source_file`` lineage).
 
     ``mode='replace'`` swaps in a new table atomically; ``mode='append'`` adds
     the rows as one all-or-nothing segment, skipped if ``token`` was already
-    committed.
+    committed. ``layout`` is ``'rebalance'`` or ``'local'`` (see above).
     """
     store = TableStore(df.sparkSession, path)
-    data = _layout_for_write(df)
+    data = _layout_for_write(df, layout)
     if mode == "replace":
         return store.replace(data, partition_by=[PARTITION_COLUMN])
     if mode == "append":

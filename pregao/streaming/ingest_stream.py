@@ -42,7 +42,7 @@ def start_stream_ingest(lines: DataFrame, quotes_path: str, checkpoint: str, ava
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = quotes_from_lines(batch, with_lineage=True)
-        tb.write_quotes(rows, quotes_path, mode="append", token=f"stream:{checkpoint}:{batch_id}")
+        tb.write_quotes(rows, quotes_path, mode="append", token=f"stream:{checkpoint}:{batch_id}", layout="local")
 
     w = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
