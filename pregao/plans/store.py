@@ -1,31 +1,42 @@
 """Stored tables whose replacement is atomic and whose appends are all-or-nothing.
 
-A table lives in one folder as a set of *segments*, each an ordinary Parquet
-dataset written by one Spark job::
-
-    <table>/g000002-s000000-1a2b3c4d/trade_year=2024/part-....snappy.parquet
-    <table>/g000002-s000001-5e6f7a8b/...
-
-A segment counts only once its ``_SUCCESS`` marker exists, which Spark writes
-after the job commits, so a stopped or failed write is never visible.
-Replacing the table starts a new generation; readers see only the committed
-segments of the newest generation, so the old table stays readable until the
-new one is complete. Appending adds a segment to the current generation. An
-append may carry a token (a file name, a stream batch id); a token already
-committed in the current generation is skipped, which makes retries and
-restarts idempotent. Older generations are left in place for the owner to
-remove.
+A table is one Parquet folder partitioned first by ``segment``; every write
+adds one segment and then records it under ``_commits``::
+
+    <table>/segment=g000002-s000000-1a2b3c4d/trade_year=2024/part-....parquet
+    <table>/segment=g000002-s000001-5e6f7a8b/trade_year=2024/part-....parquet
+    <table>/_commits/g000002-s000000-1a2b3c4d
+    <table>/_commits/g000002-s000001-5e6f7a8b
+
+A segment counts only once its commit marker exists, written after Spark has
+committed the job, so a stopped or failed write is never visible. Replacing
+the table starts a new generation; readers see only the committed segments of
+the newest generation, so the old table stays readable until the new one is
+complete. Appending adds a segment to the current generation. An append may
+carry a token (a file set, a stream batch id); a token already committed in
+the current generation is skipped, which makes retries and restarts
+idempotent. Older generations are left in place for the owner to remove.
+
+Readers filter on the ``segment`` partition column, so Spark lists and reads
+only the current segments, and further partition columns (``trade_year``)
+prune as usual. Appends are meant to run one at a time per table.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+SEGMENT_COLUMN = "segment"
+COMMITS = "_commits"
 _SEGMENT = re.compile(r"^g(\d{6})-(s\d{6}|k[0-9a-f]{16})-([0-9a-f]{8})$")
 
 
@@ -37,15 +48,13 @@ class Segment:
     committed: bool
 
 
-def _fs(spark: SparkSession, path: str):
+def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
 def _token_slot(token: str) -> str:
-    import hashlib
-
     return "k" + hashlib.sha256(token.encode("utf-8")).hexdigest()[:16]
 
 
@@ -56,20 +65,25 @@ class TableStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def segments(self) -> list[Segment]:
-        fs, root, jvm = _fs(self.spark, self.path)
+    def _names(self, sub: str, prefix: str = "") -> list[str]:
+        fs, root, jvm = _jvm_fs(self.spark, f"{self.path}/{sub}" if sub else self.path)
         if not fs.exists(root):
             return []
         out = []
         for st in fs.listStatus(root):
-            if not st.isDirectory():
-                continue
             name = st.getPath().getName()
+            if name.startswith(prefix):
+                out.append(name[len(prefix) :])
+        return out
+
+    def segments(self) -> list[Segment]:
+        committed = set(self._names(COMMITS))
+        written = set(self._names("", f"{SEGMENT_COLUMN}=")) | committed
+        out = []
+        for name in written:
             m = _SEGMENT.match(name)
-            if not m:
-                continue
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            out.append(Segment(name, int(m.group(1)), m.group(2), done))
+            if m:
+                out.append(Segment(name, int(m.group(1)), m.group(2), name in committed))
         return sorted(out, key=lambda s: s.name)
 
     def current(self) -> list[Segment]:
@@ -83,20 +97,42 @@ class TableStore:
         return bool(self.current())
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The committed rows of the current generation.
+
+        The schema comes from the newest commit marker, so files of other
+        generations never influence it; partition columns follow the data
+        columns.
+        """
         segs = self.current()
         if not segs:
             raise FileNotFoundError(f"no committed table at {self.path}")
-        paths = [f"{self.path}/{s.name}" for s in segs]
-        df = self.spark.read.parquet(*paths)
+        names = [s.name for s in segs]
+        schema = self._marker_schema(names[-1])
+        df = self.spark.read.schema(schema).parquet(self.path).where(F.col(SEGMENT_COLUMN).isin(names)).drop(SEGMENT_COLUMN)
         return df.select(*columns) if columns else df
 
+    def _marker_schema(self, name: str) -> T.StructType:
+        fs, p, jvm = _jvm_fs(self.spark, f"{self.path}/{COMMITS}/{name}")
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            text = reader.readLine()
+        finally:
+            reader.close()
+        return T.StructType.fromJson(json.loads(text))
+
+    def _commit(self, name: str, df: DataFrame) -> None:
+        fs, p, _ = _jvm_fs(self.spark, f"{self.path}/{COMMITS}/{name}")
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(df.schema.json().encode("utf-8")))
+        finally:
+            out.close()
+
     def _write(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> str:
-        target = f"{self.path}/{name}"
-        w = df.write.mode("errorifexists").option("compression", "snappy")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target)
-        return target
+        data = df.withColumn(SEGMENT_COLUMN, F.lit(name))
+        data.write.mode("append").option("compression", "snappy").partitionBy(SEGMENT_COLUMN, *partition_by).parquet(self.path)
+        self._commit(name, df)
+        return name
 
     def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as a new generation; readers switch to it once it commits."""
@@ -137,5 +173,5 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def table_exists(spark: SparkSession, path: str) -> bool:
     if TableStore(spark, path).is_table():
         return True
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = _jvm_fs(spark, path)
     return bool(fs.exists(p))

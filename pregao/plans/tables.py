@@ -123,12 +123,19 @@ def export_csv(df: DataFrame, path: str) -> str:
     return target
 
 
+# Read option standing for "no null text": an empty unquoted field is then
+# null and a quoted empty field ("") stays an empty string, as written.
+NULL_MARK = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read an export back as text: empty fields are null, ``""`` is ``''``."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("nullValue", NULL_MARK)
         .option("multiLine", True)
         .schema(schema)
         .csv(path)
