@@ -63,6 +63,7 @@ def write_quotes(
     ``mode='replace'`` swaps in a new table atomically; ``mode='append'`` adds
     the rows as one all-or-nothing segment, skipped if ``token`` was already
     committed. ``layout`` is ``'rebalance'`` or ``'local'`` (see above).
+    Returns the new segment's name, or ``None`` for a skipped append.
     """
     store = TableStore(df.sparkSession, path)
     data = _layout_for_write(df, layout)
@@ -73,6 +74,11 @@ def write_quotes(
     raise ValueError(f"unknown mode {mode!r}")
 
 
+def _replaced(df: DataFrame, path: str) -> str:
+    TableStore(df.sparkSession, path).replace(df)
+    return path
+
+
 def read_quotes(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
     """The stored quote rows: 26 typed columns plus ``trade_year`` for pruning.
 
@@ -93,12 +99,13 @@ def without_partition(df: DataFrame) -> DataFrame:
 
 
 def write_master(master: DataFrame, path: str) -> str:
-    """Store the security master, replacing any earlier one atomically."""
-    return TableStore(master.sparkSession, path).replace(master.select(*MASTER_COLUMNS))
+    """Store the security master, replacing any earlier one atomically; returns the table path."""
+    return _replaced(master.select(*MASTER_COLUMNS), path)
 
 
 def write_small_table(df: DataFrame, path: str) -> str:
-    return TableStore(df.sparkSession, path).replace(df)
+    """Store a small table (code table, report), replacing any earlier one; returns the table path."""
+    return _replaced(df, path)
 
 
 def export_csv(df: DataFrame, path: str) -> str:
