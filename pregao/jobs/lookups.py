@@ -546,6 +546,18 @@ def codbdi_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
+def resolve_code_description(spark: SparkSession, tables: str) -> DataFrame:
+    """Each BDI category used in the quotes, its description, and the code that
+    description resolves back to (codes sharing a description resolve to the
+    greatest of them), with the number of quote rows."""
+    used = quotes(spark, tables).where(F.col("CODBDI").isNotNull()).groupBy("CODBDI").agg(F.count(F.lit(1)).alias("quote_rows"))
+    table = codes.codbdi_table(spark)
+    named = used.join(F.broadcast(table), "CODBDI", "left")
+    return codes.resolve_column(named, "DESCRICAO_CODBDI", table, "CODBDI", "DESCRICAO_CODBDI").select(
+        "CODBDI", "DESCRICAO_CODBDI", "resolved_code", "quote_rows"
+    )
+
+
 def tpmerc_table(spark: SparkSession, tables: str) -> DataFrame:
     """The 10-row market type table, with how many quote rows use each code."""
     used = quotes(spark, tables).groupBy("TPMERC").agg(F.count(F.lit(1)).alias("quote_rows"))

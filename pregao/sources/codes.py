@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # BDI category code and its description, in code order (43 codes).
 BDI_CODES: tuple[tuple[int, str], ...] = (
@@ -127,6 +128,23 @@ def resolve_market(values: object) -> list[int]:
     return resolve_codes(values, MARKET_CODES)
 
 
+def resolve_column(values: DataFrame, column: str, codes_table: DataFrame, code: str, description: str) -> DataFrame:
+    """Add ``resolved_code`` to ``values``: the code a text in ``column`` resolves to.
+
+    The DataFrame form of :func:`resolve_codes`, for values that arrive as
+    data: the text is upper-cased and looked up among the descriptions (the
+    greatest code per description wins), else read as an integer; text that is
+    neither resolves to null. The description index is at most as large as the
+    fixed code table, so the join is planned as a broadcast.
+    """
+    index = codes_table.groupBy(F.col(description).alias("_desc")).agg(F.max(code).alias("_code"))
+    v = values.withColumn("_key", F.upper(F.col(column).cast("string")))
+    joined = v.join(F.broadcast(index), v["_key"] == index["_desc"], "left")
+    return joined.withColumn(
+        "resolved_code", F.coalesce(F.col("_code"), F.trim(F.col(column).cast("string")).try_cast("int"))
+    ).drop("_key", "_desc", "_code")
+
+
 def as_list(values: object) -> list:
     """A single value or any sequence as a list; ``None`` as an empty list."""
     if values is None:

@@ -152,3 +152,13 @@ def test_ordering_is_total(spark, quotes):
     assert [r["CODNEG"] for r in top] == ["AAPL34", "AAPL34", "ABEV3"]
     counts = ordering.count_quotes(quotes).collect()[0]
     assert (counts["rows"], counts["tickers"]) == (17, 17)
+
+
+def test_descriptions_resolve_as_data(spark):
+    from pregao.sources import codes
+
+    v = spark.createDataFrame([("leilão",), ("LEILão DE AÇÕES",), ("56",), ("x",), (None,), (" 12 ",)], "v string")
+    out = codes.resolve_column(v, "v", codes.codbdi_table(spark), "CODBDI", "DESCRICAO_CODBDI").collect()
+    assert {r.v: r.resolved_code for r in out} == {"leilão": 62, "LEILão DE AÇÕES": 54, "56": 56, "x": None, None: None, " 12 ": 12}
+    assert codes.resolve_bdi(["leilão", "LEILÃO DE AÇÕES", 56, "12"]) == [62, 54, 56, 12]
+    assert codes.resolve_market(["vista", "opções de compra"]) == [10, 70]
