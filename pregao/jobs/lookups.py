@@ -24,6 +24,7 @@ from pregao.operators import ordering as ordr
 from pregao.operators import search as srch
 from pregao.plans import query as qry
 from pregao.sources import codes
+from pregao.session import checkpoint_dir
 from pregao.sources.tables import read_quotes_input
 
 ALL = ", ".join(QUOTE_COLUMNS)
@@ -44,6 +45,17 @@ def master(spark: SparkSession, tables: str) -> DataFrame:
     return mst.build_master(quotes(spark, tables))
 
 
+def materialized_master(spark: SparkSession, tables: str) -> DataFrame:
+    """The master built once and checkpointed to the shared checkpoint folder.
+
+    Jobs that read the master several times (index, frequencies, verification)
+    then aggregate the quote history once instead of once per use, and a lost
+    executor recomputes nothing upstream of the checkpoint.
+    """
+    checkpoint_dir(spark)
+    return mst.build_master(quotes(spark, tables)).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- filters
 
 
@@ -574,7 +586,7 @@ def batch_asset_search(spark: SparkSession, tables: str) -> DataFrame:
     from pregao.operators.batch_search import batch_asset_search as run
 
     requests = spark.read.parquet(f"{tables.rstrip('/')}/asset_searches.parquet")
-    return run(requests, master(spark, tables))
+    return run(requests, materialized_master(spark, tables))
 
 
 _REQUEST_HITS = f"""
@@ -600,8 +612,7 @@ def batch_entity_quotes(spark: SparkSession, tables: str) -> DataFrame:
     from pregao.operators.batch_search import batch_entity_quotes as run
 
     requests = spark.read.parquet(f"{tables.rstrip('/')}/asset_searches.parquet")
-    q = quotes(spark, tables)
-    return run(requests, mst.build_master(q), q)
+    return run(requests, materialized_master(spark, tables), quotes(spark, tables))
 
 
 BATCH_ENTITY_QUOTES_SQL = f"""

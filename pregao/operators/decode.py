@@ -26,6 +26,7 @@ from pregao.layout import (
     TEXT_COLUMNS,
     Field,
 )
+from pregao.operators.joins import join_small
 
 LINE_KEYS = ("source_file", "line_no")
 
@@ -53,8 +54,9 @@ def drop_header_trailer(lines: DataFrame) -> DataFrame:
     last record. When the lines carry a ``line_count`` column (numbered from 1)
     this is a plain filter. Otherwise the first and last line numbers come from
     a per-file aggregate that is partially combined on the map side and holds
-    one row per file; adaptive execution broadcasts it when it is small and
-    falls back to a sort-merge join, with skew splitting, when it is not.
+    one row per file. It is broadcast after its row count is checked, so the
+    lines themselves are never shuffled; past the limit a shuffle join with
+    skew splitting takes over.
     """
     if LINE_COUNT in lines.columns:
         return lines.where((F.col("line_no") > 1) & (F.col("line_no") < F.col(LINE_COUNT)))
@@ -62,7 +64,7 @@ def drop_header_trailer(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("_first_line"), F.max("line_no").alias("_last_line")
     )
     return (
-        lines.join(bounds, "source_file")
+        join_small(lines, bounds, "source_file")
         .where((F.col("line_no") > F.col("_first_line")) & (F.col("line_no") < F.col("_last_line")))
         .drop("_first_line", "_last_line")
     )

@@ -10,8 +10,7 @@ is first resolved against the security master:
 * otherwise every well-formed historical ticker of every matching asset.
 
 A resolved ticker list of bounded size is pushed down as an ``IN`` list; a
-larger one is applied as a left-semi join, which adaptive execution turns into
-a broadcast join only when the ticker side is measured to be small.
+larger one is applied as a left-semi join, broadcast after its size is checked.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pregao.layout import PARTITION_COLUMN
 from pregao.operators import filters as flt
+from pregao.operators.joins import join_small
 from pregao.operators.ordering import sort_quotes
 from pregao.operators.search import entity_tickers, find_assets, root_of
 
@@ -77,7 +77,7 @@ def restrict_to_tickers(quotes: DataFrame, tickers: DataFrame) -> DataFrame:
     probe = [r[0] for r in tickers.limit(MAX_PUSHED_TICKERS + 1).collect()]
     if len(probe) <= MAX_PUSHED_TICKERS:
         return quotes.where(F.col("CODNEG").isin(probe)) if probe else quotes.where(F.lit(False))
-    return quotes.join(tickers, quotes["CODNEG"] == tickers["ticker"], "left_semi")
+    return join_small(quotes, tickers, quotes["CODNEG"] == tickers["ticker"], "left_semi")
 
 
 def entity_root(master: DataFrame, entity: str) -> tuple[bool, str | None]:
