@@ -6,6 +6,9 @@ archive or per search request. Shuffling the large input for such a join would
 move all of it across the cluster, so the small side is broadcast instead, but
 only after counting its rows: below ``max_rows`` it is broadcast, above it the
 join is left to the planner (a shuffle join, with adaptive skew splitting).
+
+The small side is first checkpointed to the shared checkpoint folder, so it
+is computed once for both the count and the join, and its lineage is cut.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pregao.session import checkpoint_dir
+
 # Default row limit for a broadcast side; every side joined here has a few
 # short columns, so this stays within tens of megabytes.
 DEFAULT_MAX_ROWS = 1_000_000
@@ -31,5 +36,7 @@ def join_small(
     max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """``large.join(small, on, how)``, broadcasting ``small`` when it is measured to fit."""
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    checkpoint_dir(small.sparkSession)
+    kept = small.checkpoint(eager=True)
+    side = F.broadcast(kept) if fits_broadcast(kept, max_rows) else kept
     return large.join(side, on, how)
