@@ -33,10 +33,6 @@ DEFAULT_TICKERS = ("qrtz3", "ISEZ4", "RDMO34", "QRTZ4F")
 YEAR_START, YEAR_END = "2023-01-01", "2023-12-31"
 
 
-def _d(s: str) -> dt.date:
-    return dt.date.fromisoformat(s)
-
-
 def quotes(spark: SparkSession, tables: str) -> DataFrame:
     return read_quotes_input(spark, tables)
 

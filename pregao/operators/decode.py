@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pregao.functions.parsing import clean_text, is_blank, line_text, parse_date, parse_integer, parse_money
 from pregao.layout import (
-    DATE_COLUMNS,
     INTEGER_COLUMNS,
     LINEAGE_COLUMN,
     MONEY_COLUMNS,
@@ -23,7 +22,6 @@ from pregao.layout import (
     QUOTE_COLUMNS,
     QUOTE_FIELDS,
     QUOTES_SCHEMA,
-    TEXT_COLUMNS,
     Field,
 )
 from pregao.operators.joins import join_small
@@ -133,14 +131,6 @@ def quotes_from_lines(quote_lines: DataFrame, with_lineage: bool = False) -> Dat
     return conform_schema(rows)
 
 
-def trimmed_text_fields(lines: DataFrame) -> DataFrame:
-    return typed_records(data_records(lines), only=TEXT_COLUMNS)
-
-
-def date_fields(lines: DataFrame) -> DataFrame:
-    return typed_records(data_records(lines), only=DATE_COLUMNS)
-
-
 def money_fields(lines: DataFrame) -> DataFrame:
     return typed_records(data_records(lines), only=MONEY_COLUMNS)
 

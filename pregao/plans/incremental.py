@@ -177,9 +177,6 @@ def run_rows(spark: SparkSession, quotes_path: str, files: DataFrame) -> DataFra
 
 # ---------------------------------------------------------------- master refresh
 
-MASTER_STATE_EXTRA = ("ULTIMA_DATA", "TICKERS", "NOMES")
-
-
 def _key(d, t, n, e):
     """Ordering key of a candidate latest row: latest date first (nulls last),
     then ticker, name and specification ascending with nulls last."""

@@ -168,10 +168,3 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if store.is_table():
         return store.read()
     return spark.read.parquet(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    if TableStore(spark, path).is_table():
-        return True
-    fs, p, _ = _jvm_fs(spark, path)
-    return bool(fs.exists(p))
