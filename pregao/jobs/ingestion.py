@@ -97,7 +97,7 @@ def zip_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def zip_member_name(spark: SparkSession, tables: str) -> DataFrame:
     """The text file name each archive member is ingested under."""
-    members = archives.list_members(read_archive_listing(spark, tables), count_lines=False)
+    members = archives.list_members(read_archive_listing(spark, tables), with_counts=False)
     return archives.with_file_names(members.where(F.col("member").isNotNull())).select("archive", "member", "source_file")
 
 

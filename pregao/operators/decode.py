@@ -38,10 +38,12 @@ def text_lines(quote_lines: DataFrame) -> DataFrame:
 
     Input columns: ``source_file``, ``line_no``, ``record`` (bytes). Only file
     names ending in ``.txt`` (any case) are read. ``value`` is the record
-    decoded as Latin-1 with one trailing carriage return removed.
+    decoded as Latin-1 with one trailing carriage return removed. A
+    ``line_count`` column, when the reader provides one, is kept.
     """
+    known = [LINE_COUNT] if LINE_COUNT in quote_lines.columns else []
     return quote_lines.where(F.lower(F.col("source_file")).endswith(".txt")).select(
-        "source_file", "line_no", line_text(F.col("record")).alias("value")
+        "source_file", "line_no", *known, line_text(F.col("record")).alias("value")
     )
 
 

@@ -135,19 +135,59 @@ def test_zip_members_names_duplicates_and_corruption(spark):
 
 
 def test_long_members_are_streamed_in_chunks(spark, monkeypatch):
+    from pregao.sources import lines as ln
+
     day = dt.date(2024, 1, 2)
     body = b"\n".join([rec.header()] + [rec.render(rec.quote(f"L{i:03d}3"[:5], day)) for i in range(300)] + [rec.trailer()])
     listing = _listing_df(spark, [("file:/in/long.zip", rec.zip_bytes({"LONG.TXT": body}))])
-    monkeypatch.setattr(archives, "CHUNK_BYTES", 1000)
-    monkeypatch.setattr(archives, "WHOLE_MEMBER_BYTES", 10)
-    lines = archives._iter_member_lines
-    import zipfile, io
-
-    zf = zipfile.ZipFile(io.BytesIO(rec.zip_bytes({"LONG.TXT": body})))
-    batches = list(lines(zf, zf.infolist()[0], "file:/in/long.zip", 302))
+    monkeypatch.setattr(ln, "CHUNK_BYTES", 1000)
+    pieces = [body[i : i + 777] for i in range(0, len(body), 777)]
+    schema = archives._LINE_ARROW
+    batches = list(ln.line_batches(pieces, {"archive": "a", "member": "m"}, 302, schema))
     assert len(batches) > 10
     recs = [r for b in batches for r in b.column("record").to_pylist()]
     assert recs == body.split(b"\n")
     nums = [n for b in batches for n in b.column("line_no").to_pylist()]
     assert nums == list(range(1, 303))
+    assert ln.count_lines(pieces) == 302
+    assert ln.count_lines([body + b"\n"]) == 302 and ln.count_lines([b""]) == 0
+    monkeypatch.setattr(archives, "WHOLE_MEMBER_BYTES", 10)
     assert ingest.zip_quote_rows(listing).count() == 300
+
+
+def test_text_files_from_a_folder(spark, workdir):
+    from pregao.sources.text_files import read_text_files
+
+    day = dt.date(2024, 1, 2)
+    files = {
+        "COTAHIST_D02012024.TXT": b"\r\n".join([rec.header(), rec.render(rec.quote("ABCD3", day, NOMRES="AÇÃO")), rec.trailer()]) + b"\r\n",
+        "lower.txt": b"\n".join([rec.header(), rec.render(rec.quote("EFGH4", day)), rec.render(rec.quote("LAST3", day))]),
+        "TWO.TXT": rec.header() + b"\n" + rec.trailer() + b"\n",
+        "EMPTY.TXT": b"",
+        "notes.csv": b"a,b\n",
+    }
+    for name, data in files.items():
+        with open(os.path.join(workdir, name), "wb") as f:
+            f.write(data)
+    lines = read_text_files(spark, workdir)
+    got = lines.collect()
+    assert {r.source_file for r in got} == {"COTAHIST_D02012024.TXT", "lower.txt", "TWO.TXT"}
+    assert {r.source_file: r.line_count for r in got} == {"COTAHIST_D02012024.TXT": 3, "lower.txt": 3, "TWO.TXT": 2}
+    rows = ingest.text_quote_rows(lines).collect()
+    assert sorted(r.CODNEG for r in rows) == ["ABCD3", "EFGH4"]
+    assert [r.NOMRES for r in rows if r.CODNEG == "ABCD3"] == ["AÇÃO"]
+    want = brute.quotes_of_lines(
+        [(n, i + 1, b) for n, d in files.items() for i, b in enumerate(brute.split_lines(d))]
+    )
+    assert _rows(ingest.text_quote_rows(lines)) == collections.Counter(want)
+
+
+def test_archives_from_a_folder(spark, workdir):
+    day = dt.date(2024, 1, 2)
+    body = b"\n".join([rec.header(), rec.render(rec.quote("ZIPA3", day)), rec.trailer()])
+    with open(os.path.join(workdir, "A.ZIP"), "wb") as f:
+        f.write(rec.zip_bytes({"QUOTES.TXT": body}))
+    with open(os.path.join(workdir, "readme.txt"), "wb") as f:
+        f.write(b"not an archive")
+    listing = archives.list_archives(spark, workdir)
+    assert [r.CODNEG for r in ingest.zip_quote_rows(listing).collect()] == ["ZIPA3"]
