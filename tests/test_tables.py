@@ -157,3 +157,27 @@ def test_dimensions_from_stored_quotes(spark, data_root, workdir):
 
 def test_day_dates_in_records_helpers():
     assert rec.render(rec.quote("ABCD3", dt.date(2024, 1, 2)))[2:10] == b"20240102"
+
+
+def test_stream_of_whole_text_files(spark, workdir):
+    from pregao.streaming.ingest_stream import read_text_file_stream
+
+    day = dt.date(2024, 1, 2)
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    quotes_path = os.path.join(workdir, "ds", "quotes")
+    checkpoint = os.path.join(workdir, "ds", "_ckpt")
+
+    def drop(name, tickers):
+        body = b"\r\n".join([rec.header(), *[rec.render(rec.quote(t, day)) for t in tickers], rec.trailer()])
+        with open(os.path.join(landing, name), "wb") as f:
+            f.write(body)
+
+    drop("D1.TXT", ["AAAA3", "BBBB4"])
+    start_stream_ingest(read_text_file_stream(spark, landing), quotes_path, checkpoint).awaitTermination()
+    drop("D2.txt", ["CCCC3"])
+    drop("ignored.csv", ["DDDD3"])
+    start_stream_ingest(read_text_file_stream(spark, landing), quotes_path, checkpoint).awaitTermination()
+    start_stream_ingest(read_text_file_stream(spark, landing), quotes_path, checkpoint).awaitTermination()
+    got = sorted(r.CODNEG for r in tb.read_quotes(spark, quotes_path).collect())
+    assert got == ["AAAA3", "BBBB4", "CCCC3"]
