@@ -24,7 +24,7 @@ from pregao.operators import ordering as ordr
 from pregao.operators import search as srch
 from pregao.plans import query as qry
 from pregao.sources import codes
-from pregao.session import checkpoint_dir
+from pregao.session import materialize
 from pregao.sources.tables import read_quotes_input
 
 ALL = ", ".join(QUOTE_COLUMNS)
@@ -48,8 +48,7 @@ def materialized_master(spark: SparkSession, tables: str) -> DataFrame:
     then aggregate the quote history once instead of once per use, and a lost
     executor recomputes nothing upstream of the checkpoint.
     """
-    checkpoint_dir(spark)
-    return mst.build_master(quotes(spark, tables)).checkpoint(eager=True)
+    return materialize(mst.build_master(quotes(spark, tables)))
 
 
 # ---------------------------------------------------------------- filters

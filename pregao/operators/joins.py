@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pregao.session import checkpoint_dir
+from pregao.session import materialize
 
 # Default row limit for a broadcast side; every side joined here has a few
 # short columns, so this stays within tens of megabytes.
@@ -36,7 +36,6 @@ def join_small(
     max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """``large.join(small, on, how)``, broadcasting ``small`` when it is measured to fit."""
-    checkpoint_dir(small.sparkSession)
-    kept = small.checkpoint(eager=True)
+    kept = materialize(small)
     side = F.broadcast(kept) if fits_broadcast(kept, max_rows) else kept
     return large.join(side, on, how)

@@ -39,7 +39,7 @@ from pregao.layout import HISTORY_SEPARATOR, LINEAGE_COLUMN, MASTER_COLUMNS, QUO
 from pregao.operators.decode import conform_schema, quotes_from_lines, text_lines
 from pregao.plans import tables as tb
 from pregao.plans.store import TableStore
-from pregao.session import checkpoint_dir
+from pregao.session import materialize
 
 LEDGER = "load_ledger"
 LEDGER_SCHEMA = (
@@ -144,8 +144,7 @@ def incremental_ingest(spark: SparkSession, quote_lines: DataFrame, dataset: str
     """
     quotes_path = tb.table_path(dataset, tb.QUOTES)
     recover_interrupted(spark, dataset, quotes_path)
-    checkpoint_dir(spark)
-    pending = pending_files(spark, quote_lines, dataset).checkpoint(eager=True)
+    pending = materialize(pending_files(spark, quote_lines, dataset))
     if pending.isEmpty():
         return spark.createDataFrame([], QUOTES_SCHEMA)
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pregao.functions.parsing import line_text
 from pregao.layout import LINEAGE_COLUMN, QUOTE_COLUMNS
 from pregao.operators.decode import LINE_COUNT, conform_schema, parse_lines, quotes_from_lines, text_lines
-from pregao.session import checkpoint_dir
+from pregao.session import materialize as materialize_df
 from pregao.sources.archives import chosen_members, list_members, member_lines, with_file_names
 
 REPORT_SCHEMA = "source string, rows bigint, error string"
@@ -34,10 +34,7 @@ def archive_members(listing: DataFrame, materialize: bool = False) -> DataFrame:
     only once.
     """
     members = list_members(listing)
-    if materialize:
-        checkpoint_dir(listing.sparkSession)
-        members = members.checkpoint(eager=True)
-    return members
+    return materialize_df(members) if materialize else members
 
 
 def zip_lines(listing: DataFrame, members: DataFrame | None = None) -> DataFrame:

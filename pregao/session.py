@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
 # partition coalescing and skew-join splitting) and UTC dates.
@@ -10,6 +10,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",
@@ -32,8 +33,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep restart state write there, never to a
     machine-local temporary folder. Raises when the setting is missing.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = shared_checkpoint_dir(spark)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, or ``None`` when none is configured."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        spark.sparkContext.setCheckpointDir(d)
+    return d or None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage.
+
+    Used for small intermediate results that a job reads more than once.
+    Without a configured folder the DataFrame is returned as it is and is
+    simply recomputed where it is used again.
+    """
+    if shared_checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
