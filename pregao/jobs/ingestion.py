@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.functions.parsing import line_text
-from pregao.layout import MASTER_COLUMNS
+from pregao.layout import INTEGER_COLUMNS, MASTER_COLUMNS, MONEY_COLUMNS
 from pregao.operators import decode
 from pregao.operators.master import SECURITY_MASTER_SQL, build_master
 from pregao.plans import build as bld
@@ -48,11 +48,19 @@ def latin1_text_scan(spark: SparkSession, tables: str) -> DataFrame:
     return decode.text_lines(read_quote_lines(spark, tables))
 
 
+LATIN1_TEXT_SCAN_SQL = f"WITH {decode.LINES_SQL}\nSELECT source_file, line_no, value FROM lines"
+
+
 def drop_header_trailer(spark: SparkSession, tables: str) -> DataFrame:
     """Lines left after dropping each file's first and last line by position."""
     return decode.drop_header_trailer(decode.text_lines(read_quote_lines(spark, tables)))
 
 
+DROP_HEADER_TRAILER_SQL = f"WITH {decode.LINES_SQL},{decode.BODY_SQL}\nSELECT source_file, line_no, value FROM body"
+
+_RECORDS = f"WITH {decode.LINES_SQL},{decode.BODY_SQL},{decode.RECORDS_SQL}\n"
+
+
 def _records(spark: SparkSession, tables: str) -> DataFrame:
     return decode.data_records(decode.text_lines(read_quote_lines(spark, tables)))
 
@@ -62,31 +70,49 @@ def fixed_width_split(spark: SparkSession, tables: str) -> DataFrame:
     return decode.split_fields(_records(spark, tables))
 
 
+FIXED_WIDTH_SPLIT_SQL = _RECORDS + decode.RAW_FIELDS_SQL
+
+
 def trim_text(spark: SparkSession, tables: str) -> DataFrame:
     """The five text fields, trimmed, with blanks and missing markers as null."""
     return decode.typed_records(_records(spark, tables), only=("CODNEG", "NOMRES", "ESPECI", "MODREF", "CODISI"))
 
 
+TRIM_TEXT_SQL = _RECORDS + decode.typed_fields_sql(("CODNEG", "NOMRES", "ESPECI", "MODREF", "CODISI"))
+
+
 def parse_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Trading and expiry dates of each record."""
     return decode.typed_records(_records(spark, tables), only=("DATA_PREGAO", "DATVEN"))
 
 
+PARSE_DATES_SQL = _RECORDS + decode.typed_fields_sql(("DATA_PREGAO", "DATVEN"))
+
+
 def implied_decimals(spark: SparkSession, tables: str) -> DataFrame:
     """The nine money fields as exact decimals."""
     return decode.money_fields(decode.text_lines(read_quote_lines(spark, tables)))
 
 
+IMPLIED_DECIMALS_SQL = _RECORDS + decode.typed_fields_sql(MONEY_COLUMNS)
+
+
 def parse_integers(spark: SparkSession, tables: str) -> DataFrame:
     """The ten integer fields."""
     return decode.integer_fields(decode.text_lines(read_quote_lines(spark, tables)))
 
 
+PARSE_INTEGERS_SQL = _RECORDS + decode.typed_fields_sql(INTEGER_COLUMNS)
+
+
 def conform_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Typed quote rows of every raw file with one fixed schema."""
     return ingest.text_quote_rows(read_quote_lines(spark, tables))
 
 
+CONFORM_SCHEMA_SQL = decode.QUOTES_FROM_LINES_SQL
+
+
 def zip_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of every member of every readable zip archive."""
     listing = read_archive_listing(spark, tables)
@@ -121,6 +147,9 @@ def ingest_quotes(spark: SparkSession, tables: str, dataset: str | None = None)
     return tb.without_partition(tb.read_quotes(spark, quotes_path))
 
 
+INGEST_QUOTES_SQL = decode.QUOTES_FROM_LINES_SQL
+
+
 def zip_ingest(spark: SparkSession, tables: str, dataset: str | None = None) -> DataFrame:
     """Zip archives to a freshly written quotes table; returns the table."""
     ds = _dataset(spark, dataset)
@@ -200,6 +229,11 @@ def incremental_ingest(spark: SparkSession, tables: str, dataset: str | None = N
     return inc.incremental_ingest(spark, read_quote_lines(spark, tables), ds)
 
 
+INCREMENTAL_INGEST_SQL = decode.QUOTES_FROM_LINES_SQL.replace(
+    "FROM quote_lines WHERE", "FROM quote_lines WHERE source_file NOT IN (SELECT source_file FROM load_ledger WHERE status = 'done') AND"
+)
+
+
 def stream_ingest_quotes(spark: SparkSession, tables: str, dataset: str | None = None) -> DataFrame:
     """Stream the raw line files into the quotes table; returns the table."""
     ds = _dataset(spark, dataset)
@@ -210,6 +244,9 @@ def stream_ingest_quotes(spark: SparkSession, tables: str, dataset: str | None =
     return tb.without_partition(tb.read_quotes(spark, quotes_path))
 
 
+STREAM_INGEST_QUOTES_SQL = decode.QUOTES_FROM_LINES_SQL
+
+
 def master_incremental_refresh(spark: SparkSession, tables: str, dataset: str | None = None) -> DataFrame:
     """Store the master of the quote history, then refresh it with the raw daily files."""
     ds = _dataset(spark, dataset)

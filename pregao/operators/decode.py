@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pregao.functions.parsing import clean_text, is_blank, line_text, parse_date, parse_integer, parse_money
+from pregao.functions.parsing import MISSING_MARKERS, clean_text, is_blank, line_text, parse_date, parse_integer, parse_money
 from pregao.layout import (
     INTEGER_COLUMNS,
     LINEAGE_COLUMN,
@@ -139,3 +139,76 @@ def money_fields(lines: DataFrame) -> DataFrame:
 
 def integer_fields(lines: DataFrame) -> DataFrame:
     return typed_records(data_records(lines), only=INTEGER_COLUMNS)
+
+
+# ---------------------------------------------------------------- the same decoding in plain SQL
+#
+# These statements restate the decoding above over a ``quote_lines`` table in
+# portable SQL (DuckDB dialect: ``hex`` and ``chr`` turn bytes into Latin-1
+# characters). They serve as an independent statement of the rules for tests.
+
+_WS_SQL = " || ".join(f"chr({ord(c)})" for c in " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0")
+_MARKERS_SQL = ", ".join("'" + m.replace("'", "''") + "'" for m in MISSING_MARKERS)
+
+LINES_SQL = """
+lines AS (
+  SELECT source_file, line_no,
+         CASE WHEN suffix(v, chr(13)) THEN left(v, length(v) - 1) ELSE v END AS value
+  FROM (
+    SELECT source_file, line_no,
+           array_to_string(list_transform(range(0, octet_length(record)),
+             lambda i: chr(('0x' || substr(hex(record), 2 * i + 1, 2))::INTEGER)), '') AS v
+    FROM quote_lines WHERE lower(source_file) LIKE '%.txt'
+  )
+)"""
+
+BODY_SQL = """
+body AS (
+  SELECT l.source_file, l.line_no, l.value
+  FROM lines l JOIN (SELECT source_file, min(line_no) AS lo, max(line_no) AS hi FROM lines GROUP BY source_file) b
+    USING (source_file)
+  WHERE l.line_no > b.lo AND l.line_no < b.hi
+)"""
+
+RECORDS_SQL = f"""
+records AS (
+  SELECT * FROM body WHERE length(trim(value, {_WS_SQL})) > 0
+)"""
+
+
+def _raw_sql(f: Field) -> str:
+    return f"substr(value, {f.start}, {f.width})"
+
+
+def _typed_sql(f: Field) -> str:
+    raw = _raw_sql(f)
+    if f.kind == "text":
+        t = f"trim({raw}, {_WS_SQL})"
+        return f"CASE WHEN {t} IN ({_MARKERS_SQL}) THEN NULL ELSE {t} END"
+    t = f"trim({raw})"
+    if f.kind == "date":
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') AND {t} BETWEEN '16770922' AND '22620411' "
+            f"THEN CAST(try_strptime({t}, '%Y%m%d') AS DATE) END"
+        )
+    digits = f"regexp_full_match({t}, '[0-9]+')"
+    if f.kind == "money":
+        x = f"(CASE WHEN length({t}) < 3 THEN lpad({t}, 3, '0') ELSE {t} END)"
+        return f"CASE WHEN {digits} THEN CAST(left({x}, length({x}) - 2) || '.' || right({x}, 2) AS DECIMAL({f.width}, 2)) END"
+    kind = "INTEGER" if f.kind == "int" else "BIGINT"
+    return f"CASE WHEN {digits} THEN TRY_CAST({t} AS {kind}) END"
+
+
+def typed_fields_sql(names: tuple[str, ...] = QUOTE_COLUMNS, keys: str = "source_file, line_no, ") -> str:
+    """SELECT of the named typed fields from ``records``."""
+    by_name = {f.name: f for f in QUOTE_FIELDS}
+    cols = ",\n       ".join(f"{_typed_sql(by_name[n])} AS {n}" for n in names)
+    return f"SELECT {keys}{cols}\nFROM records"
+
+
+RAW_FIELDS_SQL = "SELECT source_file, line_no,\n       " + ",\n       ".join(
+    f"CASE WHEN length(value) >= {f.start} THEN {_raw_sql(f)} END AS {f.name}" for f in QUOTE_FIELDS
+) + "\nFROM records"
+
+# Typed quote rows of every raw file, as plain SQL over ``quote_lines``.
+QUOTES_FROM_LINES_SQL = f"WITH {LINES_SQL},{BODY_SQL},{RECORDS_SQL}\n" + typed_fields_sql(keys="")
