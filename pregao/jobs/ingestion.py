@@ -256,3 +256,12 @@ def master_incremental_refresh(spark: SparkSession, tables: str, dataset: str |
     inc.write_master_state(refreshed, ds)
     return inc.publish(inc.read_master_state(spark, ds))
 
+
+# The refreshed master equals the master of the history and the new rows together.
+MASTER_INCREMENTAL_REFRESH_SQL = (
+    f"WITH {decode.LINES_SQL},{decode.BODY_SQL},{decode.RECORDS_SQL},\n"
+    f"new_rows AS ({decode.typed_fields_sql(keys='')}),\n"
+    "all_rows AS (SELECT * FROM quotes UNION ALL SELECT * FROM new_rows),\n"
+    f"master AS ({SECURITY_MASTER_SQL.replace('FROM quotes', 'FROM all_rows')})\n"
+    "SELECT * FROM master"
+)

@@ -413,6 +413,10 @@ SELECT {ALL} FROM quotes, r WHERE TPMERC IN (70, 80, 12, 13) AND starts_with(COD
 """
 
 
+def _codes_values(rows) -> str:
+    return ", ".join(f"({code}, '{text}')" for code, text in rows)
+
+
 def get_quotes(spark: SparkSession, tables: str, **kwargs: object) -> DataFrame:
     """Quote query by any mix of filters; by default an issuer's shares over a year."""
     args = kwargs or {"entity": "quartzita", "asset_class": "Equity", "start_date": "2024-01-01", "end_date": "2024-12-31"}
@@ -420,6 +424,19 @@ def get_quotes(spark: SparkSession, tables: str, **kwargs: object) -> DataFrame:
     return qry.get_quotes(q, mst.build_master(q), **args)
 
 
+GET_QUOTES_SQL = f"""
+WITH m AS ({mst.SECURITY_MASTER_SQL}),
+hit AS (SELECT * FROM m WHERE {_any_cond('QUARTZITA')}),
+t AS (SELECT DISTINCT ticker FROM (SELECT unnest(string_split(TICKERS_HISTORICOS, ' | ')) AS ticker FROM hit)
+      WHERE regexp_full_match(ticker, '[A-Z]{{4}}[0-9]{{1,2}}') AND regexp_matches(ticker, '([3-6]|11)$'))
+SELECT DATA_PREGAO, CODNEG, CODISI, PREABE, PREMAX, PREMIN, PREULT, VOLTOT, QUATOT FROM quotes
+WHERE CODNEG IN (SELECT ticker FROM t) AND CODBDI IN (2, 96) AND TPMERC IN (10, 20)
+  AND DATA_PREGAO >= DATE '2024-01-01' AND DATA_PREGAO <= DATE '2024-12-31'
+ORDER BY CODNEG NULLS LAST, DATA_PREGAO NULLS LAST, CODISI NULLS LAST, PREABE NULLS LAST, PREMAX NULLS LAST,
+         PREMIN NULLS LAST, PREULT NULLS LAST, VOLTOT NULLS LAST, QUATOT NULLS LAST
+"""
+
+
 # ---------------------------------------------------------------- ordering and reports
 
 
@@ -553,6 +570,13 @@ def codbdi_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
+CODBDI_TABLE_SQL = f"""
+WITH codes(CODBDI, DESCRICAO_CODBDI) AS (VALUES {_codes_values(codes.BDI_CODES)}),
+used AS (SELECT CODBDI, count(*) AS n FROM quotes GROUP BY CODBDI)
+SELECT c.CODBDI, c.DESCRICAO_CODBDI, coalesce(u.n, 0) AS quote_rows FROM codes c LEFT JOIN used u USING (CODBDI)
+"""
+
+
 def resolve_code_description(spark: SparkSession, tables: str) -> DataFrame:
     """Each BDI category used in the quotes, its description, and the code that
     description resolves back to (codes sharing a description resolve to the
@@ -565,6 +589,15 @@ def resolve_code_description(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+RESOLVE_CODE_DESCRIPTION_SQL = f"""
+WITH codes(CODBDI, DESCRICAO_CODBDI) AS (VALUES {_codes_values(codes.BDI_CODES)}),
+idx AS (SELECT DESCRICAO_CODBDI AS d, max(CODBDI) AS code FROM codes GROUP BY 1),
+used AS (SELECT CODBDI, count(*) AS n FROM quotes WHERE CODBDI IS NOT NULL GROUP BY CODBDI)
+SELECT u.CODBDI, c.DESCRICAO_CODBDI, coalesce(i.code, TRY_CAST(trim(c.DESCRICAO_CODBDI) AS INTEGER)) AS resolved_code, u.n AS quote_rows
+FROM used u LEFT JOIN codes c USING (CODBDI) LEFT JOIN idx i ON upper(c.DESCRICAO_CODBDI) = i.d
+"""
+
+
 def tpmerc_table(spark: SparkSession, tables: str) -> DataFrame:
     """The 10-row market type table, with how many quote rows use each code."""
     used = quotes(spark, tables).groupBy("TPMERC").agg(F.count(F.lit(1)).alias("quote_rows"))
@@ -631,3 +664,10 @@ SELECT r.search_id, q.DATA_PREGAO, q.CODNEG, q.CODISI, q.PREABE, q.PREMAX, q.PRE
 FROM roots r JOIN quotes q ON q.TPMERC IN (70, 80, 12, 13) AND starts_with(q.CODNEG, r.root)
 WHERE (r.start_date IS NULL OR q.DATA_PREGAO >= r.start_date) AND (r.end_date IS NULL OR q.DATA_PREGAO <= r.end_date)
 """
+
+
+TPMERC_TABLE_SQL = f"""
+WITH codes(TPMERC, DESCRICAO_TPMERC) AS (VALUES {_codes_values(codes.MARKET_CODES)}),
+used AS (SELECT TPMERC, count(*) AS n FROM quotes GROUP BY TPMERC)
+SELECT c.TPMERC, c.DESCRICAO_TPMERC, coalesce(u.n, 0) AS quote_rows FROM codes c LEFT JOIN used u USING (TPMERC)
+"""
