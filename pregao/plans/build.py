@@ -9,6 +9,7 @@ dataset readable and can simply be run again.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pregao.plans import query as qry
 from pregao.plans import tables as tb
 from pregao.plans.ingest import archive_members, archive_report, text_quote_rows, text_report, zip_quote_rows
 from pregao.plans.store import TableStore, read_table
+from pregao.sources.archives import zip_paths
 from pregao.sources.codes import codbdi_table, tpmerc_table
 
 REPORT = "ingest_report"
@@ -54,9 +56,18 @@ def write_dimensions(spark: SparkSession, dataset: str, quotes_path: str) -> tup
 
 
 def full_build(spark: SparkSession, listing: DataFrame, dataset: str) -> BuildResult:
-    """Build everything from a binary listing of zip archives into ``dataset``."""
+    """Build everything from a binary listing of zip archives into ``dataset``.
+
+    With no archive in the listing the stored quotes are left as they are and
+    the dimensions are rebuilt from them.
+    """
     members = archive_members(listing, materialize=True)
     quotes_path = tb.table_path(dataset, tb.QUOTES)
+    if zip_paths(listing).isEmpty():
+        if not TableStore(spark, quotes_path).is_table():
+            raise FileNotFoundError(f"no archives to build from and no quotes table at {quotes_path}")
+        codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset, quotes_path)
+        return BuildResult(quotes_path, master_path, codbdi_path, tpmerc_path, exports, tb.table_path(dataset, REPORT))
     tb.write_quotes(zip_quote_rows(listing, members, with_lineage=True), quotes_path, mode="replace", layout="local")
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
     report_path = tb.write_small_table(archive_report(members, stored), tb.table_path(dataset, REPORT))
@@ -65,8 +76,13 @@ def full_build(spark: SparkSession, listing: DataFrame, dataset: str) -> BuildRe
 
 
 def ingest_text_files(spark: SparkSession, quote_lines: DataFrame, dataset: str) -> tuple[str, str]:
-    """Plain daily files to the quotes table (replacing it) and a per-file report."""
+    """Plain daily files to the quotes table (replacing it) and a per-file report.
+
+    With no input lines at all the stored table is left as it is.
+    """
     quotes_path = tb.table_path(dataset, tb.QUOTES)
+    if quote_lines.isEmpty():
+        return quotes_path, tb.table_path(dataset, REPORT)
     tb.write_quotes(text_quote_rows(quote_lines, with_lineage=True), quotes_path, mode="replace", layout="local")
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
     report_path = tb.write_small_table(text_report(quote_lines, stored), tb.table_path(dataset, REPORT))
@@ -105,8 +121,11 @@ class QuoteCatalog:
         return find_assets(self.master, query)
 
     def asset_info(self, query: str) -> DataFrame:
-        from pregao.operators.search import first_match
+        """The first asset the search finds (zero or one row); warns when it finds several."""
+        from pregao.operators.search import find_assets, first_match
 
+        if find_assets(self.master, query).limit(2).count() > 1:
+            warnings.warn(f"{query!r} matches several assets; returning the first in master order", stacklevel=2)
         return first_match(self.master, query)
 
     def list_tickers(self, asset_type: str = "acoes") -> DataFrame:

@@ -181,3 +181,20 @@ def test_stream_of_whole_text_files(spark, workdir):
     start_stream_ingest(read_text_file_stream(spark, landing), quotes_path, checkpoint).awaitTermination()
     got = sorted(r.CODNEG for r in tb.read_quotes(spark, quotes_path).collect())
     assert got == ["AAAA3", "BBBB4", "CCCC3"]
+
+
+def test_no_input_leaves_the_table_alone(spark, data_root, workdir):
+    from pregao.plans.build import ingest_text_files
+
+    folder = os.path.join(data_root, "sf0.001")
+    lines = read_quote_lines(spark, folder)
+    quotes_path, _ = ingest_text_files(spark, lines, workdir)
+    before = _bag(tb.read_quotes(spark, quotes_path))
+    ingest_text_files(spark, lines.limit(0), workdir)
+    assert _bag(tb.read_quotes(spark, quotes_path)) == before
+    empty_listing = read_archive_listing(spark, folder).where("path LIKE '%.nothing'")
+    full_build(spark, empty_listing, workdir)
+    assert _bag(tb.read_quotes(spark, quotes_path)) == before
+    cat = QuoteCatalog(spark, workdir)
+    with pytest.warns(UserWarning):
+        cat.asset_info("QUARTZITA")
