@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.layout import MASTER_COLUMNS
-from pregao.operators.master import build_master, sort_master
+from pregao.operators.master import sort_master
 from pregao.plans import query as qry
 from pregao.plans import tables as tb
+from pregao.plans.incremental import master_state, write_master_state
 from pregao.plans.ingest import archive_members, archive_report, text_quote_rows, text_report, zip_quote_rows
 from pregao.plans.store import TableStore, read_table
 from pregao.sources.archives import zip_paths
@@ -38,13 +39,18 @@ class BuildResult:
 
 
 def write_dimensions(spark: SparkSession, dataset: str, quotes_path: str) -> tuple[str, str, str, dict[str, str]]:
-    """Code tables, master and CSV exports from the stored quotes."""
+    """Code tables, master and CSV exports from the stored quotes.
+
+    The master is stored with its merge state (latest date and history
+    arrays) next to the six published columns, so later loads can refresh it
+    from new rows alone.
+    """
     codbdi = codbdi_table(spark)
     tpmerc = tpmerc_table(spark)
     codbdi_path = tb.write_small_table(codbdi, tb.table_path(dataset, tb.CODBDI))
     tpmerc_path = tb.write_small_table(tpmerc, tb.table_path(dataset, tb.TPMERC))
-    master = build_master(tb.read_quotes(spark, quotes_path))
-    master_path = tb.write_master(master, tb.table_path(dataset, tb.MASTER))
+    master_path = tb.table_path(dataset, tb.MASTER)
+    write_master_state(master_state(tb.read_quotes(spark, quotes_path)), dataset)
     stored_master = sort_master(read_table(spark, tb.table_path(dataset, tb.MASTER)).select(*MASTER_COLUMNS))
     export_root = tb.table_path(dataset, tb.EXPORTS)
     exports = {

@@ -261,3 +261,15 @@ def write_master_state(state: DataFrame, dataset: str) -> str:
 
 def read_master_state(spark: SparkSession, dataset: str) -> DataFrame:
     return TableStore(spark, tb.table_path(dataset, tb.MASTER)).read()
+
+
+def refresh_stored_master(spark: SparkSession, dataset: str, new_rows: DataFrame) -> None:
+    """Bring the dataset's stored master up to date with ``new_rows``.
+
+    With no stored master yet, it is built from the whole stored quote table.
+    """
+    if TableStore(spark, tb.table_path(dataset, tb.MASTER)).is_table():
+        state = refresh_master_state(read_master_state(spark, dataset), new_rows)
+    else:
+        state = master_state(tb.read_quotes(spark, tb.table_path(dataset, tb.QUOTES)))
+    write_master_state(state, dataset)

@@ -198,3 +198,36 @@ def test_no_input_leaves_the_table_alone(spark, data_root, workdir):
     cat = QuoteCatalog(spark, workdir)
     with pytest.warns(UserWarning):
         cat.asset_info("QUARTZITA")
+
+
+def test_command_line_build_load_and_query(spark, data_root, workdir, capsys):
+    import zipfile as zf_mod
+
+    from pregao.__main__ import main
+
+    day = dt.date(2024, 1, 2)
+    archives_dir = os.path.join(workdir, "archives")
+    daily_dir = os.path.join(workdir, "daily")
+    dataset = os.path.join(workdir, "ds")
+    os.makedirs(archives_dir)
+    os.makedirs(daily_dir)
+    body = b"\n".join([rec.header(), rec.render(rec.quote("ABCD3", day, isin="BRABCD000001", NOMRES="ALFA")), rec.trailer()])
+    with open(os.path.join(archives_dir, "A.zip"), "wb") as f:
+        f.write(rec.zip_bytes({"M01.TXT": body}))
+    assert zf_mod.is_zipfile(os.path.join(archives_dir, "A.zip"))
+    assert main(["build", "--archives", archives_dir, "--dataset", dataset]) == 0
+    later = dt.date(2024, 2, 1)
+    daily = b"\r\n".join([rec.header(), rec.render(rec.quote("ABCD4", later, isin="BRABCD000001", NOMRES="ALFA NOVA")), rec.trailer()])
+    with open(os.path.join(daily_dir, "D01.TXT"), "wb") as f:
+        f.write(daily)
+    assert main(["load", "--daily", daily_dir, "--dataset", dataset, "--refresh-master"]) == 0
+    assert main(["load", "--daily", daily_dir, "--dataset", dataset, "--refresh-master"]) == 0
+    cat = QuoteCatalog(spark, dataset)
+    assert sorted(r.CODNEG for r in tb.without_partition(cat.quotes).collect()) == ["ABCD3", "ABCD4"]
+    m = cat.master.collect()
+    assert [(r.ULTIMO_TICKER, r.TICKERS_HISTORICOS, r.NOMES_HISTORICOS) for r in m] == [("ABCD4", "ABCD3 | ABCD4", "ALFA | ALFA NOVA")]
+    capsys.readouterr()
+    assert main(["quotes", "--dataset", dataset, "--entity", "alfa"]) == 0
+    assert "ABCD4" in capsys.readouterr().out
+    out_dir = os.path.join(workdir, "out")
+    assert main(["search", "--dataset", dataset, "--query", "ABCD3", "--first", "--out", out_dir]) == 0
