@@ -32,6 +32,9 @@ def _parser() -> argparse.ArgumentParser:
     ld.add_argument("--dataset", required=True)
     ld.add_argument("--refresh-master", action="store_true", help="refresh the stored master from the new rows")
 
+    c = sub.add_parser("compact", help="rewrite the stored quotes into few sorted files per year")
+    c.add_argument("--dataset", required=True)
+
     q = sub.add_parser("quotes", help="quote query")
     q.add_argument("--dataset", required=True)
     q.add_argument("--tickers", nargs="*")
@@ -85,6 +88,10 @@ def main(argv: list[str] | None = None) -> int:
         if args.refresh_master:
             inc.refresh_stored_master(spark, args.dataset, rows)
         print(f"loaded {rows.count()} rows")
+    elif args.command == "compact":
+        from pregao.plans.tables import QUOTES, compact_quotes, table_path
+
+        print(compact_quotes(spark, table_path(args.dataset, QUOTES)))
     elif args.command == "quotes":
         cat = QuoteCatalog(spark, args.dataset)
         df = cat.get_quotes(

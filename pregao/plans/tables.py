@@ -94,6 +94,19 @@ def read_quotes(spark: SparkSession, path: str, lineage: bool = False) -> DataFr
     return df.select(*cols)
 
 
+def compact_quotes(spark: SparkSession, path: str) -> str | None:
+    """Rewrite the stored quotes as one new generation with the rebalanced layout.
+
+    Daily appends leave many small segments; compaction reads the current
+    generation (lineage kept) and writes it back with ``layout='rebalance'``,
+    so each year's tickers end up in few, well-sorted files. Readers move to
+    the new generation only once it has committed; the old files are left in
+    place.
+    """
+    current = read_quotes(spark, path, lineage=True).drop(PARTITION_COLUMN)
+    return write_quotes(current, path, mode="replace", layout="rebalance")
+
+
 def without_partition(df: DataFrame) -> DataFrame:
     return df.drop(PARTITION_COLUMN)
 

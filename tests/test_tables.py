@@ -231,3 +231,9 @@ def test_command_line_build_load_and_query(spark, data_root, workdir, capsys):
     assert "ABCD4" in capsys.readouterr().out
     out_dir = os.path.join(workdir, "out")
     assert main(["search", "--dataset", dataset, "--query", "ABCD3", "--first", "--out", out_dir]) == 0
+    before = _bag(tb.read_quotes(spark, os.path.join(dataset, "quotes"), lineage=True).drop("trade_year"), QUOTE_COLUMNS + ("source_file",))
+    assert main(["compact", "--dataset", dataset]) == 0
+    store = TableStore(spark, os.path.join(dataset, "quotes"))
+    assert len(store.current()) == 1
+    after = tb.read_quotes(spark, os.path.join(dataset, "quotes"), lineage=True).drop("trade_year")
+    assert _bag(after, QUOTE_COLUMNS + ("source_file",)) == before
