@@ -191,3 +191,36 @@ def test_archives_from_a_folder(spark, workdir):
         f.write(b"not an archive")
     listing = archives.list_archives(spark, workdir)
     assert [r.CODNEG for r in ingest.zip_quote_rows(listing).collect()] == ["ZIPA3"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_round_trip_of_a_whole_quote_table(spark, data_root, workdir, scale):
+    from pregao.sources.tables import read_quotes_input
+    from pregao.sources.text_files import read_text_files
+
+    quotes = read_quotes_input(spark, os.path.join(data_root, scale))
+    rows = [r.asDict() for r in quotes.collect()]
+    by_day = collections.defaultdict(list)
+    for r in rows:
+        by_day[r["DATA_PREGAO"]].append(r)
+    text_dir = os.path.join(workdir, "text")
+    os.makedirs(text_dir)
+    members = {}
+    for i, (day, day_rows) in enumerate(sorted(by_day.items(), key=lambda kv: (kv[0] is None, kv[0] or dt.date.min))):
+        lines = [rec.header()] + [rec.render(r) for r in day_rows] + [rec.trailer(len(day_rows))]
+        sep = b"\r\n" if i % 2 else b"\n"
+        body = sep.join(lines) + sep
+        name = f"COTAHIST_{i:05d}.TXT"
+        if i % 3 == 0:
+            members[f"dados/{name}"] = body
+        else:
+            with open(os.path.join(text_dir, name), "wb") as f:
+                f.write(body)
+    zip_dir = os.path.join(workdir, "zips")
+    os.makedirs(zip_dir)
+    with open(os.path.join(zip_dir, "HIST.ZIP"), "wb") as f:
+        f.write(rec.zip_bytes(members))
+    from_text = ingest.text_quote_rows(read_text_files(spark, text_dir))
+    from_zip = ingest.zip_quote_rows(archives.list_archives(spark, zip_dir))
+    got = _rows(from_text) + _rows(from_zip)
+    assert got == _rows(quotes)
