@@ -40,11 +40,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or ``None`` when none is configured."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if d:
-        spark.sparkContext.setCheckpointDir(d)
-    return d or None
+    """The cluster's shared checkpoint folder, or ``None`` when none is configured.
+
+    The context's checkpoint folder is set from ``spark.checkpoint.dir`` only
+    when it has none yet, so repeated calls create no new folders.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if current is None and configured:
+        sc.setCheckpointDir(configured)
+    return configured or current
 
 
 def materialize(df: DataFrame) -> DataFrame:
