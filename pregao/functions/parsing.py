@@ -47,6 +47,15 @@ EARLIEST_DATE = "1677-09-22"
 LATEST_DATE = "2262-04-11"
 
 
+# Filler characters around numbers and dates in a fixed-width field.
+FILLER = " \t"
+
+
+def strip_filler(c: Column) -> Column:
+    """Remove leading and trailing filler (spaces and tabs)."""
+    return F.btrim(c, F.lit(FILLER))
+
+
 def strip_outer(c: Column) -> Column:
     """Remove leading and trailing whitespace; inner runs of spaces stay."""
     return F.btrim(c, F.lit(WHITESPACE))
@@ -66,10 +75,10 @@ def clean_text(c: Column) -> Column:
 def parse_date(c: Column) -> Column:
     """``yyyyMMdd`` text to a date; invalid or out-of-range dates are null.
 
-    Outer spaces are ignored. The range test compares the digit text itself,
+    Outer filler is ignored. The range test compares the digit text itself,
     which orders like the date it spells.
     """
-    t = F.trim(c)
+    t = strip_filler(c)
     lo, hi = EARLIEST_DATE.replace("-", ""), LATEST_DATE.replace("-", "")
     ok = (F.length(t) == 8) & _digits_only(t) & (t >= F.lit(lo)) & (t <= F.lit(hi))
     return F.when(ok, F.try_to_date(t, "yyyyMMdd"))
@@ -78,9 +87,9 @@ def parse_date(c: Column) -> Column:
 def parse_money(c: Column, precision: int) -> Column:
     """Digits with two implied decimals to an exact ``decimal(precision, 2)``.
 
-    Outer spaces are ignored; anything but digits gives null.
+    Outer filler (spaces, tabs) is ignored; anything but digits gives null.
     """
-    t = F.trim(c)
+    t = strip_filler(c)
     units = t.try_cast(f"decimal({precision},0)")
     return F.when(_digits_only(t), (units * F.lit(0.01).cast("decimal(2,2)")).cast(f"decimal({precision},2)"))
 
@@ -88,9 +97,9 @@ def parse_money(c: Column, precision: int) -> Column:
 def parse_integer(c: Column, spark_type: str) -> Column:
     """Digits to ``int`` or ``bigint``; blank, signed or non-digit text is null.
 
-    Outer spaces are ignored.
+    Outer filler (spaces, tabs) is ignored.
     """
-    t = F.trim(c)
+    t = strip_filler(c)
     return F.when(_digits_only(t), t.try_cast(spark_type))
 
 

@@ -185,7 +185,7 @@ def _typed_sql(f: Field) -> str:
     if f.kind == "text":
         t = f"trim({raw}, {_WS_SQL})"
         return f"CASE WHEN {t} IN ({_MARKERS_SQL}) THEN NULL ELSE {t} END"
-    t = f"trim({raw})"
+    t = f"trim({raw}, ' ' || chr(9))"
     if f.kind == "date":
         return (
             f"CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') AND {t} BETWEEN '16770922' AND '22620411' "

@@ -28,9 +28,10 @@ def field_value(line: str, f):
     if len(line) < f.start:
         return None
     raw = line[f.start - 1 : f.start - 1 + f.width]
-    t = raw.strip()
     if f.kind == "text":
+        t = raw.strip()
         return None if t in MISSING_MARKERS else t
+    t = raw.strip(" \t")
     if f.kind == "date":
         if not re.fullmatch(r"[0-9]{8}", t):
             return None
