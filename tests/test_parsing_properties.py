@@ -39,3 +39,55 @@ def test_typed_fields_match_python_rules(spark, data):
     for (value,), out in zip(rows, got, strict=True):
         for f in FIELDS:
             assert out[f.name] == brute.field_value(value, f), (f.name, value[f.start - 1 : f.start - 1 + f.width])
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.binary(min_size=0, max_size=40).map(lambda b: b.replace(b"\n", b"")), min_size=0, max_size=30),
+    st.sampled_from([b"\n", b"\r\n"]),
+    st.booleans(),
+    st.integers(min_value=1, max_value=64),
+)
+def test_line_splitter_matches_bytes_split(parts, sep, final_newline, piece_size):
+    import pyarrow as pa
+
+    from pregao.sources import lines as ln
+
+    data = sep.join(parts) + (sep if final_newline and parts else b"")
+    pieces = [data[i : i + piece_size] for i in range(0, len(data), piece_size)] or [b""]
+    schema = pa.schema([("line_no", pa.int64()), ("line_count", pa.int64()), ("record", pa.binary())])
+    want = brute.split_lines(data)
+    assert ln.count_lines(pieces) == len(want)
+    batches = list(ln.line_batches(pieces, {}, len(want), schema))
+    got = [r for b in batches for r in b.column("record").to_pylist()]
+    assert got == want
+    assert [n for b in batches for n in b.column("line_no").to_pylist()] == list(range(1, len(want) + 1))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.data())
+def test_literal_search_matches_python_re(spark, data):
+    import re
+
+    from pregao.operators import search as srch
+
+    tickers = st.text(alphabet="ABCQRZ0123459F_.(", min_size=1, max_size=7)
+    names = st.text(alphabet="ABÇÃ Ó.*(|", min_size=0, max_size=12)
+    rows = []
+    for i in range(40):
+        hist = " | ".join(sorted(set(data.draw(st.lists(tickers, min_size=0, max_size=3)))))
+        nm = " | ".join(sorted(set(data.draw(st.lists(names, min_size=0, max_size=2)))))
+        rows.append((f"BR{i:010d}", None, None, None, hist, nm))
+    master = spark.createDataFrame(
+        rows, "CODISI string, ULTIMO_TICKER string, ULTIMO_NOME string, ULTIMA_ESPECIFICACAO string, TICKERS_HISTORICOS string, NOMES_HISTORICOS string"
+    ).cache()
+    for _ in range(4):
+        q = data.draw(st.one_of(tickers, names, st.sampled_from(["", "BR0000000003", "a", "(", "."])))
+        key = q.upper()
+        want = {
+            r[0]
+            for r in rows
+            if re.search(r"(?<![\w])" + re.escape(key) + r"(?![\w])", r[4]) or key in r[5] or r[0] == key
+        }
+        got = {r.CODISI for r in master.where(srch.asset_match(q)).collect()}
+        assert got == want, q
