@@ -7,6 +7,9 @@ latest row is a ``min`` over a struct whose fields encode the ordering, and the
 histories are ``collect_set`` aggregates. Both are combined on the map side, so
 an ISIN that holds a large share of all rows (a heavily traded issuer) costs a
 handful of partial states per task, not a skewed partition.
+
+The same aggregate also yields a *state* (latest date and history arrays)
+that a stored master keeps, so it can later be refreshed from new rows alone.
 """
 
 from __future__ import annotations
@@ -22,18 +25,27 @@ def with_isin(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("CODISI").isNotNull())
 
 
-def _latest_key() -> Column:
-    """Struct whose ascending order is: latest date first (null dates last),
-    then ticker, name and specification ascending with nulls last."""
-    d = F.col("DATA_PREGAO")
-    fields = [d.isNull(), -F.unix_date(d)]
-    for c in ("CODNEG", "NOMRES", "ESPECI"):
-        fields += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
+def latest_key(d: Column, t: Column, n: Column, e: Column) -> Column:
+    """Ordering key of a candidate latest row: latest date first (null dates
+    last), then ticker, name and specification ascending with nulls last.
+
+    Each field is preceded by its null flag, so ``min`` over the struct picks
+    the latest row with nulls ordered last.
+    """
+    return F.struct(
+        d.isNull().alias("k0"),
+        (-F.unix_date(d)).alias("k1"),
+        t.isNull().alias("k2"),
+        t.alias("k3"),
+        n.isNull().alias("k4"),
+        n.alias("k5"),
+        e.isNull().alias("k6"),
+        e.alias("k7"),
+    )
 
 
-def _latest_row_agg() -> Column:
-    return F.min(_latest_key())
+def _quote_key() -> Column:
+    return latest_key(F.col("DATA_PREGAO"), F.col("CODNEG"), F.col("NOMRES"), F.col("ESPECI"))
 
 
 def _history(c: str) -> Column:
@@ -50,7 +62,7 @@ def _latest_columns(k: Column) -> list[Column]:
 
 def latest_per_isin(quotes: DataFrame) -> DataFrame:
     """Ticker, name and specification of each ISIN's most recent quote row."""
-    agg = with_isin(quotes).groupBy("CODISI").agg(_latest_row_agg().alias("_k"))
+    agg = with_isin(quotes).groupBy("CODISI").agg(F.min(_quote_key()).alias("_k"))
     return agg.select("CODISI", *_latest_columns(F.col("_k")))
 
 
@@ -64,19 +76,73 @@ def name_history(quotes: DataFrame) -> DataFrame:
     return with_isin(quotes).groupBy("CODISI").agg(_history("NOMRES").alias("NOMES_HISTORICOS"))
 
 
+def _parts(quotes: DataFrame) -> DataFrame:
+    """``(CODISI, _k, _ticker, _name)`` rows of the quotes that carry an ISIN."""
+    return with_isin(quotes).select(
+        "CODISI", _quote_key().alias("_k"), F.col("CODNEG").alias("_ticker"), F.col("NOMRES").alias("_name")
+    )
+
+
+def state_from_parts(parts: DataFrame) -> DataFrame:
+    """The master with its merge state, from rows of ``(CODISI, _k, _ticker, _name)``.
+
+    Besides the six published columns it keeps ``ULTIMA_DATA`` (the latest
+    trading date) and the history arrays ``TICKERS`` and ``NOMES``, which is
+    all a later refresh needs. ``min`` and ``collect_set`` are combined on the
+    map side, so a heavily traded ISIN costs a few partial states, never one
+    huge group.
+    """
+    agg = parts.groupBy("CODISI").agg(
+        F.min("_k").alias("_k"),
+        F.array_sort(F.collect_set("_ticker")).alias("TICKERS"),
+        F.array_sort(F.collect_set("_name")).alias("NOMES"),
+    )
+    return agg.select(
+        "CODISI",
+        *_latest_columns(F.col("_k")),
+        F.array_join("TICKERS", HISTORY_SEPARATOR).alias("TICKERS_HISTORICOS"),
+        F.array_join("NOMES", HISTORY_SEPARATOR).alias("NOMES_HISTORICOS"),
+        F.date_from_unix_date(-F.col("_k.k1")).alias("ULTIMA_DATA"),
+        "TICKERS",
+        "NOMES",
+    )
+
+
+def master_state(quotes: DataFrame) -> DataFrame:
+    """The master with its merge state, built from all the given quote rows."""
+    return state_from_parts(_parts(quotes))
+
+
+def publish(state: DataFrame) -> DataFrame:
+    """The six published master columns of a master state."""
+    return state.select(*MASTER_COLUMNS)
+
+
 def build_master(quotes: DataFrame) -> DataFrame:
     """The security master, unordered: one aggregate over the quotes."""
-    agg = (
-        with_isin(quotes)
-        .select("CODISI", "DATA_PREGAO", "CODNEG", "NOMRES", "ESPECI")
-        .groupBy("CODISI")
-        .agg(
-            _latest_row_agg().alias("_k"),
-            _history("CODNEG").alias("TICKERS_HISTORICOS"),
-            _history("NOMRES").alias("NOMES_HISTORICOS"),
-        )
+    return publish(master_state(quotes.select("CODISI", "DATA_PREGAO", "CODNEG", "NOMRES", "ESPECI")))
+
+
+def refresh_master_state(state: DataFrame, new_quotes: DataFrame) -> DataFrame:
+    """Combine a stored master state with newly loaded quote rows.
+
+    Only the state (one row per ISIN) and the new rows are read: the state
+    contributes its latest-row key and one row per history entry, the new rows
+    their own keys and values, and the same aggregate merges them. The result
+    equals a master built from the whole history plus the new rows.
+    """
+    new = _parts(new_quotes)
+    no_key = F.lit(None).cast(new.schema["_k"].dataType).alias("_k")
+    none = F.lit(None).cast("string")
+    old_keys = state.select(
+        "CODISI",
+        latest_key(F.col("ULTIMA_DATA"), F.col("ULTIMO_TICKER"), F.col("ULTIMO_NOME"), F.col("ULTIMA_ESPECIFICACAO")).alias("_k"),
+        none.alias("_ticker"),
+        none.alias("_name"),
     )
-    return agg.select("CODISI", *_latest_columns(F.col("_k")), "TICKERS_HISTORICOS", "NOMES_HISTORICOS")
+    old_tickers = state.select("CODISI", no_key, F.explode("TICKERS").alias("_ticker"), none.alias("_name"))
+    old_names = state.select("CODISI", no_key, none.alias("_ticker"), F.explode("NOMES").alias("_name"))
+    return state_from_parts(old_keys.unionByName(old_tickers).unionByName(old_names).unionByName(new))
 
 
 def join_master_parts(latest: DataFrame, tickers: DataFrame, names: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ earlier left nothing visible in the quotes table and its files are simply
 loaded again. Running twice in a row adds nothing the second time.
 
 The security master can be refreshed from newly loaded rows alone. Its stored
-form keeps, next to the six published columns, the latest trading date and the
-two history arrays, so old and new rows combine with the same ``min`` and
-set-union aggregates that build it from scratch, and the result equals a full
-rebuild.
+form (:func:`pregao.operators.master.master_state`) keeps, next to the six
+published columns, the latest trading date and the two history arrays, so old
+and new rows combine with the same ``min`` and set aggregates that build it
+from scratch, and the result equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pregao.layout import HISTORY_SEPARATOR, LINEAGE_COLUMN, MASTER_COLUMNS, QUOTES_SCHEMA
+from pregao.layout import LINEAGE_COLUMN, QUOTES_SCHEMA
 from pregao.operators.decode import conform_schema, quotes_from_lines, text_lines
+from pregao.operators.master import master_state, publish, refresh_master_state
 from pregao.plans import tables as tb
 from pregao.plans.store import TableStore
 from pregao.session import materialize
@@ -174,86 +175,7 @@ def run_rows(spark: SparkSession, quotes_path: str, files: DataFrame) -> DataFra
     return conform_schema(stored.join(files, LINEAGE_COLUMN, "left_semi"))
 
 
-# ---------------------------------------------------------------- master refresh
-
-def _key(d, t, n, e):
-    """Ordering key of a candidate latest row: latest date first (nulls last),
-    then ticker, name and specification ascending with nulls last."""
-    return F.struct(
-        d.isNull().alias("k0"),
-        (-F.unix_date(d)).alias("k1"),
-        t.isNull().alias("k2"),
-        t.alias("k3"),
-        n.isNull().alias("k4"),
-        n.alias("k5"),
-        e.isNull().alias("k6"),
-        e.alias("k7"),
-    )
-
-
-def _quote_parts(quotes: DataFrame) -> DataFrame:
-    return quotes.where(F.col("CODISI").isNotNull()).select(
-        "CODISI",
-        _key(F.col("DATA_PREGAO"), F.col("CODNEG"), F.col("NOMRES"), F.col("ESPECI")).alias("_k"),
-        F.col("CODNEG").alias("_ticker"),
-        F.col("NOMRES").alias("_name"),
-    )
-
-
-def _state_from_parts(parts: DataFrame) -> DataFrame:
-    """One row per ISIN from rows of ``(CODISI, _k, _ticker, _name)``.
-
-    ``min`` and ``collect_set`` are combined on the map side, so a heavily
-    traded ISIN costs a few partial states, never one huge group.
-    """
-    agg = parts.groupBy("CODISI").agg(
-        F.min("_k").alias("_k"),
-        F.array_sort(F.collect_set("_ticker")).alias("TICKERS"),
-        F.array_sort(F.collect_set("_name")).alias("NOMES"),
-    )
-    return agg.select(
-        "CODISI",
-        F.col("_k.k3").alias("ULTIMO_TICKER"),
-        F.col("_k.k5").alias("ULTIMO_NOME"),
-        F.col("_k.k7").alias("ULTIMA_ESPECIFICACAO"),
-        F.array_join("TICKERS", HISTORY_SEPARATOR).alias("TICKERS_HISTORICOS"),
-        F.array_join("NOMES", HISTORY_SEPARATOR).alias("NOMES_HISTORICOS"),
-        F.date_from_unix_date(-F.col("_k.k1")).alias("ULTIMA_DATA"),
-        "TICKERS",
-        "NOMES",
-    )
-
-
-def master_state(quotes: DataFrame) -> DataFrame:
-    """The master with its merge state: latest date and history arrays."""
-    return _state_from_parts(_quote_parts(quotes))
-
-
-def refresh_master_state(state: DataFrame, new_quotes: DataFrame) -> DataFrame:
-    """Combine a stored master state with newly loaded quote rows.
-
-    Only the state (one row per ISIN) and the new rows are read: the state
-    contributes its latest-row key and one row per history entry, the new rows
-    their own keys and values, and one aggregate merges them.
-    """
-    new = _quote_parts(new_quotes)
-    key_type = new.schema["_k"].dataType
-    no_key = F.lit(None).cast(key_type).alias("_k")
-    none = F.lit(None).cast("string")
-    old_keys = state.select(
-        "CODISI",
-        _key(F.col("ULTIMA_DATA"), F.col("ULTIMO_TICKER"), F.col("ULTIMO_NOME"), F.col("ULTIMA_ESPECIFICACAO")).alias("_k"),
-        none.alias("_ticker"),
-        none.alias("_name"),
-    )
-    old_tickers = state.select("CODISI", no_key, F.explode("TICKERS").alias("_ticker"), none.alias("_name"))
-    old_names = state.select("CODISI", no_key, none.alias("_ticker"), F.explode("NOMES").alias("_name"))
-    return _state_from_parts(old_keys.unionByName(old_tickers).unionByName(old_names).unionByName(new))
-
-
-def publish(state: DataFrame) -> DataFrame:
-    return state.select(*MASTER_COLUMNS)
-
+# ---------------------------------------------------------------- stored master state
 
 def write_master_state(state: DataFrame, dataset: str) -> str:
     return TableStore(state.sparkSession, tb.table_path(dataset, tb.MASTER)).replace(state)
