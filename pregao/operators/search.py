@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pregao.functions.text import search_key, whole_word_in
+from pregao.functions.text import WORD_CHAR, search_key, whole_word_in
 from pregao.layout import HISTORY_SEPARATOR
 from pregao.operators.master import master_order
 
@@ -28,11 +28,15 @@ EQUITY_SUFFIX = r"([3-6]|11)$"
 ROOT_PATTERN = r"^[A-Z]{4}"
 
 
-def ticker_word_match(query: str) -> Column:
+def ticker_word_match(query: str, regex: bool = False) -> Column:
+    if regex:
+        return F.col("TICKERS_HISTORICOS").rlike(f"(?iu)(?<!{WORD_CHAR})(?:{query})(?!{WORD_CHAR})")
     return whole_word_in(F.col("TICKERS_HISTORICOS"), search_key(query))
 
 
-def name_match(query: str) -> Column:
+def name_match(query: str, regex: bool = False) -> Column:
+    if regex:
+        return F.col("NOMES_HISTORICOS").rlike(f"(?iu){query}")
     return F.col("NOMES_HISTORICOS").contains(search_key(query))
 
 
@@ -40,18 +44,25 @@ def isin_match(query: str) -> Column:
     return F.col("CODISI") == F.lit(search_key(query))
 
 
-def asset_match(query: str) -> Column:
-    return ticker_word_match(query) | name_match(query) | isin_match(query)
+def asset_match(query: str, regex: bool = False) -> Column:
+    """Whole ticker, name substring or ISIN match of the upper-cased ``query``.
+
+    The text is literal unless ``regex`` is set, in which case it is a Java
+    regular expression, matched ignoring case (the pattern itself is not
+    upper-cased, so escapes such as ``\\d`` keep their meaning), in the ticker
+    history between word boundaries and anywhere in the name history.
+    """
+    return ticker_word_match(query, regex) | name_match(query, regex) | isin_match(query)
 
 
-def find_assets(master: DataFrame, query: str) -> DataFrame:
+def find_assets(master: DataFrame, query: str, regex: bool = False) -> DataFrame:
     """Master rows matching ``query`` by ticker, name or ISIN, in master order."""
-    return master.where(asset_match(query)).orderBy(*master_order())
+    return master.where(asset_match(query, regex)).orderBy(*master_order())
 
 
-def first_match(master: DataFrame, query: str) -> DataFrame:
+def first_match(master: DataFrame, query: str, regex: bool = False) -> DataFrame:
     """The first matching master row in master order, or no row."""
-    return find_assets(master, query).limit(1)
+    return find_assets(master, query, regex).limit(1)
 
 
 def split_history(c: Column) -> Column:

@@ -136,6 +136,9 @@ def test_search_is_literal_and_whole_word(master):
     assert srch.find_assets(master, ".").count() == 0
     assert srch.find_assets(master, "").count() == 12
     assert srch.find_assets(master, "ação").count() == 1  # upper-cased to AÇÃO
+    assert srch.find_assets(master, "GGBR[34]", regex=True).count() == 2
+    assert srch.find_assets(master, "^(cemig|VALE)$", regex=True).count() == 2
+    assert srch.find_assets(master, r"ggbr\d", regex=True).count() == 2
 
 
 def test_first_match_and_list_tickers(master):
