@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--dataset", required=True)
     s.add_argument("--query", required=True)
     s.add_argument("--first", action="store_true", help="only the first match")
+    s.add_argument("--regex", action="store_true", help="treat the query as a regular expression")
     s.add_argument("--out")
     return p
 
@@ -112,7 +113,8 @@ def main(argv: list[str] | None = None) -> int:
         _emit(df, args.out)
     elif args.command == "search":
         cat = QuoteCatalog(spark, args.dataset)
-        _emit(cat.asset_info(args.query) if args.first else cat.find_assets(args.query), args.out)
+        found = cat.asset_info(args.query, args.regex) if args.first else cat.find_assets(args.query, args.regex)
+        _emit(found, args.out)
     return 0
 
 

@@ -121,18 +121,18 @@ class QuoteCatalog:
     def get_quotes(self, **kwargs) -> DataFrame:
         return qry.get_quotes(self.quotes, self.master, **kwargs)
 
-    def find_assets(self, query: str) -> DataFrame:
+    def find_assets(self, query: str, regex: bool = False) -> DataFrame:
         from pregao.operators.search import find_assets
 
-        return find_assets(self.master, query)
+        return find_assets(self.master, query, regex)
 
-    def asset_info(self, query: str) -> DataFrame:
+    def asset_info(self, query: str, regex: bool = False) -> DataFrame:
         """The first asset the search finds (zero or one row); warns when it finds several."""
         from pregao.operators.search import find_assets, first_match
 
-        if find_assets(self.master, query).limit(2).count() > 1:
+        if find_assets(self.master, query, regex).limit(2).count() > 1:
             warnings.warn(f"{query!r} matches several assets; returning the first in master order", stacklevel=2)
-        return first_match(self.master, query)
+        return first_match(self.master, query, regex)
 
     def list_tickers(self, asset_type: str = "acoes") -> DataFrame:
         from pregao.operators.search import list_tickers
