@@ -165,3 +165,16 @@ def test_descriptions_resolve_as_data(spark):
     assert {r.v: r.resolved_code for r in out} == {"leilão": 62, "LEILão DE AÇÕES": 54, "56": 56, "x": None, None: None, " 12 ": 12}
     assert codes.resolve_bdi(["leilão", "LEILÃO DE AÇÕES", 56, "12"]) == [62, 54, 56, 12]
     assert codes.resolve_market(["vista", "opções de compra"]) == [10, 70]
+
+
+def test_histories_of_all_null_values_are_empty(spark):
+    rows = []
+    p = Decimal("1.00")
+    for d, tk, name in [(D(2023, 1, 2), None, None), (D(2023, 1, 3), None, None), (None, "ZZZZ3", None)]:
+        rows.append((1, d, 2, tk, 10, name, None, None, "R$", p, p, p, p, p, p, p, 1, 1, p, p, 0, None, 1, 0, "BR0000000099", 1))
+    master = mst.build_master(spark.createDataFrame(rows, QUOTES_SCHEMA)).collect()
+    assert len(master) == 1
+    row = master[0]
+    assert row["NOMES_HISTORICOS"] == "" and row["TICKERS_HISTORICOS"] == "ZZZZ3"
+    # The latest dated row wins even though the undated row has a ticker; its nulls are copied.
+    assert row["ULTIMO_TICKER"] is None and row["ULTIMO_NOME"] is None
