@@ -10,6 +10,7 @@ from pregao.functions.parsing import (
     parse_date,
     parse_integer,
     parse_money,
+    strip_filler,
     strip_outer,
 )
 from pregao.functions.text import quote_regex, search_key, whole_word_in, whole_word_in_column, whole_word_pattern
@@ -26,6 +27,7 @@ __all__ = [
     "parse_money",
     "quote_regex",
     "search_key",
+    "strip_filler",
     "strip_outer",
     "whole_word_in",
     "whole_word_in_column",
