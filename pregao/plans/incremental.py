@@ -99,7 +99,7 @@ def _run_token(run_id: str, step: str) -> str:
     return f"{run_id}:{step}"
 
 
-def _finish(spark: SparkSession, dataset: str, quotes_path: str, run_id: str, files: DataFrame, now: dt.datetime) -> None:
+def _finish(spark: SparkSession, dataset: str, quotes_path: str, run_id: str, files: DataFrame) -> None:
     """Write ``done`` entries of ``run_id`` with counts from its stored rows."""
     stored = tb.read_quotes(spark, quotes_path, lineage=True) if TableStore(spark, quotes_path).is_table() else None
     counts = (
@@ -110,8 +110,8 @@ def _finish(spark: SparkSession, dataset: str, quotes_path: str, run_id: str, fi
     done = files.join(counts, LINEAGE_COLUMN, "left").select(
         LINEAGE_COLUMN,
         F.lit("done").alias("status"),
-        F.lit(now).cast("timestamp").alias("started_at"),
-        F.lit(now).cast("timestamp").alias("finished_at"),
+        F.current_timestamp().alias("started_at"),
+        F.current_timestamp().alias("finished_at"),
         F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.lit(run_id).alias("run_id"),
     )
@@ -128,7 +128,7 @@ def recover_interrupted(spark: SparkSession, dataset: str, quotes_path: str) ->
         run_id = row["run_id"]
         if store.has_token(_run_token(run_id, "rows")):
             files = ledger.where((F.col("run_id") == run_id) & (F.col("status") == "started")).select(LINEAGE_COLUMN).distinct()
-            _finish(spark, dataset, quotes_path, run_id, files, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            _finish(spark, dataset, quotes_path, run_id, files)
 
 
 def pending_files(spark: SparkSession, quote_lines: DataFrame, dataset: str) -> DataFrame:
@@ -149,11 +149,10 @@ def incremental_ingest(spark: SparkSession, quote_lines: DataFrame, dataset: str
     if pending.isEmpty():
         return spark.createDataFrame([], QUOTES_SCHEMA)
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     started = pending.select(
         LINEAGE_COLUMN,
         F.lit("started").alias("status"),
-        F.lit(now).cast("timestamp").alias("started_at"),
+        F.current_timestamp().alias("started_at"),
         F.lit(None).cast("timestamp").alias("finished_at"),
         F.lit(None).cast("bigint").alias("rows_loaded"),
         F.lit(run_id).alias("run_id"),
@@ -165,7 +164,7 @@ def incremental_ingest(spark: SparkSession, quote_lines: DataFrame, dataset: str
     tb.write_quotes(rows, quotes_path, mode="append", token=_run_token(run_id, "rows"), layout="local")
     if stop_after == "rows":
         return run_rows(spark, quotes_path, pending)
-    _finish(spark, dataset, quotes_path, run_id, pending, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    _finish(spark, dataset, quotes_path, run_id, pending)
     return run_rows(spark, quotes_path, pending)
 
 
