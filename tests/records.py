@@ -43,6 +43,7 @@ def trailer(n: int = 0) -> bytes:
 
 
 def quote(ticker: str, day: dt.date, close: str = "10.00", isin: str | None = "BRTEST000001", **extra) -> dict:
+    """A made-up quote row for tests; every value is a placeholder."""
     row = {
         "TIPREG": 1,
         "DATA_PREGAO": day,

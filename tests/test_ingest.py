@@ -159,6 +159,7 @@ def test_text_files_from_a_folder(spark, workdir):
     from pregao.sources.text_files import read_text_files
 
     day = dt.date(2024, 1, 2)
+    # Made-up daily files for the test.
     files = {
         "COTAHIST_D02012024.TXT": b"\r\n".join([rec.header(), rec.render(rec.quote("ABCD3", day, NOMRES="AÇÃO")), rec.trailer()]) + b"\r\n",
         "lower.txt": b"\n".join([rec.header(), rec.render(rec.quote("EFGH4", day)), rec.render(rec.quote("LAST3", day))]),

@@ -14,7 +14,8 @@ from pregao.plans import query as qry
 
 D = dt.date
 
-# Hand-written rows: (date, CODBDI, CODNEG, TPMERC, NOMRES, ESPECI, DATVEN, ISIN number).
+# Hand-written rows, made up for the tests (real-looking tickers, placeholder prices):
+# (date, CODBDI, CODNEG, TPMERC, NOMRES, ESPECI, DATVEN, ISIN number).
 ROWS = [
     (D(2023, 1, 2), 2, "ITSA4", 10, "ITAUSA", "PN N1", None, 1),
     (D(2023, 1, 5), 2, "TAEE11", 10, "TAESA", "UNT N2", None, 2),
