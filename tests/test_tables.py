@@ -237,3 +237,25 @@ def test_command_line_build_load_and_query(spark, data_root, workdir, capsys):
     assert len(store.current()) == 1
     after = tb.read_quotes(spark, os.path.join(dataset, "quotes"), lineage=True).drop("trade_year")
     assert _bag(after, QUOTE_COLUMNS + ("source_file",)) == before
+
+
+def test_stored_table_answers_like_the_input(spark, data_root, workdir):
+    from pregao.operators.master import build_master
+    from pregao.plans import query as qry
+
+    raw = read_quotes_input(spark, os.path.join(data_root, "odd"))
+    tb.write_quotes(raw, os.path.join(workdir, "quotes"))
+    write_dimensions(spark, workdir, os.path.join(workdir, "quotes"))
+    cat = QuoteCatalog(spark, workdir)
+    master = build_master(raw)
+    calls = [
+        dict(tickers=["QRTZ3", "isez4"], start_date="2019-06-01", end_date="2022-02-28"),
+        dict(entity="sidertex", asset_class="equity", start_date="2020-01-01"),
+        dict(asset_class="options", ticker_root="QRTZ", vencimento_min="2021-01-01", vencimento_max="2021-12-31"),
+        dict(codbdi=["fracionário", 12], end_date="2018-12-31"),
+        dict(asset_class="BDR", start_date="2024-01-01", columns=["NOMRES", "PREULT"]),
+    ]
+    for call in calls:
+        want = [tuple(r) for r in qry.get_quotes(raw, master, **call).collect()]
+        got = [tuple(r) for r in cat.get_quotes(**call).collect()]
+        assert got == want, call
