@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,8 +169,8 @@ def _result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done = {"n_words": pa.array(n_words.astype(np.int64)), "n_removed": pa.array(removed.astype(np.int64)), "kept_sha256": pa.array(digests(t, kept))}
             own = batch.slice(t.row, len(t)).drop_columns(["places"])
             if "hits" in own.schema.names:  # only documents with hits are looked at again
-                again = own.column("hits").is_valid()
-                own = own.set_column(own.schema.get_field_index("text"), "text", pc.if_else(again, own.column("text"), None))
+                again = own.column("hits").is_valid().to_numpy(zero_copy_only=False)
+                own = own.set_column(own.schema.get_field_index("text"), "text", own.column("text").take(pa.array(np.arange(len(t)), mask=~again)))
             else:
                 own = own.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays([*own.columns, *done.values()], names=[*own.schema.names, *done])

@@ -32,6 +32,7 @@ def test_passages_of_earlier_documents_go(docs_frame, odd_docs):
 
 def test_many_buckets_give_the_same_result(docs_frame, odd_docs, monkeypatch):
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 20_000)
+    docs_frame = docs_frame.coalesce(1)
     assert Counter(tuple(r) for r in repeats.remove_repeats(docs_frame).collect()) == expected(odd_docs)
 
 
