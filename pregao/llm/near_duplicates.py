@@ -1,10 +1,11 @@
 """Groups of documents whose sets of five-word shingles nearly agree, by MinHash and odd sketches.
 
-Each document gets ``BANDS * ROWS`` MinHash samples. Documents that agree in all rows of a band
-share a bucket and may be linked. The samples are also folded into an odd sketch: a bitmap in
-which every sample flips one bit, so samples that two documents share cancel out and the set bits
-of the XOR of two sketches count those that differ. That estimate discards unlikely pairs before
-the remaining ones are confirmed on their full shingle sets.
+Each document gets ``BANDS * ROWS`` MinHash values. Documents that agree in all rows of a band
+share a bucket and may be linked. The shingles of smallest hash, about ``SAMPLES`` of them or all
+of a short text, are also folded into an odd sketch: a bitmap in which every sample flips one bit.
+Samples that two documents share cancel out, so the set bits of the XOR of two sketches count
+those that differ. Similar documents differ in few, where the count is almost exact; it discards
+the other pairs before the rest are confirmed on their full shingle sets.
 
 Documents with equal sets form one class and are compared once. A bucket never yields all its
 pairs: its members are compared with one of them, the links found merge groups, and only members
@@ -31,10 +32,9 @@ PERCENT = 75
 
 #: 32 bands of 4 samples miss a pair at the threshold once in about 200,000 times.
 BANDS, ROWS = 32, 4
-SKETCH_BITS = 1024
-#: Pairs go on to the exact comparison while their estimated similarity is not below this: about
-#: six standard deviations under the threshold.
-LEAST_ESTIMATE = 0.52
+SKETCH_BITS = 2048
+#: Most shingles that are folded into a sketch, about; longer texts fold in every second, fourth, ...
+SAMPLES = 1024
 
 #: Rounds of comparison with a centre; whatever they leave open is compared exhaustively.
 ROUNDS = 5
@@ -68,6 +68,34 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
+def levels(sizes: np.ndarray) -> np.ndarray:
+    """How often a set is halved before it is folded into its sketch."""
+    return np.ceil(np.log2(np.maximum(1, sizes / SAMPLES))).astype(np.int64)
+
+
+def odd_sketches(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Two bitmaps for each set: at its own level and at the next, for partners that need that one."""
+    sizes = np.diff(first)
+    owner, level = np.repeat(np.arange(len(sizes)), sizes), np.repeat(levels(sizes), sizes)
+    bit = (mixed(sets) % np.uint64(SKETCH_BITS)).astype(np.int64) + owner * SKETCH_BITS
+    leading_zeros = 64 - np.frexp(sets.astype(np.float64))[1]
+    out = []
+    for more in (0, 1):
+        odd = np.bincount(bit[leading_zeros >= level + more], minlength=len(sizes) * SKETCH_BITS) & 1
+        out.append(np.packbits(odd.astype(bool)).reshape(len(sizes), SKETCH_BITS // 8))
+    return np.stack(out, axis=1)
+
+
+def most_differing(sizes: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Bits in which the sketches of linked sets can differ, given the sum of the sets' sizes.
+
+    Linked sets differ in at most a seventh of that sum, and cancelled bits only lower the count.
+    Where sets were halved, six standard deviations are added.
+    """
+    most = sizes * (100 - PERCENT) / (100 + PERCENT) / 2.0**level
+    return most + np.where(level > 0, 6 * np.sqrt(most) + 6, 0)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
     for batch in batches:
@@ -82,10 +110,6 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     samples[some, k] = np.minimum.reduceat(sets * factor, first[some])
                 total, parity = np.add.reduceat(mixed(sets), first[some]), np.bitwise_xor.reduceat(sets, first[some])
                 identity[some] = mixed(total ^ mixed(parity + sizes[some].astype(np.uint64)))
-            number = np.arange(BANDS * ROWS, dtype=np.uint64)
-            bits = mixed(samples + number * np.uint64(BASE)) % np.uint64(SKETCH_BITS)
-            odd = np.zeros((len(t), SKETCH_BITS), dtype=np.uint8)
-            np.bitwise_xor.at(odd, (np.arange(len(t))[:, None], bits.astype(np.int64)), 1)
             bands = np.zeros((len(t), BANDS), dtype=np.uint64)
             for row in range(ROWS):
                 bands = mixed(bands * np.uint64(BASE) + samples[:, row::ROWS])
@@ -97,7 +121,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     own.column("row"),
                     pa.array(sizes.astype(np.int64)),
                     pa.array(identity.view(np.int64), mask=sizes == 0),
-                    pa.array([x.tobytes() for x in np.packbits(odd, axis=1)], pa.binary()),
+                    pa.array([x.tobytes() for x in odd_sketches(sets, first)], pa.binary()),
                     pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
                 ],
                 names=["doc_id", "row", "n_shingles", "class", "sketch", "bands"],
@@ -124,32 +148,35 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Set bits of the XOR of sketches (as rows of 64-bit words), for all pairs of rows."""
-    out = np.zeros((len(a), len(b)), dtype=np.uint16)
-    for k in range(a.shape[1]):
-        out += np.bitwise_count(a[:, k, None] ^ b[None, :, k])
-    return out
+def may_link(size_a: np.ndarray, sketch_a: np.ndarray, size_b: np.ndarray, sketch_b: np.ndarray) -> np.ndarray:
+    """Whether sizes and sketches allow a link, for each row of ``a`` with each of ``b``."""
+    low, high = np.minimum(size_a[:, None], size_b), np.maximum(size_a[:, None], size_b)
+    ok = 100 * low >= PERCENT * high
+    level_a, level_b = levels(size_a)[:, None], levels(size_b)
+    for up_a, up_b in ((0, 0), (0, 1), (1, 0)):
+        here = ok & (level_a + up_a == level_b + up_b)
+        if here.any():
+            differ = np.zeros(ok.shape, dtype=np.uint16)
+            for k in range(sketch_a.shape[2]):
+                differ += np.bitwise_count(sketch_a[:, up_a, k, None] ^ sketch_b[None, :, up_b, k])
+            ok &= ~here | (differ <= most_differing(low + high, level_a + up_a))
+    return ok
 
 
-def most_bits() -> int:
-    """Bits by which two sketches differ at ``LEAST_ESTIMATE``: each differing sample flips two."""
-    flips = 2 * BANDS * ROWS * (1 - LEAST_ESTIMATE)
-    return int(np.ceil(SKETCH_BITS / 2 * (1 - np.exp(-2 * flips / SKETCH_BITS))))
+def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(len(column), 2, -1)
 
 
 def _likely_pairs(group: pa.Table) -> pa.Table:
     """Across the two blocks of a group, pairs of different components that the sketches allow."""
     side = group.column("side").to_numpy()
     node, component, size = (group.column(c).to_numpy() for c in ("class", "component", "n_shingles"))
-    sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(side), -1)
+    sketch = _sketches(group.column("sketch"))
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side != 0) if (side > 0).any() else np.flatnonzero(side <= 0)
     a, b = [], []
     for part in np.array_split(left, max(1, len(left) // 128)):
-        ok = differing(sketch[part], sketch[right]) <= most_bits()
-        ok &= component[part][:, None] != component[right]
-        ok &= 100 * np.minimum(size[part][:, None], size[right]) >= PERCENT * np.maximum(size[part][:, None], size[right])
-        i, j = np.nonzero(ok)
+        ok = may_link(size[part], sketch[part], size[right], sketch[right])
+        i, j = np.nonzero(ok & (component[part][:, None] != component[right]))
         a.append(node[part[i]])
         b.append(node[right[j]])
     a, b = np.concatenate(a), np.concatenate(b)
@@ -243,8 +270,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sketches differ in few enough bits."""
+    """Pairs whose sketches allow a link."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint64).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
-        ok = np.bitwise_count(a ^ b).sum(axis=1) <= most_bits()
-        yield batch.select(["a", "b"]).filter(pa.array(ok))
+        a, b = _sketches(batch.column("sketch_a")), _sketches(batch.column("sketch_b"))
+        n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+        level = np.maximum(levels(n_a), levels(n_b))
+        up_a, up_b = np.minimum(level - levels(n_a), 1), np.minimum(level - levels(n_b), 1)
+        at = np.arange(len(a))
+        differ = np.bitwise_count(a[at, up_a] ^ b[at, up_b]).sum(axis=1)
+        yield batch.select(["a", "b"]).filter(pa.array(differ <= most_differing(n_a + n_b, level)))

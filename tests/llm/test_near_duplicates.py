@@ -66,6 +66,15 @@ def test_no_documents(docs_frame):
     assert nd.group_near_duplicates(docs_frame.where("false")).collect() == []
 
 
-def test_sketches_count_differing_samples():
-    a = np.array([[0b1011, 1]], dtype=np.uint64)
-    assert nd.differing(a, np.array([[0b0001, 0], [0b1011, 1]], dtype=np.uint64)).tolist() == [[3, 0]]
+def test_sketches_allow_every_link_and_few_other_pairs():
+    rng = np.random.default_rng(3)
+    for size in (40, 700, 1100, 30_000):
+        for change, linked in ((0.06, True), (0.13, True), (0.35, False)):
+            a = rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)
+            b = a.copy()
+            b[: int(size * change)] += np.uint64(1)
+            b = rng.permutation(b)[: size - size // 200]
+            sets, first = np.concatenate((a, b)), np.array([0, len(a), len(a) + len(b)])
+            sketch = nd.odd_sketches(sets, first).view(np.uint64)
+            n = np.diff(first)
+            assert nd.may_link(n[:1], sketch[:1], n[1:], sketch[1:])[0, 0] == linked, (size, change)
