@@ -22,15 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregao.llm.scratch import Scratch
-from pregao.llm.words import Texts, full, separators, slices, windows
+from pregao.llm.words import Texts, full, mixed, separators, slices, windows
 
 WINDOW = 13
 BLOCK = 7
 
 #: Bytes of text for each hash bucket.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
 
 PACKED = "bucket int, hashes binary, steps binary, docs binary, rows binary, counts binary"
+PARTS = "part int, rows binary, counts binary, places binary"
 PLACES = "row long, places binary"
 
 
@@ -59,6 +60,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 _PACKED = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("hashes", "steps", "docs", "rows", "counts"))])
+_PARTS = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("rows", "counts", "places"))])
 _PLACES = pa.schema([("row", pa.int64()), ("places", pa.binary())])
 
 
@@ -86,10 +88,9 @@ def _extensions(buckets: int):
             for t in slices(batch.column("text")):
                 reach = np.zeros(len(t.starts) + 1, dtype=np.int32)
                 for k in range(len(t)):
-                    for places in hits[t.row + k].as_py() or ():
-                        hit = np.frombuffer(places, dtype=np.uint32) + t.first[k]
-                        np.add.at(reach, np.maximum(hit - (WINDOW - BLOCK), t.first[k]), 1)
-                        np.add.at(reach, hit + 1, -1)
+                    hit = np.frombuffer(hits[t.row + k].as_py() or b"", dtype=np.uint32) + t.first[k]
+                    np.add.at(reach, np.maximum(hit - (WINDOW - BLOCK), t.first[k]), 1)
+                    np.add.at(reach, hit + 1, -1)
                 inside = full(t, WINDOW)
                 at = np.flatnonzero(inside & (np.cumsum(reach)[: len(inside)] > 0))
                 hashes = windows(t.word_hashes(), WINDOW)[at]
@@ -99,41 +100,71 @@ def _extensions(buckets: int):
     return run
 
 
-def _shared(width: str, later_only: bool):
+def _shared(width: str, later_only: bool, parts: int):
     """Within a bucket, the places of runs that several documents hold.
 
     For probes, runs that the index holds too; for windows, those that an earlier document holds.
     """
 
     def run(bucket: pa.Table) -> pa.Table:
-        hashes, places, doc, row = [], [], [], []
-        for h, s, d, r, c in zip(*(bucket.column(x).to_pylist() for x in ("hashes", "steps", "docs", "rows", "counts"))):
-            counts = np.frombuffer(c, dtype=np.uint32)
-            steps = np.ascontiguousarray(np.frombuffer(s, dtype=np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            hashes.append(np.frombuffer(h, dtype=width))
+        hashes, places, text, docs, rows, n = [], [], [], [], [], 0
+        for h, s, d, r, c in zip(*(bucket.column(x) for x in ("hashes", "steps", "docs", "rows", "counts"))):
+            steps = np.ascontiguousarray(np.frombuffer(s.as_buffer(), dtype=np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+            hashes.append(np.frombuffer(h.as_buffer(), dtype=width))
             places.append(np.cumsum(steps, dtype=np.uint32))
-            doc.append(np.repeat(np.frombuffer(d, dtype=np.int64), counts))
-            row.append(np.repeat(np.frombuffer(r, dtype=np.int64), counts))
-        hashes, places, doc, row = map(np.concatenate, (hashes, places, doc, row))
+            docs.append(np.frombuffer(d.as_buffer(), dtype=np.int64))
+            rows.append(np.frombuffer(r.as_buffer(), dtype=np.int64))
+            text.append(np.repeat(np.arange(n, n + len(docs[-1]), dtype=np.int32), np.frombuffer(c.as_buffer(), dtype=np.uint32)))
+            n += len(docs[-1])
+        hashes, places, text, docs, rows = map(np.concatenate, (hashes, places, text, docs, rows))
+        age = np.unique(docs, return_inverse=True)[1].astype(np.int32)  # documents by rank, to save memory
         order = np.argsort(hashes)
         begins = np.flatnonzero(np.concatenate(([True], np.diff(hashes[order]) != 0)))
         sizes = np.diff(begins, append=len(order))
-        least = np.repeat(np.minimum.reduceat(doc[order], begins), sizes)
+        own = age[text[order]]
+        least = np.repeat(np.minimum.reduceat(own, begins), sizes)
         if later_only:
-            found = doc[order] > least
+            found = own > least
         else:
-            several = np.repeat(np.maximum.reduceat(doc[order], begins), sizes) > least
+            several = np.repeat(np.maximum.reduceat(own, begins), sizes) > least
             found = several & np.repeat(np.logical_or.reduceat(places[order] % BLOCK == 0, begins), sizes)
         found = np.sort(order[found])
-        row, places = row[found], places[found]
+        row, places = rows[text[found]], places[found]
         begins = np.flatnonzero(np.diff(row, prepend=~row[:1])) if len(row) else np.zeros(0, dtype=np.int64)
-        ends = np.append(begins, len(row)).astype(np.int32) * 4
-        blobs = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(places.tobytes())])
-        return pa.Table.from_arrays([pa.array(row[begins]), blobs], schema=_PLACES)
+        return _to_documents(row[begins], np.diff(begins, append=len(row)), places, parts)
 
     return run
 
 
+def _arranged(order: np.ndarray, counts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The places of runs of ``counts`` values, with the runs put in ``order``."""
+    starts, sizes = (np.cumsum(counts) - counts)[order], counts[order]
+    return places[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+
+
+def _to_documents(rows: np.ndarray, counts: np.ndarray, places: np.ndarray, parts: int) -> pa.Table:
+    """Places packed into one row for each part of the documents, to be gathered there."""
+    part = (mixed(rows.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    places, rows, counts, part = _arranged(order, counts, places), rows[order], counts[order], part[order]
+    begins = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = np.append(begins[1:], len(part))
+    at = np.concatenate(([0], np.cumsum(counts)))
+    out = [(int(part[a]), rows[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes(), places[at[a] : at[b]].tobytes()) for a, b in zip(begins, ends)]
+    return pa.Table.from_batches([_batch(out, _PARTS)])
+
+
+def _gathered(part: pa.Table) -> pa.Table:
+    """One row for each document of a part, with all its places."""
+    rows, counts, places = (np.concatenate([np.frombuffer(x.as_buffer(), dtype=t) for x in part.column(c)]) for c, t in (("rows", np.int64), ("counts", np.uint32), ("places", np.uint32)))
+    order = np.argsort(rows, kind="stable")
+    places, rows, counts = _arranged(order, counts.astype(np.int64), places), rows[order], counts[order]
+    begins = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    ends = np.concatenate((np.concatenate(([0], np.cumsum(counts)))[begins], [len(places)])).astype(np.int32) * 4
+    blobs = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(places.tobytes())])
+    return pa.Table.from_arrays([pa.array(rows[begins]), blobs], schema=_PLACES)
+
+
 def digests(texts: Texts, kept: np.ndarray) -> list[str]:
     """SHA-256 of each text's kept words joined by single spaces."""
     mark = np.zeros(len(texts.data) + 1, dtype=np.int8)
@@ -158,10 +189,9 @@ def _result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in slices(batch.column("text")):
             edge = np.zeros(len(t.starts) + WINDOW + 1, dtype=np.int32)
             for k in range(len(t)):
-                for blob in places[t.row + k].as_py() or ():
-                    at = np.frombuffer(blob, dtype=np.uint32) + t.first[k]
-                    np.add.at(edge, at, 1)
-                    np.add.at(edge, at + WINDOW, -1)
+                at = np.frombuffer(places[t.row + k].as_py() or b"", dtype=np.uint32) + t.first[k]
+                np.add.at(edge, at, 1)
+                np.add.at(edge, at + WINDOW, -1)
             kept = np.cumsum(edge)[: len(t.starts)] == 0
             n_words = np.diff(t.first)
             left = np.concatenate(([0], np.cumsum(kept)))
@@ -194,16 +224,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
-    probes = docs.select("doc", "row", "text").mapInArrow(_probes(buckets), PACKED)
-    hits = probes.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_shared("<u4", later_only=False), PLACES)
-    hits = scratch.save(hits, "hits").groupBy("row").agg(F.collect_list("places").alias("hits"))
+    def shared(packed: DataFrame, width: str, later_only: bool) -> DataFrame:
+        found = packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_shared(width, later_only, buckets), PARTS)
+        return found.repartition(buckets, "part").groupBy("part").applyInArrow(_gathered, PLACES)
+
+    hits = shared(docs.select("doc", "row", "text").mapInArrow(_probes(buckets), PACKED), "<u4", later_only=False)
+    hits = scratch.save(hits, "hits").withColumnRenamed("places", "hits")
     counted = "n_words long, n_removed long, kept_sha256 string"
-    first = docs.join(hits, "row", "left").select("doc_id", "doc", "row", "text", "hits", F.lit(None).cast("array<binary>").alias("places"))
-    first = scratch.save(first.mapInArrow(_result, f"doc_id long, doc long, row long, text string, hits array<binary>, {counted}"), "first")
+    first = docs.join(hits, "row", "left").select("doc_id", "doc", "row", "text", "hits", F.lit(None).cast("binary").alias("places"))
+    first = scratch.save(first.mapInArrow(_result, f"doc_id long, doc long, row long, text string, hits binary, {counted}"), "first")
+    scratch.drop("hits")
 
     judged = first.where("hits is not null")
-    wide = judged.select("doc", "row", "text", "hits").mapInArrow(_extensions(buckets), PACKED)
-    repeated = wide.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_shared("<u8", later_only=True), PLACES)
-    repeated = repeated.groupBy("row").agg(F.collect_list("places").alias("places"))
+    repeated = shared(judged.select("doc", "row", "text", "hits").mapInArrow(_extensions(buckets), PACKED), "<u8", later_only=True)
     cut = judged.select("row", "doc_id", "text").join(repeated, "row", "left").select("doc_id", "text", "places")
     return first.where("hits is null").select("doc_id", "n_words", "n_removed", "kept_sha256").unionByName(cut.mapInArrow(_result, f"doc_id long, {counted}"))
