@@ -83,11 +83,14 @@ def main(argv: list[str] | None = None) -> int:
         print(result)
     elif args.command == "load":
         from pregao.plans import incremental as inc
+        from pregao.plans.build import complete_dataset
+        from pregao.plans.store import TableStore
+        from pregao.plans.tables import MASTER, table_path
         from pregao.sources.text_files import read_text_files
 
         rows = inc.incremental_ingest(spark, read_text_files(spark, args.daily), args.dataset)
-        if args.refresh_master:
-            inc.refresh_stored_master(spark, args.dataset, rows)
+        if args.refresh_master or not TableStore(spark, table_path(args.dataset, MASTER)).is_table():
+            complete_dataset(spark, args.dataset)
         print(f"loaded {rows.count()} rows")
     elif args.command == "compact":
         from pregao.plans.tables import QUOTES, compact_quotes, table_path

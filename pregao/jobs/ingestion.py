@@ -10,32 +10,25 @@ they wrote, read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.functions.parsing import line_text
 from pregao.layout import INTEGER_COLUMNS, MASTER_COLUMNS, MONEY_COLUMNS
 from pregao.operators import decode
-from pregao.operators.master import SECURITY_MASTER_SQL, build_master
+from pregao.operators.master import SECURITY_MASTER_SQL
 from pregao.plans import build as bld
 from pregao.plans import incremental as inc
 from pregao.plans import ingest
 from pregao.plans import tables as tb
 from pregao.plans.store import read_table
-from pregao.session import checkpoint_dir
+from pregao.session import new_run_folder
 from pregao.sources import archives
 from pregao.sources.codes import BDI_CODES, MARKET_CODES
-from pregao.sources.tables import read_archive_listing, read_input, read_quote_lines, read_quotes_input
+from pregao.sources.tables import input_path, read_archive_listing, read_input, read_quote_lines, read_quotes_input
 from pregao.streaming.ingest_stream import read_lines_stream, start_stream_ingest
 
 
-def new_run_folder(spark: SparkSession) -> str:
-    """A fresh folder for one run's output under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/pregao-runs/{uuid.uuid4().hex}"
-
-
 def _dataset(spark: SparkSession, dataset: str | None) -> str:
     return dataset or new_run_folder(spark)
 
@@ -177,7 +170,7 @@ QUOTES_SINK_SQL = "SELECT * FROM quotes"
 def master_sink(spark: SparkSession, tables: str, dataset: str | None = None) -> DataFrame:
     """Build the security master, store it, and read it back."""
     ds = _dataset(spark, dataset)
-    tb.write_master(build_master(read_quotes_input(spark, tables)), tb.table_path(ds, tb.MASTER))
+    inc.write_master_state(inc.master_state(read_quotes_input(spark, tables)), ds)
     return read_table(spark, tb.table_path(ds, tb.MASTER)).select(*MASTER_COLUMNS)
 
 
@@ -187,9 +180,7 @@ MASTER_SINK_SQL = SECURITY_MASTER_SQL
 def dimension_export(spark: SparkSession, tables: str, dataset: str | None = None) -> DataFrame:
     """CSV exports of the master and both code tables; returns the master export read back."""
     ds = _dataset(spark, dataset)
-    quotes_path = tb.table_path(ds, tb.QUOTES)
-    tb.write_quotes(read_quotes_input(spark, tables), quotes_path, mode="replace")
-    _c, _t, _m, exports = bld.write_dimensions(spark, ds, quotes_path)
+    _c, _t, _m, exports = bld.write_dimensions(spark, ds, read_quotes_input(spark, tables))
     return tb.read_csv_export(spark, exports["security_master"], MASTER_COLUMNS)
 
 
@@ -205,12 +196,10 @@ def full_build(spark: SparkSession, tables: str, dataset: str | None = None) ->
 
 
 def catalog_scan(spark: SparkSession, tables: str, dataset: str | None = None) -> DataFrame:
-    """Store the quotes and their dimensions, open them as a catalog, count each table."""
+    """Store the dimensions of the quotes, open all of them as a catalog, count each table."""
     ds = _dataset(spark, dataset)
-    quotes_path = tb.table_path(ds, tb.QUOTES)
-    tb.write_quotes(read_quotes_input(spark, tables), quotes_path, mode="replace")
-    bld.write_dimensions(spark, ds, quotes_path)
-    return bld.QuoteCatalog(spark, ds).summary()
+    bld.write_dimensions(spark, ds, read_quotes_input(spark, tables))
+    return bld.QuoteCatalog(spark, ds, quotes=input_path(tables, "quotes")).summary()
 
 
 CATALOG_SCAN_SQL = f"""
@@ -238,7 +227,8 @@ def stream_ingest_quotes(spark: SparkSession, tables: str, dataset: str | None =
     """Stream the raw line files into the quotes table; returns the table."""
     ds = _dataset(spark, dataset)
     quotes_path = tb.table_path(ds, tb.QUOTES)
-    lines = read_lines_stream(spark, tables, glob="quote_lines.parquet")
+    # As a pattern, the path may be a folder of part files or a single file.
+    lines = read_lines_stream(spark, input_path(tables, "quote_line[s]"))
     q = start_stream_ingest(lines, quotes_path, f"{ds}/_stream_checkpoint")
     q.awaitTermination()
     return tb.without_partition(tb.read_quotes(spark, quotes_path))

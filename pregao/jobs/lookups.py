@@ -21,10 +21,12 @@ from pregao.layout import MASTER_COLUMNS, QUOTE_COLUMNS
 from pregao.operators import filters as flt
 from pregao.operators import master as mst
 from pregao.operators import ordering as ordr
+from pregao.operators import prices as prc
 from pregao.operators import search as srch
+from pregao.plans import incremental as inc
 from pregao.plans import query as qry
 from pregao.sources import codes
-from pregao.session import materialize
+from pregao.session import materialize, new_run_folder
 from pregao.sources.tables import read_quotes_input
 
 ALL = ", ".join(QUOTE_COLUMNS)
@@ -182,9 +184,14 @@ SELECT_QUOTE_COLUMNS_SQL = "SELECT DATA_PREGAO, CODNEG, CODISI, PREABE, PREMAX,
 # ---------------------------------------------------------------- master
 
 
-def security_master(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per ISIN: latest ticker, name and specification and both histories."""
-    return mst.security_master(quotes(spark, tables))
+def security_master(spark: SparkSession, tables: str, dataset: str | None = None) -> DataFrame:
+    """One row per ISIN: latest ticker, name and specification and both histories.
+
+    The master is stored in ``dataset`` (by default a new run folder) and read back.
+    """
+    dataset = dataset or new_run_folder(spark)
+    inc.write_master_state(mst.master_state(quotes(spark, tables)), dataset)
+    return mst.publish(inc.read_master_state(spark, dataset))
 
 
 SECURITY_MASTER_SQL = mst.SECURITY_MASTER_SQL
@@ -363,13 +370,13 @@ ASSET_INFO_SQL = (
 )
 
 
-def list_tickers(spark: SparkSession, tables: str, asset_type: str = "todos") -> DataFrame:
+def list_tickers(spark: SparkSession, tables: str, asset_type: str = "acoes") -> DataFrame:
     """Sorted distinct latest tickers; ``'acoes'`` keeps only share specifications."""
     return srch.list_tickers(master(spark, tables), asset_type)
 
 
 LIST_TICKERS_SQL = (
-    "WITH m AS (" + mst.SECURITY_MASTER_SQL + ") SELECT DISTINCT ULTIMO_TICKER FROM m WHERE ULTIMO_TICKER IS NOT NULL ORDER BY 1"
+    "WITH m AS (" + mst.SECURITY_MASTER_SQL + ") SELECT DISTINCT ULTIMO_TICKER FROM m WHERE ULTIMO_TICKER IS NOT NULL AND contains(ULTIMA_ESPECIFICACAO, 'ACÕES') ORDER BY 1"
 )
 
 
@@ -671,3 +678,30 @@ WITH codes(TPMERC, DESCRICAO_TPMERC) AS (VALUES {_codes_values(codes.MARKET_CODE
 used AS (SELECT TPMERC, count(*) AS n FROM quotes GROUP BY TPMERC)
 SELECT c.TPMERC, c.DESCRICAO_TPMERC, coalesce(u.n, 0) AS quote_rows FROM codes c LEFT JOIN used u USING (TPMERC)
 """
+
+
+# ---------------------------------------------------------------- price series
+
+
+def monthly_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly open, high, low, close and totals of every ticker."""
+    return prc.monthly_bars(quotes(spark, tables))
+
+
+MONTHLY_BARS_SQL = prc.MONTHLY_BARS_SQL
+
+
+def continuous_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily close and return of every security, continued through ticker changes."""
+    return prc.continuous_returns(quotes(spark, tables))
+
+
+CONTINUOUS_RETURNS_SQL = prc.CONTINUOUS_RETURNS_SQL
+
+
+def options_with_underlying(spark: SparkSession, tables: str) -> DataFrame:
+    """Each option quote with the same day's close of its underlying share."""
+    return prc.options_with_underlying(quotes(spark, tables))
+
+
+OPTIONS_WITH_UNDERLYING_SQL = prc.OPTIONS_WITH_UNDERLYING_SQL

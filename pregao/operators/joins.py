@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from pregao.session import materialize
 
-# Default row limit for a broadcast side; every side joined here has a few
-# short columns, so this stays within tens of megabytes.
-DEFAULT_MAX_ROWS = 1_000_000
+# Largest broadcast side, measured as text.
+DEFAULT_MAX_BYTES = 64 << 20
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
-    """Whether ``small`` has at most ``max_rows`` rows (counting stops past the limit)."""
-    return small.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(small: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> bool:
+    """Whether the rows of ``small``, written as JSON, take at most ``max_bytes``."""
+    size = small.select(F.octet_length(F.to_json(F.struct("*"))).alias("n")).agg(F.sum("n")).first()[0]
+    return (size or 0) <= max_bytes
 
 
 def join_small(
@@ -33,9 +33,9 @@ def join_small(
     small: DataFrame,
     on: str | list[str] | Column,
     how: str = "inner",
-    max_rows: int = DEFAULT_MAX_ROWS,
+    max_bytes: int = DEFAULT_MAX_BYTES,
 ) -> DataFrame:
     """``large.join(small, on, how)``, broadcasting ``small`` when it is measured to fit."""
     kept = materialize(small)
-    side = F.broadcast(kept) if fits_broadcast(kept, max_rows) else kept
+    side = F.broadcast(kept) if fits_broadcast(kept, max_bytes) else kept
     return large.join(side, on, how)

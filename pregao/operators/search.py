@@ -31,6 +31,8 @@ ROOT_PATTERN = r"^[A-Z]{4}"
 def ticker_word_match(query: str, regex: bool = False) -> Column:
     if regex:
         return F.col("TICKERS_HISTORICOS").rlike(f"(?iu)(?<!{WORD_CHAR})(?:{query})(?!{WORD_CHAR})")
+    if not search_key(query):
+        return F.lit(True)
     return whole_word_in(F.col("TICKERS_HISTORICOS"), search_key(query))
 
 

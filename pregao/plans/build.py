@@ -19,11 +19,12 @@ from pregao.layout import MASTER_COLUMNS
 from pregao.operators.master import sort_master
 from pregao.plans import query as qry
 from pregao.plans import tables as tb
-from pregao.plans.incremental import master_state, write_master_state
-from pregao.plans.ingest import archive_members, archive_report, text_quote_rows, text_report, zip_quote_rows
+from pregao.plans.incremental import BUILT_AFTER, last_entry, master_state, refresh_stored_master, write_master_state
+from pregao.plans.ingest import archive_members, archive_report, text_files_report, text_quote_rows, text_report, zip_quote_rows
 from pregao.plans.store import TableStore, read_table
-from pregao.sources.archives import zip_paths
+from pregao.sources.archives import chosen_members, zip_paths
 from pregao.sources.codes import codbdi_table, tpmerc_table
+from pregao.sources.text_files import file_lines
 
 REPORT = "ingest_report"
 
@@ -38,29 +39,46 @@ class BuildResult:
     report: str
 
 
-def write_dimensions(spark: SparkSession, dataset: str, quotes_path: str) -> tuple[str, str, str, dict[str, str]]:
-    """Code tables, master and CSV exports from the stored quotes.
+def write_code_tables(spark: SparkSession, dataset: str) -> tuple[str, str]:
+    return tuple(tb.write_small_table(df, tb.table_path(dataset, name)) for name, df in ((tb.CODBDI, codbdi_table(spark)), (tb.TPMERC, tpmerc_table(spark))))
+
+
+def write_dimensions(spark: SparkSession, dataset: str, quotes: DataFrame | None = None) -> tuple[str, str, str, dict[str, str]]:
+    """Code tables, master and CSV exports of ``quotes``, by default those stored in the dataset.
 
     The master is stored with its merge state (latest date and history
     arrays) next to the six published columns, so later loads can refresh it
     from new rows alone.
     """
-    codbdi = codbdi_table(spark)
-    tpmerc = tpmerc_table(spark)
-    codbdi_path = tb.write_small_table(codbdi, tb.table_path(dataset, tb.CODBDI))
-    tpmerc_path = tb.write_small_table(tpmerc, tb.table_path(dataset, tb.TPMERC))
+    codbdi_path, tpmerc_path = write_code_tables(spark, dataset)
     master_path = tb.table_path(dataset, tb.MASTER)
-    write_master_state(master_state(tb.read_quotes(spark, quotes_path)), dataset)
+    if quotes is None:
+        refresh_stored_master(spark, dataset)
+    else:
+        write_master_state(master_state(quotes), dataset)
     stored_master = sort_master(read_table(spark, tb.table_path(dataset, tb.MASTER)).select(*MASTER_COLUMNS))
     export_root = tb.table_path(dataset, tb.EXPORTS)
     exports = {
         "security_master": tb.export_csv(stored_master, f"{export_root}/security_master"),
-        "codbdi": tb.export_csv(codbdi, f"{export_root}/codbdi"),
-        "tpmerc": tb.export_csv(tpmerc, f"{export_root}/tpmerc"),
+        "codbdi": tb.export_csv(read_table(spark, codbdi_path), f"{export_root}/codbdi"),
+        "tpmerc": tb.export_csv(read_table(spark, tpmerc_path), f"{export_root}/tpmerc"),
     }
     return codbdi_path, tpmerc_path, master_path, exports
 
 
+def replace_quotes(rows: DataFrame, dataset: str) -> None:
+    """Store freshly parsed rows as the whole quotes table; files loaded earlier count as not loaded."""
+    notes = {BUILT_AFTER: last_entry(rows.sparkSession, dataset)}
+    tb.write_quotes(rows, tb.table_path(dataset, tb.QUOTES), mode="replace", layout="local", notes=notes)
+
+
+def complete_dataset(spark: SparkSession, dataset: str) -> None:
+    """After loading daily files: bring the master up to date and add missing code tables."""
+    refresh_stored_master(spark, dataset)
+    if not all(TableStore(spark, tb.table_path(dataset, name)).is_table() for name in (tb.CODBDI, tb.TPMERC)):
+        write_code_tables(spark, dataset)
+
+
 def full_build(spark: SparkSession, listing: DataFrame, dataset: str) -> BuildResult:
     """Build everything from a binary listing of zip archives into ``dataset``.
 
@@ -72,15 +90,34 @@ def full_build(spark: SparkSession, listing: DataFrame, dataset: str) -> BuildRe
     if zip_paths(listing).isEmpty():
         if not TableStore(spark, quotes_path).is_table():
             raise FileNotFoundError(f"no archives to build from and no quotes table at {quotes_path}")
-        codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset, quotes_path)
+        codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset)
         return BuildResult(quotes_path, master_path, codbdi_path, tpmerc_path, exports, tb.table_path(dataset, REPORT))
-    tb.write_quotes(zip_quote_rows(listing, members, with_lineage=True), quotes_path, mode="replace", layout="local")
+    replace_quotes(zip_quote_rows(listing, members, with_lineage=True), dataset)
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
     report_path = tb.write_small_table(archive_report(members, stored), tb.table_path(dataset, REPORT))
-    codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset, quotes_path)
+    codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset)
     return BuildResult(quotes_path, master_path, codbdi_path, tpmerc_path, exports, report_path)
 
 
+def folder_build(spark: SparkSession, archives: DataFrame, texts: DataFrame, dataset: str) -> BuildResult:
+    """Build everything from binary listings of zip archives and of plain text files together.
+
+    A text file with the name of a file taken from an archive is an earlier
+    unzipped copy and is left out. Unreadable archives are skipped and reported.
+    """
+    members = archive_members(archives, materialize=True)
+    unzipped = chosen_members(members).where("error is null").select("source_file").distinct()
+    name = F.substring_index("path", "/", -1)
+    used = texts.join(unzipped, name == F.col("source_file"), "left_anti")
+    rows = zip_quote_rows(archives, members, with_lineage=True)
+    replace_quotes(rows.unionByName(text_quote_rows(file_lines(used, whole_path=True), with_lineage=True)), dataset)
+    stored = tb.read_quotes(spark, tb.table_path(dataset, tb.QUOTES), lineage=True)
+    report = archive_report(members, stored).unionByName(text_files_report(used, stored))
+    report_path = tb.write_small_table(report, tb.table_path(dataset, REPORT))
+    codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset)
+    return BuildResult(tb.table_path(dataset, tb.QUOTES), master_path, codbdi_path, tpmerc_path, exports, report_path)
+
+
 def ingest_text_files(spark: SparkSession, quote_lines: DataFrame, dataset: str) -> tuple[str, str]:
     """Plain daily files to the quotes table (replacing it) and a per-file report.
 
@@ -89,7 +126,7 @@ def ingest_text_files(spark: SparkSession, quote_lines: DataFrame, dataset: str)
     quotes_path = tb.table_path(dataset, tb.QUOTES)
     if quote_lines.isEmpty():
         return quotes_path, tb.table_path(dataset, REPORT)
-    tb.write_quotes(text_quote_rows(quote_lines, with_lineage=True), quotes_path, mode="replace", layout="local")
+    replace_quotes(text_quote_rows(quote_lines, with_lineage=True), dataset)
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
     report_path = tb.write_small_table(text_report(quote_lines, stored), tb.table_path(dataset, REPORT))
     return quotes_path, report_path
@@ -99,21 +136,21 @@ class QuoteCatalog:
     """An opened dataset: quotes (lazy), security master (cached) and code tables.
 
     Opening fails with ``FileNotFoundError`` when any of the four tables is
-    missing. The master is small (one row per ISIN) and every search reads it,
+    missing. ``quotes`` names a quotes table kept outside the dataset. The master is small (one row per ISIN) and every search reads it,
     so it is cached; the quotes stay lazy so each query prunes its own scan.
     """
 
-    def __init__(self, spark: SparkSession, dataset: str):
+    def __init__(self, spark: SparkSession, dataset: str, quotes: str | None = None):
         self.spark = spark
         self.dataset = dataset.rstrip("/")
         missing = [
             name
-            for name in (tb.QUOTES, tb.MASTER, tb.CODBDI, tb.TPMERC)
+            for name in (*(() if quotes else (tb.QUOTES,)), tb.MASTER, tb.CODBDI, tb.TPMERC)
             if not TableStore(spark, tb.table_path(self.dataset, name)).is_table()
         ]
         if missing:
             raise FileNotFoundError(f"missing tables in {self.dataset}: {', '.join(missing)}")
-        self.quotes = tb.read_quotes(spark, tb.table_path(self.dataset, tb.QUOTES))
+        self.quotes = tb.read_quotes(spark, quotes or tb.table_path(self.dataset, tb.QUOTES))
         self.master = read_table(spark, tb.table_path(self.dataset, tb.MASTER)).select(*MASTER_COLUMNS).cache()
         self.codbdi = read_table(spark, tb.table_path(self.dataset, tb.CODBDI))
         self.tpmerc = read_table(spark, tb.table_path(self.dataset, tb.TPMERC))

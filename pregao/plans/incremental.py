@@ -43,6 +43,8 @@ from pregao.plans.store import TableStore
 from pregao.session import materialize
 
 LEDGER = "load_ledger"
+COVERED = "covered_quote_writes"
+BUILT_AFTER = "ledger_entries_before_build"
 LEDGER_SCHEMA = (
     "entry_id bigint, source_file string, status string, started_at timestamp, "
     "finished_at timestamp, rows_loaded bigint, run_id string"
@@ -80,6 +82,22 @@ def _append_ledger(spark: SparkSession, dataset: str, rows: DataFrame, token: st
     TableStore(spark, ledger_path(dataset)).append(_ledger_columns(rows), token=token)
 
 
+def last_entry(spark: SparkSession, dataset: str) -> int:
+    """The greatest ledger entry id, -1 for an empty ledger."""
+    return read_ledger(spark, dataset).agg(F.coalesce(F.max("entry_id"), F.lit(-1))).first()[0]
+
+
+def valid_ledger(spark: SparkSession, dataset: str) -> DataFrame:
+    """Ledger entries since the quotes table was last built.
+
+    A build notes the last entry with the table that it replaces, so earlier
+    loads stop counting in the same commit that removes their rows.
+    """
+    quotes = TableStore(spark, tb.table_path(dataset, tb.QUOTES)).manifest()
+    built_after = quotes.notes.get(BUILT_AFTER, -1) if quotes else -1
+    return read_ledger(spark, dataset).where(F.col("entry_id") > built_after)
+
+
 def loaded_files(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("status") == "done").select("source_file").distinct()
 
@@ -90,7 +108,7 @@ def _numbered(spark: SparkSession, dataset: str, rows: DataFrame) -> DataFrame:
     A run's new entries are one per file it loads, so this small numbering
     runs in one task; the greatest existing id is a single value.
     """
-    top = read_ledger(spark, dataset).agg(F.coalesce(F.max("entry_id"), F.lit(-1))).first()[0]
+    top = last_entry(spark, dataset)
     w = Window.orderBy("source_file", "status")
     return rows.withColumn("entry_id", F.lit(top) + F.row_number().over(w))
 
@@ -99,18 +117,23 @@ def _run_token(run_id: str, step: str) -> str:
     return f"{run_id}:{step}"
 
 
-def _finish(spark: SparkSession, dataset: str, quotes_path: str, run_id: str, files: DataFrame) -> None:
+def _stored_rows(spark: SparkSession, quotes_path: str, run_id: str, files: DataFrame) -> DataFrame:
+    """The stored rows of a run: its own segment, or its files' rows if that was merged since."""
+    token = _run_token(run_id, "rows")
+    own = [s.name for s in TableStore(spark, quotes_path).current() if s.token == token]
+    rows = tb.read_quotes(spark, quotes_path, lineage=True, segments=own or None)
+    return rows if own else rows.join(files, LINEAGE_COLUMN, "left_semi")
+
+
+def _finish(spark: SparkSession, dataset: str, quotes_path: str, run_id: str) -> None:
     """Write ``done`` entries of ``run_id`` with counts from its stored rows."""
-    stored = tb.read_quotes(spark, quotes_path, lineage=True) if TableStore(spark, quotes_path).is_table() else None
-    counts = (
-        stored.join(files, LINEAGE_COLUMN, "left_semi").groupBy(LINEAGE_COLUMN).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        if stored is not None
-        else spark.createDataFrame([], "source_file string, rows_loaded bigint")
-    )
+    files = read_ledger(spark, dataset).where((F.col("run_id") == run_id) & (F.col("status") == "started"))
+    files = files.groupBy(LINEAGE_COLUMN).agg(F.min("started_at").alias("started_at"))
+    counts = _stored_rows(spark, quotes_path, run_id, files).groupBy(LINEAGE_COLUMN).agg(F.count(F.lit(1)).alias("rows_loaded"))
     done = files.join(counts, LINEAGE_COLUMN, "left").select(
         LINEAGE_COLUMN,
         F.lit("done").alias("status"),
-        F.current_timestamp().alias("started_at"),
+        "started_at",
         F.current_timestamp().alias("finished_at"),
         F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.lit(run_id).alias("run_id"),
@@ -119,22 +142,29 @@ def _finish(spark: SparkSession, dataset: str, quotes_path: str, run_id: str, fi
 
 
 def recover_interrupted(spark: SparkSession, dataset: str, quotes_path: str) -> None:
-    """Finish runs whose rows were stored but whose ``done`` entries are missing."""
-    ledger = read_ledger(spark, dataset).where(F.col("run_id").isNotNull())
-    started = ledger.where(F.col("status") == "started").select("run_id").distinct()
-    finished = ledger.where(F.col("status") == "done").select("run_id").distinct()
+    """Close the runs that stopped midway, so that each is looked at once.
+
+    If a run's rows were stored, its ``done`` entries are written; otherwise
+    its files are entered as ``failed`` and will be loaded again.
+    """
+    ledger = valid_ledger(spark, dataset).where(F.col("run_id").isNotNull())
+    started = ledger.where(F.col("status") == "started")
+    closed = ledger.where(F.col("status") != "started").select("run_id").distinct()
     store = TableStore(spark, quotes_path)
-    for row in started.join(finished, "run_id", "left_anti").collect():
+    for row in started.select("run_id").distinct().join(closed, "run_id", "left_anti").collect():
         run_id = row["run_id"]
         if store.has_token(_run_token(run_id, "rows")):
-            files = ledger.where((F.col("run_id") == run_id) & (F.col("status") == "started")).select(LINEAGE_COLUMN).distinct()
-            _finish(spark, dataset, quotes_path, run_id, files)
+            _finish(spark, dataset, quotes_path, run_id)
+        else:
+            failed = started.where(F.col("run_id") == run_id).drop("entry_id").withColumn("status", F.lit("failed"))
+            failed = failed.withColumn("finished_at", F.current_timestamp())
+            _append_ledger(spark, dataset, _numbered(spark, dataset, failed), _run_token(run_id, "failed"))
 
 
 def pending_files(spark: SparkSession, quote_lines: DataFrame, dataset: str) -> DataFrame:
     """Daily files present in the input but without a ``done`` ledger entry."""
     files = text_lines(quote_lines).select("source_file").distinct()
-    return files.join(loaded_files(read_ledger(spark, dataset)), "source_file", "left_anti")
+    return files.join(loaded_files(valid_ledger(spark, dataset)), "source_file", "left_anti")
 
 
 def incremental_ingest(spark: SparkSession, quote_lines: DataFrame, dataset: str, run_id: str | None = None, stop_after: str | None = None) -> DataFrame:
@@ -162,35 +192,40 @@ def incremental_ingest(spark: SparkSession, quote_lines: DataFrame, dataset: str
         return spark.createDataFrame([], QUOTES_SCHEMA)
     rows = quotes_from_lines(quote_lines.join(pending, "source_file", "left_semi"), with_lineage=True)
     tb.write_quotes(rows, quotes_path, mode="append", token=_run_token(run_id, "rows"), layout="local")
-    if stop_after == "rows":
-        return run_rows(spark, quotes_path, pending)
-    _finish(spark, dataset, quotes_path, run_id, pending)
-    return run_rows(spark, quotes_path, pending)
-
-
-def run_rows(spark: SparkSession, quotes_path: str, files: DataFrame) -> DataFrame:
-    """Stored quote rows of the given files, 26 columns."""
-    stored = tb.read_quotes(spark, quotes_path, lineage=True)
-    return conform_schema(stored.join(files, LINEAGE_COLUMN, "left_semi"))
+    if stop_after != "rows":
+        _finish(spark, dataset, quotes_path, run_id)
+    return conform_schema(_stored_rows(spark, quotes_path, run_id, pending))
 
 
 # ---------------------------------------------------------------- stored master state
 
-def write_master_state(state: DataFrame, dataset: str) -> str:
-    return TableStore(state.sparkSession, tb.table_path(dataset, tb.MASTER)).replace(state)
+def write_master_state(state: DataFrame, dataset: str, covered: list[str] | None = None) -> str:
+    """Store the master; ``covered`` names the quote writes whose rows it holds."""
+    return TableStore(state.sparkSession, tb.table_path(dataset, tb.MASTER)).replace(state, notes={COVERED: covered or []})
 
 
 def read_master_state(spark: SparkSession, dataset: str) -> DataFrame:
     return TableStore(spark, tb.table_path(dataset, tb.MASTER)).read()
 
 
-def refresh_stored_master(spark: SparkSession, dataset: str, new_rows: DataFrame) -> None:
-    """Bring the dataset's stored master up to date with ``new_rows``.
+def refresh_stored_master(spark: SparkSession, dataset: str) -> None:
+    """Bring the stored master up to date with the stored quotes.
 
-    With no stored master yet, it is built from the whole stored quote table.
+    Only quote segments that the master doesn't cover yet are read, whichever
+    run stored them. It is built anew when there is none, or when rows that it
+    covers were replaced or merged with others that it doesn't cover.
     """
-    if TableStore(spark, tb.table_path(dataset, tb.MASTER)).is_table():
-        state = refresh_master_state(read_master_state(spark, dataset), new_rows)
+    quotes_path = tb.table_path(dataset, tb.QUOTES)
+    segments = TableStore(spark, quotes_path).current()
+    stored = TableStore(spark, tb.table_path(dataset, tb.MASTER)).manifest()
+    covered = set(stored.notes.get(COVERED, [])) if stored else set()
+    writes = {w for s in segments for w in s.writes()}
+    new = [s for s in segments if not s.writes() <= covered]
+    if covered and covered <= writes and not any(s.writes() & covered for s in new):
+        if not new:
+            return
+        rows = tb.read_quotes(spark, quotes_path, segments=[s.name for s in new])
+        state = refresh_master_state(read_master_state(spark, dataset), rows)
     else:
-        state = master_state(tb.read_quotes(spark, tb.table_path(dataset, tb.QUOTES)))
-    write_master_state(state, dataset)
+        state = master_state(tb.read_quotes(spark, quotes_path, segments=[s.name for s in segments]))
+    write_master_state(state, dataset, sorted(writes))

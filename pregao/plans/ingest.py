@@ -94,6 +94,12 @@ def text_report(quote_lines: DataFrame, rows_with_lineage: DataFrame) -> DataFra
     )
 
 
+def text_files_report(listing: DataFrame, rows_with_lineage: DataFrame) -> DataFrame:
+    """Per listed text file, also an empty one: rows parsed; its bytes are always readable."""
+    counted = listing.select("path").join(_counts(rows_with_lineage).withColumnRenamed(LINEAGE_COLUMN, "path"), "path", "left")
+    return counted.select(F.col("path").alias("source"), F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"), F.lit(None).cast("string").alias("error"))
+
+
 def ingest_report(listing: DataFrame) -> DataFrame:
     """Report of an archive ingestion without writing anything."""
     members = archive_members(listing, materialize=True)

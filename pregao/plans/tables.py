@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.layout import LINEAGE_COLUMN, MASTER_COLUMNS, PARTITION_COLUMN, QUOTE_COLUMNS, QUOTES_SCHEMA
+from pregao.layout import LINEAGE_COLUMN, PARTITION_COLUMN, QUOTE_COLUMNS, QUOTES_SCHEMA
 from pregao.plans.store import TableStore, read_table
 
 QUOTES = "quotes"
@@ -56,19 +56,19 @@ def _layout_for_write(df: DataFrame, layout: str) -> DataFrame:
 
 
 def write_quotes(
-    df: DataFrame, path: str, mode: str = "replace", token: str | None = None, layout: str = "rebalance"
+    df: DataFrame, path: str, mode: str = "replace", token: str | None = None, layout: str = "rebalance", notes: dict | None = None
 ) -> str | None:
     """Store quote rows (26 columns, optionally with ``source_file`` lineage).
 
     ``mode='replace'`` swaps in a new table atomically; ``mode='append'`` adds
     the rows as one all-or-nothing segment, skipped if ``token`` was already
-    committed. ``layout`` is ``'rebalance'`` or ``'local'`` (see above).
+    committed. ``notes`` are kept with a replaced table. ``layout`` is ``'rebalance'`` or ``'local'`` (see above).
     Returns the new segment's name, or ``None`` for a skipped append.
     """
     store = TableStore(df.sparkSession, path)
     data = _layout_for_write(df, layout)
     if mode == "replace":
-        return store.replace(data, partition_by=[PARTITION_COLUMN])
+        return store.replace(data, partition_by=[PARTITION_COLUMN], notes=notes)
     if mode == "append":
         return store.append(data, partition_by=[PARTITION_COLUMN], token=token)
     raise ValueError(f"unknown mode {mode!r}")
@@ -79,13 +79,13 @@ def _replaced(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_quotes(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
+def read_quotes(spark: SparkSession, path: str, lineage: bool = False, segments: Sequence[str] | None = None) -> DataFrame:
     """The stored quote rows: 26 typed columns plus ``trade_year`` for pruning.
 
     With ``lineage`` the ``source_file`` column is kept too (null for rows
-    stored without it).
+    stored without it). ``segments`` reads only the rows of those writes.
     """
-    df = read_table(spark, path)
+    df = read_table(spark, path) if segments is None else TableStore(spark, path).read(segments=segments)
     cols = [F.col(c).cast(QUOTES_SCHEMA[c].dataType).alias(c) for c in QUOTE_COLUMNS]
     if PARTITION_COLUMN in df.columns:
         cols.append(F.col(PARTITION_COLUMN).cast("int").alias(PARTITION_COLUMN))
@@ -95,27 +95,22 @@ def read_quotes(spark: SparkSession, path: str, lineage: bool = False) -> DataFr
 
 
 def compact_quotes(spark: SparkSession, path: str) -> str | None:
-    """Rewrite the stored quotes as one new generation with the rebalanced layout.
+    """Rewrite the stored quotes as one segment with the rebalanced layout.
 
     Daily appends leave many small segments; compaction reads the current
-    generation (lineage kept) and writes it back with ``layout='rebalance'``,
-    so each year's tickers end up in few, well-sorted files. Readers move to
-    the new generation only once it has committed; the old files are left in
-    place.
+    version (lineage kept) and writes it back with ``layout='rebalance'``, so
+    each year's tickers end up in few, well-sorted files. Which loads the table
+    holds stays known. Readers move to the new version only once it has
+    committed; the old files are left in place.
     """
     current = read_quotes(spark, path, lineage=True).drop(PARTITION_COLUMN)
-    return write_quotes(current, path, mode="replace", layout="rebalance")
+    return TableStore(spark, path).compact(_layout_for_write(current, "rebalance"), partition_by=[PARTITION_COLUMN])
 
 
 def without_partition(df: DataFrame) -> DataFrame:
     return df.drop(PARTITION_COLUMN)
 
 
-def write_master(master: DataFrame, path: str) -> str:
-    """Store the security master, replacing any earlier one atomically; returns the table path."""
-    return _replaced(master.select(*MASTER_COLUMNS), path)
-
-
 def write_small_table(df: DataFrame, path: str) -> str:
     """Store a small table (code table, report), replacing any earlier one; returns the table path."""
     return _replaced(df, path)
@@ -138,6 +133,8 @@ def export_csv(df: DataFrame, path: str) -> str:
         .option("emptyValue", '""')
         .option("quoteAll", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(target)
     )
     return target

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
@@ -39,6 +42,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def new_run_folder(spark: SparkSession) -> str:
+    """A fresh folder for one run's output under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/pregao-runs/{uuid.uuid4().hex}"
+
+
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or ``None`` when none is configured.
 
@@ -57,9 +65,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage.
 
     Used for small intermediate results that a job reads more than once.
-    Without a configured folder the DataFrame is returned as it is and is
-    simply recomputed where it is used again.
+    Without a configured folder the DataFrame is returned as it is, with a
+    warning, and is recomputed where it is used again.
     """
     if shared_checkpoint_dir(df.sparkSession) is None:
+        warnings.warn("spark.checkpoint.dir is not set; intermediate results are recomputed", stacklevel=2)
         return df
     return df.checkpoint(eager=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pregao.layout import QUOTE_COLUMNS, QUOTES_SCHEMA
 
@@ -29,6 +30,12 @@ def read_quote_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "quote_lines").select("source_file", "line_no", "record")
 
 
+def read_text_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """A binary file listing ``(path, modificationTime, content)`` of plain text files."""
+    files = read_input(spark, folder, "quote_files").where(F.lower("path").endswith(".txt"))
+    return files.select("path", "modificationTime", "content")
+
+
 def read_archive_listing(spark: SparkSession, folder: str) -> DataFrame:
     """A binary file listing ``(path, modificationTime, length, content)`` of archives."""
     return read_input(spark, folder, "quote_archives").select("path", "modificationTime", "length", "content")

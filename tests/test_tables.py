@@ -137,7 +137,7 @@ def test_full_build_and_catalog(spark, data_root, workdir):
 
 
 def test_csv_export_keeps_nulls_empties_and_quotes(spark, workdir):
-    rows = [("BR1", None, 'A "B", C', "", "X | Y", "ÁÇÃ")]
+    rows = [("BR1", None, 'A "B", C', "", "X | Y", "ÁÇÃ"), ("BR2", " AB3 ", "\t", " ", "x ", " y")]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in MASTER_COLUMNS))
     path = tb.export_csv(df, os.path.join(workdir, "exp"))
     back = tb.read_csv_export(spark, path, MASTER_COLUMNS).collect()
@@ -148,7 +148,7 @@ def test_dimensions_from_stored_quotes(spark, data_root, workdir):
     q = read_quotes_input(spark, os.path.join(data_root, "sf0.001"))
     path = os.path.join(workdir, "quotes")
     tb.write_quotes(q, path)
-    _c, _t, master_path, exports = write_dimensions(spark, workdir, path)
+    _c, _t, master_path, exports = write_dimensions(spark, workdir)
     assert set(exports) == {"security_master", "codbdi", "tpmerc"}
     bdi = tb.read_csv_export(spark, exports["codbdi"], ["CODBDI", "DESCRICAO_CODBDI"]).collect()
     assert len(bdi) == 43 and ("56", "LEILão DE AÇÕES") in [tuple(r) for r in bdi]
