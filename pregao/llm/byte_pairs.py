@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Split parts whose tokens are remembered at a time, and the longest that is.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 
 
@@ -32,7 +32,7 @@ class Vocabulary:
         self.ranks = ranks
         self.bytes_of = {token: piece for piece, token in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
-        self._apart: dict[tuple[int, int], bool] = {}
+        self.known_apart: dict[tuple[int, int], bool] = {}
         self._whole: dict[int, bool] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -53,12 +53,15 @@ class Vocabulary:
         return known
 
     def apart(self, left: int, right: int) -> bool:
-        """Whether two neighbouring tokens are also the encoding of their joined bytes."""
-        known = self._apart.get((left, right))
+        """Whether two neighbouring tokens are also the encoding of their joined bytes.
+
+        If they are, each is also the encoding of its own bytes.
+        """
+        known = self.known_apart.get((left, right))
         if known is None:
-            if len(self._apart) >= 4 * REMEMBERED:
-                self._apart.clear()
-            known = self._apart[left, right] = self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
+            if len(self.known_apart) >= REMEMBERED:
+                self.known_apart.clear()
+            known = self.known_apart[left, right] = self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
         return known
 
 
@@ -73,10 +76,18 @@ class Prefixes:
 
     def _last(self, end: int) -> int:
         v, data, last = self.vocabulary, self.data, self.last
+        ranks, apart = v.ranks, v.known_apart
         for start in range(max(0, end - v.longest), end):
-            token = v.ranks.get(data[start:end])
-            if token is not None and v.whole(token) and (start == 0 or v.apart(last[start], token)):
-                return token
+            piece = data[start:end]
+            if piece in ranks:
+                token = ranks[piece]
+                if start == 0:
+                    if v.whole(token):
+                        return token
+                    continue
+                known = apart.get((last[start], token))
+                if known or known is None and v.apart(last[start], token):
+                    return token
         raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
 
     def append(self, more: bytes) -> None:
