@@ -21,13 +21,21 @@ from pregao.llm.scratch import Scratch
 #: Lines with fewer words are removed only if they repeat exactly.
 MIN_WORDS = 8
 
-_WORDS = r"[^\x20\x09-\x0D]+"
+
+def _words(line: Column) -> Column:
+    """The words of a line: what stands between spaces, tabs, form feeds and carriage returns."""
+    rare = "\t\x0b\x0c\r"
+    has_rare = F.contains(line, F.lit(rare[0])) | F.contains(line, F.lit(rare[1])) | F.contains(line, F.lit(rare[2])) | F.contains(line, F.lit(rare[3]))
+    plain = F.when(has_rare, F.translate(line, rare, " " * len(rare))).otherwise(line)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines that hold a word: ``row``, ``doc``, ``line`` (from 0) and ``words``."""
+    # Only lines with a character that belongs to a word are split.
     lines = docs.select("row", "doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.select("row", "doc", "line", F.regexp_extract_all("content", F.lit(_WORDS), F.lit(0)).alias("words")).where(F.size("words") > 0)
+    lines = lines.where(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
+    return lines.select("row", "doc", "line", _words(F.col("content")).alias("words"))
 
 
 def _halves(words: Column) -> Column:
@@ -59,9 +67,9 @@ def _with_variants(lines: DataFrame) -> DataFrame:
     lines = lines.withColumns({"here": F.transform("words", lambda w, i: F.xxhash64(w, i)), "moved": F.transform("words", lambda w, i: F.xxhash64(w, i - 1))})
     lines = lines.withColumns({"all_here": total("here"), "all_moved": total("moved")})
     # upto[i]: the words before i hashed where they stand, those from i on as if moved up by one.
-    change = F.zip_with("here", "moved", lambda h, m: h.bitwiseXOR(m))
-    upto = F.aggregate(change, F.array("all_moved"), lambda a, x: F.concat(a, F.array(F.element_at(a, -1).bitwiseXOR(x))))
-    lines = lines.withColumn("upto", upto)
+    lines = lines.withColumn("change", F.zip_with("here", "moved", lambda h, m: h.bitwiseXOR(m)))
+    steps = F.aggregate("change", F.array("all_moved"), lambda a, x: F.concat(a, F.array(F.element_at(a, -1).bitwiseXOR(x))))
+    lines = lines.withColumn("upto", steps)
     variants = F.concat(
         F.transform("here", lambda h, i: variant("replaced", n, i, F.col("all_here").bitwiseXOR(h))),
         F.array(variant("whole", n, F.col("all_here"))),
@@ -109,7 +117,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = likely.groupBy("row").agg(F.collect_list(F.struct("line", "id", "first")).alias("wanted"))
     texts = docs.join(wanted, "row").dropDuplicates(["row"]).withColumn("content", F.split("text", "\n"))
     texts = texts.select(F.col("content"), F.explode("wanted").alias("w"))
-    words = F.regexp_extract_all(F.get("content", F.col("w.line")), F.lit(_WORDS), F.lit(0))
+    words = _words(F.get("content", F.col("w.line")))
     likely = scratch.save(texts.select("w.id", "w.first", words.alias("words")), "likely")
 
     # Of each group of equal variants only the earliest line of each kind is kept as a partner.
