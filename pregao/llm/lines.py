@@ -134,6 +134,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     judged = lines.join(first.join(near, "id", "left"), "id")
     again = F.col("near").isNotNull() | (place != F.col("first"))
     found = judged.groupBy("row").agg(F.size(F.collect_set("line")).cast("long").alias("n_lines"), F.sort_array(F.collect_set(F.when(again, F.col("line")))).alias("removed"))
+    found = scratch.save(found, "found")
+    scratch.keep("found")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     out = docs.select("doc_id", "row").join(found, "row", "left")
     return out.select("doc_id", "row", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))

@@ -216,17 +216,18 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long")
 
     links: DataFrame | None = None
-    groups = nodes.select("class", F.col("class").alias("component"))
+    groups, last = nodes.select("class", F.col("class").alias("component")), "nodes"
 
     def merged(pairs: DataFrame, step: str) -> bool:
         """Confirm pairs; whether any link was found."""
-        nonlocal links, groups
+        nonlocal links, groups, last
         found = scratch.save(confirmed(pairs), f"links-{step}")
         if found.isEmpty():
             return False
         links = found if links is None else links.unionByName(found)
         of = connected_components(links, scratch, f"components-{step}").withColumnRenamed("node", "class")
         groups = scratch.save(nodes.select("class").join(of, "class", "left").withColumn("component", F.coalesce("component", "class")), f"groups-{step}")
+        last = f"groups-{step}"
         return True
 
     def open_buckets() -> DataFrame:
@@ -257,9 +258,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     pairs = rest.groupBy("bucket", "low", "high").applyInArrow(_likely_pairs, "a long, b long").distinct()
     merged(pairs, "rest")
+    scratch.keep("signatures", last)
 
-    if links is None:
-        groups = nodes.select("class", F.col("class").alias("component"))
     rows = signed.select("doc_id", "n_shingles", "class")
     least = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
     least = least.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))

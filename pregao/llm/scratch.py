@@ -35,3 +35,8 @@ class Scratch:
                 p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
                 p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
                 self._made.remove(path)
+
+    def keep(self, *names: str) -> None:
+        """Delete all tables of this run but those named."""
+        kept = {f"{self.path}/{name}" for name in names}
+        self.drop(*[path.removeprefix(f"{self.path}/") for path in self._made if path not in kept])
