@@ -49,8 +49,27 @@ def _halves(words: Column) -> Column:
     return F.array(*pair(n), *pair(n - 1))
 
 
+def _running_xor(values: str, start: str) -> Column:
+    """``start`` combined with the values before each place.
+
+    An array grows by copying, so running totals are taken within short stretches, and over the
+    totals of stretches, to keep long lines affordable.
+    """
+
+    def running(x: Column, first: Column) -> Column:
+        return F.aggregate(x, F.array(first), lambda a, v: F.concat(a, F.array(F.element_at(a, -1).bitwiseXOR(v))))
+
+    zero, n = F.lit(0).cast("long"), F.greatest(F.size(values), F.lit(1))
+    length = F.ceil(F.sqrt(n)).cast("int")
+    stretches = F.transform(F.sequence(F.lit(1), n, length), lambda at: running(F.slice(values, at, length), zero))
+    before = running(F.transform(stretches, lambda s: F.element_at(s, -1)), F.col(start))
+    # The last of each stretch is the total that the next one starts from.
+    inside = F.zip_with(stretches, F.slice(before, 1, F.size(stretches)), lambda s, b: F.transform(F.slice(s, 1, F.size(s) - 1), lambda v: v.bitwiseXOR(b)))
+    return F.flatten(inside)
+
+
 def _with_variants(lines: DataFrame) -> DataFrame:
-    """One row for each variant of each line: ``id``, ``first``, ``key`` and ``kind``.
+    """One row for each variant of each line: ``id``, ``key`` and ``kind``.
 
     A word's hash depends on its place, and a variant's key on the XOR of the hashes of its words,
     so all keys follow from running totals. ``replaced`` variants keep the gap and meet lines with
@@ -68,14 +87,13 @@ def _with_variants(lines: DataFrame) -> DataFrame:
     lines = lines.withColumns({"all_here": total("here"), "all_moved": total("moved")})
     # upto[i]: the words before i hashed where they stand, those from i on as if moved up by one.
     lines = lines.withColumn("change", F.zip_with("here", "moved", lambda h, m: h.bitwiseXOR(m)))
-    steps = F.aggregate("change", F.array("all_moved"), lambda a, x: F.concat(a, F.array(F.element_at(a, -1).bitwiseXOR(x))))
-    lines = lines.withColumn("upto", steps)
+    lines = lines.withColumn("upto", _running_xor("change", "all_moved"))
     variants = F.concat(
         F.transform("here", lambda h, i: variant("replaced", n, i, F.col("all_here").bitwiseXOR(h))),
         F.array(variant("whole", n, F.col("all_here"))),
-        F.transform("moved", lambda m, i: variant("shortened", n - 1, F.get("upto", i).bitwiseXOR(m))),
+        F.zip_with("moved", "upto", lambda m, u: variant("shortened", n - 1, u.bitwiseXOR(m))),
     )
-    return lines.select("id", "first", F.explode(variants).alias("v")).select("id", "first", "v.key", "v.kind")
+    return lines.select("id", F.explode(variants).alias("v")).select("id", "v.key", "v.kind")
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -107,7 +125,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs).withColumn("id", F.xxhash64("words"))
     halves = F.when(F.size("words") >= MIN_WORDS, _halves(F.col("words")))
     lines = scratch.save(lines.select("doc", "row", "line", "id", halves.alias("halves")), "lines")
-    first = scratch.save(lines.groupBy("id").agg(F.min(place).alias("first")), "first")
+    first = scratch.save(lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "first")
 
     keys = lines.where("halves is not null").select("id", F.explode("halves").alias("half")).distinct()
     shared = keys.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("half")
@@ -120,25 +138,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     words = _words(F.get("content", F.col("w.line")))
     likely = scratch.save(texts.select("w.id", "w.first", words.alias("words")), "likely")
 
-    # Of each group of equal variants only the earliest line of each kind is kept as a partner.
+    # Few variants meet one of another line; only those go on. Of each group of equal variants only
+    # the earliest line of each kind is kept as a partner.
     variants = _with_variants(likely)
+    met = variants.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
+    variants = scratch.save(variants.join(met, "key").join(likely.select("id", "first"), "id"), "variants")
     line = F.struct("first", "id")
     earliest = [F.min(F.when(F.col("kind") == k, line)).alias(k) for k in ("replaced", "whole", "shortened")]
-    groups = variants.groupBy("key").agg(F.count("*").alias("members"), *earliest).where("members > 1")
+    groups = variants.groupBy("key").agg(*earliest)
     partner = F.when(F.col("kind") == "replaced", F.col("replaced")).when(F.col("kind") == "whole", F.col("shortened")).otherwise(F.col("whole"))
     pairs = variants.join(groups, "key").withColumn("partner", partner).where("partner.first < first")
     pairs = pairs.select("id", F.col("partner.id").alias("other")).distinct()
     pairs = pairs.join(likely.select("id", "words"), "id").join(likely.select(F.col("id").alias("other"), F.col("words").alias("others")), "other")
     near = pairs.where(within_one_word(F.col("words"), F.col("others"))).select("id").distinct().withColumn("near", F.lit(True))
 
-    judged = lines.join(first.join(near, "id", "left"), "id")
-    again = F.col("near").isNotNull() | (place != F.col("first"))
-    found = judged.groupBy("row").agg(F.size(F.collect_set("line")).cast("long").alias("n_lines"), F.sort_array(F.collect_set(F.when(again, F.col("line")))).alias("removed"))
-    found = scratch.save(found, "found")
+    # Most lines occur once and have no near repeat: only the others are looked up again.
+    several = first.join(near, "id", "left").where("copies > 1 or near")
+    again = lines.select("doc", "row", "line", "id").join(several, "id").where(F.col("near").isNotNull() | (place != F.col("first")))
+    found = scratch.save(again.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("removed")), "found")
     scratch.keep("found")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    out = docs.select("doc_id", "row").join(found, "row", "left")
-    return out.select("doc_id", "row", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))
+    n_lines = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D][^\n]*")), F.lit(0)).cast("long")
+    out = docs.select("doc_id", "row", n_lines.alias("n_lines")).join(found, "row", "left")
+    return out.select("doc_id", "row", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -72,5 +72,13 @@ def test_documents_keep_their_other_lines(docs_frame, spark):
     assert got == {1: "one\nthree", 2: "\ntwo two", 4: None, 5: " "}
 
 
+def test_long_lines(spark):
+    long = [f"w{i % 50}" for i in range(150)]
+    without = [long[:at] + long[at + 1 :] for at in (0, 12, 13, 77, 149)]
+    rows = [(k, " ".join(x)) for k, x in enumerate([long, *without, long[:70] + long[72:]])]
+    got = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_lines, r.removed) for r in got), key=str) == expected(rows)
+
+
 def test_no_documents(docs_frame):
     assert lines.repeated_lines(docs_frame.where("false")).collect() == []
