@@ -4,10 +4,14 @@ For each text two histograms are taken: the characters by class, and the words b
 common words. Averaged over all documents that pass the fixed rules they give a reference for each
 language. A text is rejected if the Jensen-Shannon distance of either histogram from the reference
 is too large; texts too short for a histogram to mean anything are not judged by it.
+
+A text of unknown language is compared with the reference nearest to it. Common words only count
+against a text if its language has a list of them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pregao.llm.words import BASE, Texts, full, mixed, separators, slices, windows
 
-#: Common words of each language that has a reference of its own; all other texts share one.
+#: Common words of the languages whose texts are judged by them.
 COMMON_WORDS = {
     "de": "der die und das in zu den mit von ist des sich auf für nicht ein eine dem auch es",
     "en": "the of and to in is was that for it with as are be this have from or by not",
@@ -25,6 +29,10 @@ COMMON_WORDS = {
     "fr": "de la le les et des en un une du est dans que pour au sur par pas qui ne",
 }
 
+#: Other codes of these languages, and codes that name none.
+CODES = {"eng": "en", "deu": "de", "ger": "de", "spa": "es", "fra": "fr", "fre": "fr"} | dict.fromkeys(("mis", "mul", "und", "zxx"), "")
+_CODE = re.compile(r"\s*([a-z]{2,3})(?![^-_\s])")
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -40,6 +48,7 @@ CLASSES = np.full(256, 6, dtype=np.uint8)
 for _k, _chars in enumerate((range(97, 123), range(65, 91), range(48, 58), range(128, 256), (32, *range(9, 14)), b".,;:!?'\"()-")):
     CLASSES[list(_chars)] = _k
 N_CLASSES = 7
+OTHER_SCRIPTS = 3
 
 VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
 
@@ -106,11 +115,31 @@ def _histograms(t: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _vocabulary() -> np.ndarray:
-    return np.sort(next(slices(pa.array(VOCABULARY))).word_hashes())
+    return np.sort(_word_hashes(VOCABULARY))
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    return next(slices(pa.array(words))).word_hashes()
 
 
 def _language(column: pa.Array) -> np.ndarray:
-    return np.array([x if x in COMMON_WORDS else "" for x in column.to_pylist()], dtype=object)
+    """Language codes without region or script (``en`` of ``en-US``), empty where none is given."""
+    codes = [_CODE.match((x or "").lower()) for x in column.to_pylist()]
+    return np.array([CODES.get(m[1], m[1]) if m else "" for m in codes], dtype=object)
+
+
+def _guesses(chars: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """``?`` and the language whose common words are most frequent in each text.
+
+    ``?`` alone stands for texts in other scripts, and an empty string for those without such words.
+    """
+    known = _vocabulary()
+    lists = [np.isin(known, _word_hashes(x.split())) for x in COMMON_WORDS.values()]
+    shares = words[:, :-1] @ np.array(lists, dtype=np.float64).T
+    names = np.array([f"?{x}" for x in COMMON_WORDS], dtype=object)[shares.argmax(axis=1)]
+    names[shares.max(axis=1) == 0] = ""
+    names[chars[:, OTHER_SCRIPTS] > 0.5] = "?"
+    return names
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,22 +149,28 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = _language(batch.column("lang"))
         for t in slices(batch.column("text")):
             good = ~_counts(t)["base_failed"]
-            shares = np.rint(np.hstack(_histograms(t)) * SCALE).astype(np.int64)
+            chars, words = _histograms(t)
+            shares = np.rint(np.hstack((chars, words)) * SCALE).astype(np.int64)
             own = languages[t.row : t.row + len(t)]
-            for language in set(own[good]):
+            if "" in own:
+                own = np.where(own == "", _guesses(chars, words), own)
+            for language in set(own[good]) - {""}:
                 total[language] = total.get(language, 0) + shares[good & (own == language)].sum(axis=0)
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array([x.tolist() for x in total.values()], pa.list_(pa.int64()))], names=["lang", "shares"])
 
 
 def language_references(docs: DataFrame) -> dict[str, list[int]]:
-    """Average histograms of each language in ``COMMON_WORDS`` and of all others (``""``).
+    """Summed histograms of each language, and of texts of unknown language in other scripts (``?``).
 
-    At most one row for each language reaches the driver.
+    Texts of unknown language only make up the reference of a language that no text is marked with.
+    At most one row for each language code reaches the driver.
     """
     sums = docs.select("lang", "text").mapInArrow(_sums, "lang string, shares array<long>")
     n = N_CLASSES + len(VOCABULARY) + 1
     rows = sums.groupBy("lang").agg(*[F.sum(F.col("shares")[i]).alias(f"s{i}") for i in range(n)]).collect()
-    return {r["lang"]: list(r)[1:] for r in rows}
+    sums = {r["lang"]: list(r)[1:] for r in rows}
+    guessed = {x[1:] or x: sums.pop(x) for x in sorted(sums) if x.startswith("?")}
+    return guessed | sums
 
 
 def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -148,12 +183,16 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 def _judge(t: Texts, languages: np.ndarray, references: dict[str, list[int]]) -> dict[str, np.ndarray]:
     out = _counts(t)
-    chars, words = _histograms(t)
-    reference = np.array([references.get(x) or [0] * (chars.shape[1] + words.shape[1]) for x in languages], dtype=np.float64)
-    ref_chars, ref_words = reference[:, :N_CLASSES], reference[:, N_CLASSES:]
-    known = ref_chars.sum(axis=1) > 0
-    far = [np.where(known, divergence(x, r / np.maximum(1, r.sum(axis=1, keepdims=True))), 0) for x, r in ((chars, ref_chars), (words, ref_words))]
-    rejected = (far[0] > MAX_CHARACTER_DISTANCE) | (far[1] > MAX_WORD_DISTANCE) & (out["n_words"] >= MIN_WORDS_FOR_COMMON)
+    shares = _histograms(t)
+    far, listed = np.full((2, len(t)), np.inf), np.zeros(len(t), dtype=bool)
+    for language, sums in sorted(references.items()):
+        at = np.flatnonzero((languages == language) | (languages == ""))
+        parts = np.split(np.array(sums, dtype=np.float64), [N_CLASSES])
+        here = np.stack([divergence(x[at], r / np.maximum(1, r.sum())) for x, r in zip(shares, parts)])
+        nearer = here.sum(axis=0) < far[:, at].sum(axis=0)
+        far[:, at[nearer]], listed[at[nearer]] = here[:, nearer], language in COMMON_WORDS
+    far[np.isinf(far)] = 0
+    rejected = (far[0] > MAX_CHARACTER_DISTANCE) | (far[1] > MAX_WORD_DISTANCE) & listed & (out["n_words"] >= MIN_WORDS_FOR_COMMON)
     return out | {"kept": ~out["base_failed"] & ~rejected, "character_distance": far[0], "word_distance": far[1]}
 
 
@@ -162,7 +201,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``. Returns one row for each input row with the
     columns of ``METRICS`` after ``doc_id``. Null texts count as empty and fail for their length;
-    a null or unlisted language is compared with all such texts together.
+    a text without a language is judged by the nearest one, and one whose language has no list of
+    common words by its characters alone.
     """
     references = language_references(docs)
 

@@ -49,6 +49,29 @@ def test_prose_stays_and_other_text_goes(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == kept
 
 
+def test_clean_text_of_any_language_stays(spark):
+    """Made-up prose: mostly English, some German without a language, and two languages without word lists."""
+    rng = np.random.default_rng(2)
+
+    def text(common, letters):
+        return " ".join(str(rng.choice(common)) if common and rng.random() < 0.4 else "".join(rng.choice(list(letters), 6)) for _ in range(150))
+
+    english, german = (quality.COMMON_WORDS[x].split() for x in ("en", "de"))
+    latin, cyrillic = "etaoinshrdlu", "оеаинтсрвлкм"
+    rows = [(i, text(english, latin), ("en", "en-US", None)[i % 3]) for i in range(60)]
+    rows += [(100 + i, text(german, latin), None if i % 5 else "de") for i in range(10)]
+    rows += [(200 + i, text([], latin), "fi") for i in range(5)] + [(300 + i, text([], cyrillic), ("ru", None)[i % 2]) for i in range(6)]
+    junk = [(400, text([], "#$%&|*"), None), (401, text([], latin), "en_GB")]
+
+    def kept(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        return {r.doc_id for r in quality.judge_quality(docs).collect() if r.kept}
+
+    assert kept(rows + junk) == {r[0] for r in rows}
+    unmarked = [(i, x, None) for i, x, lang in rows + junk if lang != "fi"]
+    assert kept(unmarked) == {r[0] for r in rows if r[2] != "fi"}
+
+
 def test_divergence_is_between_zero_and_one():
     p = np.array([[0.5, 0.5, 0.0], [1.0, 0.0, 0.0]])
     assert np.allclose(quality.divergence(p, p), 0)
