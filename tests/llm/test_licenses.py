@@ -49,5 +49,30 @@ def test_notices_are_found_where_they_stand(spark):
     assert long.license == "Apache-2.0" and 0.9 < long.coverage < 1 and long.found[0].start == 3300
 
 
+def test_name_and_version_decide(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {} Public License as published by\n"
+        " * the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "Released under the GPL License.": ["GPL"],
+        "Released under the GPL v2 License.": ["GPL-2.0"],
+        "released under the license": [],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License v3.0": ["GPL-3.0"],
+        "Released under the GPL License. Released under the MIT License.": ["GPL", "MIT"],
+        header.format("program", "General", "2"): ["GPL-2.0"],
+        header.format("program", "General", "3"): ["GPL-3.0"],
+        header.format("library", "Lesser General", "2.1"): ["LGPL-2.1"],
+        header.format("program", "Lesser General", "3"): ["LGPL-3.0"],
+        header.format("program", "Affero General", "3"): ["AGPL-3.0"],
+    }
+    texts |= {text: [name] for name, known in licenses.NOTICES.items() for text in known}
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [f.license for f in r.found] for r in got} == dict(enumerate(texts.values()))
+
+
 def test_no_documents(docs_frame):
     assert licenses.find_licenses(docs_frame.where("false")).collect() == []
