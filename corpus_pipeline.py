@@ -9,7 +9,6 @@ earlier one. All stages but the last return documents with the columns of the in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pregao.llm import byte_pairs, lines, mixing, near_duplicates, quality
 from pregao.llm.jobs import tokenizer_file
@@ -29,8 +28,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    kept = near_duplicates.group_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -183,17 +183,9 @@ def _likely_pairs(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Assign each document to its group of near-duplicates.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row for each
-    input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links
-    lead to) and ``kept``, true for that document. Texts without words, null ones included, are
-    linked with nothing. Rows that share a ``doc_id`` are compared like any others; a null
-    ``doc_id`` never names a group that has another.
-    """
+def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Signatures of ``doc_id``, ``row`` and ``text``, and the component of each class that has links."""
     scratch = Scratch(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
     signed = scratch.save(docs.mapInArrow(_signatures, SIGNATURES), "signatures")
 
     # One member stands for each class of equal sets; the bands of a class are those of any member.
@@ -259,7 +251,19 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = rest.groupBy("bucket", "low", "high").applyInArrow(_likely_pairs, "a long, b long").distinct()
     merged(pairs, "rest")
     scratch.keep("signatures", last)
+    return signed, groups
 
+
+def group_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Assign each document to its group of near-duplicates.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row for each
+    input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links
+    lead to) and ``kept``, true for that document. Texts without words, null ones included, are
+    linked with nothing. Rows that share a ``doc_id`` are compared like any others; a null
+    ``doc_id`` never names a group that has another.
+    """
+    signed, groups = _groups(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text"))
     rows = signed.select("doc_id", "n_shingles", "class")
     least = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
     least = least.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -269,6 +273,22 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near-duplicates, with all its columns.
+
+    It is the one with the smallest ``doc_id``, whether or not other rows share that. Texts without
+    words are no near-duplicates, but of rows equal in all columns only one stays.
+    """
+    columns = [docs[f"`{c}`"] for c in docs.columns]
+    # Hashes skip nulls, so it also counts which columns are null.
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns]).alias("row")
+    signed, groups = _groups(docs.select(F.col("doc_id").cast("long").alias("doc_id"), row, "text"))
+    first = signed.where("class is not null").groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    first = first.join(groups, "class", "left").groupBy(F.coalesce("component", "class")).agg(F.min("first").alias("first"))
+    kept = first.select("first.row").unionByName(signed.where("class is null").select("row"))
+    return docs.select(row, F.struct("*").alias("doc")).dropDuplicates(["row"]).join(kept, "row", "left_semi").select("doc.*")
+
+
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches allow a link."""
     for batch in batches:

@@ -41,6 +41,17 @@ def test_odd_documents(docs_frame, odd_docs):
     assert sorted((tuple(r) for r in nd.group_near_duplicates(docs_frame).collect()), key=str) == expected(odd_docs)
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows that share ids: equal ones, a near copy under the id of a kept text, and rows without an id."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, b, "x"), (3, b + " more", "x"), (3, c, "x"), (None, a, "x"), (None, "d e", "x"), (None, "d e", "x"), (None, "f g", "x")]
+    rows += [(4, "", None), (4, "", None), (4, "", "x"), (5, None, "x")]
+    got = nd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got if r.text and r.doc_id) == [(1, a), (2, b), (3, c)]
+    rest = [tuple(r) for r in got if not r.text or r.doc_id is None]
+    assert sorted(rest, key=str) == sorted([(None, "d e", "x"), (None, "f g", "x"), (4, "", None), (4, "", "x"), (5, None, "x")], key=str)
+
+
 def test_edited_copies_link_through_each_other(spark, monkeypatch):
     """Made-up copies that drift from one text, so that far ones are linked only through others."""
     monkeypatch.setattr(nd, "BLOCK", 8)
