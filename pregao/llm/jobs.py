@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm import byte_pairs, licenses, lines, mixing, near_duplicates, neighbours, quality, repeats, secrets, token_counts
+from pregao.llm import byte_pairs, byte_repeats, collocations, licenses, lines, mixing, near_duplicates, neighbours, quality, ranking, repeats, secrets, token_counts
 from pregao.sources.tables import read_input
 
 
@@ -64,3 +64,18 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds the token limit."""
     return token_counts.count_tokens(read_input(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item, by the item's words."""
+    return ranking.rank_documents(read_input(spark, folder, "documents"), read_input(spark, folder, "benchmark"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words cling together most."""
+    return collocations.collocations(read_input(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the byte strings that occur earlier, as counts and a digest."""
+    return byte_repeats.remove_repeated_bytes(read_input(spark, folder, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pregao.session import checkpoint_dir
 
@@ -27,6 +27,12 @@ class Scratch:
         self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def save_measured(self, df: DataFrame, name: str, *figures: Column) -> tuple[DataFrame, tuple]:
+        """Like ``save``, with aggregates of the rows taken in the same pass."""
+        seen = Observation()
+        saved = self.save(df.observe(seen, *[f.alias(f"f{i}") for i, f in enumerate(figures)]), name)
+        return saved, tuple(seen.get[f"f{i}"] for i in range(len(figures)))
+
     def drop(self, *names: str) -> None:
         """Delete tables that this run saved and no longer needs."""
         for name in names:

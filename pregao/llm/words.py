@@ -8,7 +8,7 @@ between tasks and runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -92,9 +92,9 @@ def separators(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
-def _texts(row: int, data: np.ndarray, offsets: np.ndarray) -> Texts:
+def _texts(row: int, data: np.ndarray, offsets: np.ndarray, separates: Callable[[np.ndarray], np.ndarray]) -> Texts:
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~separators(data)
+    inside[1:-1] = ~separates(data)
     edge = np.diff(inside)
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     # A word that runs over the end of a text is cut there.
@@ -108,9 +108,11 @@ def _texts(row: int, data: np.ndarray, offsets: np.ndarray) -> Texts:
     return Texts(row, data, offsets, starts, ends, owner, first)
 
 
-def slices(texts: pa.Array) -> Iterator[Texts]:
+def slices(texts: pa.Array, separates: Callable[[np.ndarray], np.ndarray] = separators) -> Iterator[Texts]:
     """The texts of an Arrow string array in slices of bounded size; null counts as empty.
 
+    ``separates`` tells which bytes part words, by default white space.
+
     ``row`` of a slice is the position of its first text in the array. A longer text has a slice
     of its own.
     """
@@ -122,7 +124,7 @@ def slices(texts: pa.Array) -> Iterator[Texts]:
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
-        yield _texts(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        yield _texts(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], separates)
         row = end
 
 
