@@ -36,6 +36,7 @@ SPAN = LENGTH - TRIGGER + 1  # triggers that a string may have
 
 #: Longer texts are parsed in pieces of this many bytes.
 PIECE = SLICE_BYTES
+PLACE_BITS = 22  # enough for a place in a piece
 #: Phrases that are compared within a task before the rest is sent on.
 CHUNK = 1 << 20
 #: Phrases with one trigger in a chunk, beyond which they are compared by their suffixes right away.
@@ -138,9 +139,9 @@ def parse(t: Texts, docs: np.ndarray, rows: np.ndarray) -> Runs:
     values = t.data.astype(np.uint64) + np.uint64(1)
     sums = _sums(values, BASE)
     grams = mixed((sums[TRIGGER:] - sums[:-TRIGGER]) * powers(INVERSE, len(sums))[: len(sums) - TRIGGER])
-    # The low bits tell apart triggers of equal hash, so that a phrase ends where another takes over.
-    place = np.arange(len(grams), dtype=np.uint64) * np.uint64(77)
-    trigger = lowest((grams & ~np.uint64(127)) | (place & np.uint64(127)), SPAN)
+    # With its place in the low bits, the first of equal triggers is the lowest.
+    mask = np.uint64((1 << PLACE_BITS) - 1)
+    trigger = (lowest((grams & ~mask) | np.arange(len(grams), dtype=np.uint64), SPAN) & mask).astype(np.int64)
     whole = np.zeros(n + 1, dtype=bool)
     sizes = np.diff(t.offsets)
     for a, b in zip(t.offsets[:-1][sizes >= LENGTH], t.offsets[1:][sizes >= LENGTH]):
@@ -150,7 +151,7 @@ def parse(t: Texts, docs: np.ndarray, rows: np.ndarray) -> Runs:
     ends = np.flatnonzero(whole[:n] & np.concatenate((change[1:] | ~whole[1:n], [True])))
     texts = np.searchsorted(t.offsets, starts, side="right") - 1
     codes = _hashes(_sums(mixed(values), OTHER), OTHER_INVERSE, starts, ends + LENGTH)
-    return Runs(trigger[starts] >> np.uint64(7), codes, starts - t.offsets[texts], ends - starts + 1, texts, docs, rows)
+    return Runs(grams[trigger[starts]], codes, starts - t.offsets[texts], ends - starts + 1, texts, docs, rows)
 
 
 def pieces(t: Texts) -> Iterator[tuple[int, Texts]]:

@@ -30,6 +30,7 @@ def made_up_docs():
     docs += [(30 + i, prose(60) + shared[rng.randrange(150) :] + prose(60)) for i in range(15)]
     docs += [(50 + i, prose(90) + line + prose(90)) for i in range(30)]  # one trigger, many surroundings
     docs += [(80, "a" * 1000), (81, "ab" * 400), (82, "a" * 99), (83, "a" * 100), (84, "xyz" + "a" * 500 + shared)]
+    docs += [(85 + i, " ".join(prose(1 + i) * 9 for _ in range(40))) for i in range(5)]  # repeats within a few bytes
     docs += [(90, shared), (91, shared), (92, shared[:100]), (93, None), (94, ""), (95, shared * 3)]
     return docs + [(None, shared + prose(20))]
 
