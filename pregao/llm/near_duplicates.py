@@ -41,6 +41,10 @@ ROUNDS = 5
 #: Sketches compared at once with another block when a bucket is searched exhaustively.
 BLOCK = 1024
 
+#: Two classes and the component of each.
+PAIR = ["a", "b", "group_a", "group_b"]
+PAIRS = ", ".join(f"{c} long" for c in PAIR)
+
 SIGNATURES = "doc_id long, row long, n_shingles long, class long, sketch binary, bands array<long>"
 
 
@@ -145,7 +149,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.sort(np.concatenate((a, b)), kind="stable")
             common = int(np.count_nonzero(both[1:] == both[:-1]))
             keep.append(100 * common >= PERCENT * (len(a) + len(b) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(PAIR).filter(pa.array(keep, pa.bool_()))
 
 
 def may_link(size_a: np.ndarray, sketch_a: np.ndarray, size_b: np.ndarray, sketch_b: np.ndarray) -> np.ndarray:
@@ -173,14 +177,14 @@ def _likely_pairs(group: pa.Table) -> pa.Table:
     node, component, size = (group.column(c).to_numpy() for c in ("class", "component", "n_shingles"))
     sketch = _sketches(group.column("sketch"))
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side != 0) if (side > 0).any() else np.flatnonzero(side <= 0)
-    a, b = [], []
+    found = []
     for part in np.array_split(left, max(1, len(left) // 128)):
         ok = may_link(size[part], sketch[part], size[right], sketch[right])
         i, j = np.nonzero(ok & (component[part][:, None] != component[right]))
-        a.append(node[part[i]])
-        b.append(node[right[j]])
-    a, b = np.concatenate(a), np.concatenate(b)
-    return pa.table({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b))})
+        found.append(np.stack((part[i], right[j])))
+    a, b = np.concatenate(found, axis=1)
+    a, b = np.where(node[a] > node[b], a, b), np.where(node[a] > node[b], b, a)
+    return pa.table([node[a], node[b], component[a], component[b]], names=PAIR)
 
 
 def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -205,21 +209,24 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a"))
         b = sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long")
+        return pairs.join(a, "a").join(b, "b").select(*PAIR, "set_a", "set_b").mapInArrow(_linked, PAIRS)
 
-    links: DataFrame | None = None
     groups, last = nodes.select("class", F.col("class").alias("component")), "nodes"
 
     def merged(pairs: DataFrame, step: str) -> bool:
-        """Confirm pairs; whether any link was found."""
-        nonlocal links, groups, last
-        found = scratch.save(confirmed(pairs), f"links-{step}")
-        if found.isEmpty():
+        """Confirm pairs and merge the components that they link; whether there were any.
+
+        Only the new links are searched, as edges between components, so the graph shrinks from
+        round to round.
+        """
+        nonlocal groups, last
+        found, (links,) = scratch.save_measured(confirmed(pairs), f"links-{step}", F.count("*"))
+        if not links:
             return False
-        links = found if links is None else links.unionByName(found)
-        of = connected_components(links, scratch, f"components-{step}").withColumnRenamed("node", "class")
-        groups = scratch.save(nodes.select("class").join(of, "class", "left").withColumn("component", F.coalesce("component", "class")), f"groups-{step}")
-        last = f"groups-{step}"
+        of = connected_components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), scratch, f"components-{step}")
+        of = of.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        groups = groups.join(of, "component", "left").select("class", F.coalesce("merged", "component").alias("component"))
+        groups, last = scratch.save(groups, f"groups-{step}"), f"groups-{step}"
         return True
 
     def open_buckets() -> DataFrame:
@@ -233,10 +240,12 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         rows = open_buckets()
         centre = rows.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("class", F.lit(step)).alias("order"), "class", "component")).alias("centre"))
         pairs = rows.join(centre, "bucket").where("component <> centre.component")
-        pairs = pairs.select(F.greatest("class", "centre.class").alias("a"), F.least("class", "centre.class").alias("b")).distinct()
+        own, other = F.struct("class", "component"), F.struct("centre.class", "centre.component")
+        pairs = pairs.select(F.greatest(own, other).alias("x"), F.least(own, other).alias("y"))
+        pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.component").alias("group_a"), F.col("y.component").alias("group_b")).distinct()
         a, b = (nodes.select(F.col("class").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
         pairs = pairs.join(a, "a").join(b, "b").where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-        pairs = pairs.mapInArrow(_plausible, "a long, b long")
+        pairs = pairs.mapInArrow(_plausible, PAIRS)
         more, step = merged(pairs, str(step)), step + 1
 
     rest = open_buckets().join(nodes, "class").withColumn("block", F.pmod(F.hash("class"), F.lit(1 << 30)))
@@ -248,7 +257,7 @@ def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "class", "component", "n_shingles", "sketch",
     )
-    pairs = rest.groupBy("bucket", "low", "high").applyInArrow(_likely_pairs, "a long, b long").distinct()
+    pairs = rest.groupBy("bucket", "low", "high").applyInArrow(_likely_pairs, PAIRS).distinct()
     merged(pairs, "rest")
     scratch.keep("signatures", last)
     return signed, groups
@@ -298,4 +307,4 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         up_a, up_b = np.minimum(level - levels(n_a), 1), np.minimum(level - levels(n_b), 1)
         at = np.arange(len(a))
         differ = np.bitwise_count(a[at, up_a] ^ b[at, up_b]).sum(axis=1)
-        yield batch.select(["a", "b"]).filter(pa.array(differ <= most_differing(n_a + n_b, level)))
+        yield batch.select(PAIR).filter(pa.array(differ <= most_differing(n_a + n_b, level)))
