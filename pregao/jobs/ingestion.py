@@ -22,7 +22,7 @@ from pregao.plans import incremental as inc
 from pregao.plans import ingest
 from pregao.plans import tables as tb
 from pregao.plans.store import read_table
-from pregao.session import new_run_folder
+from pregao.session import materialize, new_run_folder
 from pregao.sources import archives
 from pregao.sources.codes import BDI_CODES, MARKET_CODES
 from pregao.sources.tables import input_path, read_archive_listing, read_input, read_quote_lines, read_quotes_input
@@ -109,14 +109,13 @@ CONFORM_SCHEMA_SQL = decode.QUOTES_FROM_LINES_SQL
 def zip_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of every member of every readable zip archive."""
     listing = read_archive_listing(spark, tables)
-    members = archives.list_members(listing).where(F.col("member").isNotNull() & F.col("error").isNull())
-    lines = archives.member_lines(listing, members.select("archive", "member", "line_count"))
+    lines = archives.member_lines(listing, archives.list_members(listing).where("member is not null"))
     return lines.select("archive", "member", "line_no", line_text(F.col("record")).alias("value"))
 
 
 def zip_member_name(spark: SparkSession, tables: str) -> DataFrame:
     """The text file name each archive member is ingested under."""
-    members = archives.list_members(read_archive_listing(spark, tables), with_counts=False)
+    members = archives.list_members(read_archive_listing(spark, tables))
     return archives.with_file_names(members.where(F.col("member").isNotNull())).select("archive", "member", "source_file")
 
 
@@ -147,11 +146,11 @@ def zip_ingest(spark: SparkSession, tables: str, dataset: str | None = None) ->
     """Zip archives to a freshly written quotes table; returns the table."""
     ds = _dataset(spark, dataset)
     listing = read_archive_listing(spark, tables)
-    members = ingest.archive_members(listing, materialize=True)
+    members = materialize(archives.list_members(listing))
     quotes_path = tb.table_path(ds, tb.QUOTES)
     tb.write_quotes(ingest.zip_quote_rows(listing, members, with_lineage=True), quotes_path, mode="replace", layout="local")
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
-    tb.write_small_table(ingest.archive_report(members, stored), tb.table_path(ds, bld.REPORT))
+    tb.write_small_table(ingest.archive_report(listing, members, stored), tb.table_path(ds, bld.REPORT))
     return tb.without_partition(tb.read_quotes(spark, quotes_path))
 
 

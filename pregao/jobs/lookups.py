@@ -187,11 +187,11 @@ SELECT_QUOTE_COLUMNS_SQL = "SELECT DATA_PREGAO, CODNEG, CODISI, PREABE, PREMAX,
 def security_master(spark: SparkSession, tables: str, dataset: str | None = None) -> DataFrame:
     """One row per ISIN: latest ticker, name and specification and both histories.
 
-    The master is stored in ``dataset`` (by default a new run folder) and read back.
+    The master is stored in ``dataset`` (by default a new run folder) and read back in search order.
     """
     dataset = dataset or new_run_folder(spark)
     inc.write_master_state(mst.master_state(quotes(spark, tables)), dataset)
-    return mst.publish(inc.read_master_state(spark, dataset))
+    return mst.sort_master(mst.publish(inc.read_master_state(spark, dataset)))
 
 
 SECURITY_MASTER_SQL = mst.SECURITY_MASTER_SQL
@@ -657,7 +657,7 @@ roots AS (
   WHERE rk = 1 AND klass = 'options' AND regexp_matches(ULTIMO_TICKER, '^[A-Z]{{4}}')
 ),
 tick AS (
-  SELECT DISTINCT search_id, start_date, end_date, t AS ticker FROM (
+  SELECT DISTINCT search_id, klass, start_date, end_date, t AS ticker FROM (
     SELECT search_id, klass, start_date, end_date, unnest(string_split(TICKERS_HISTORICOS, ' | ')) AS t
     FROM hits WHERE klass IS NULL OR klass <> 'options')
   WHERE regexp_full_match(t, '[A-Z]{{4}}[0-9]{{1,2}}')
@@ -665,7 +665,8 @@ tick AS (
 )
 SELECT t.search_id, q.DATA_PREGAO, q.CODNEG, q.CODISI, q.PREABE, q.PREMAX, q.PREMIN, q.PREULT, q.VOLTOT, q.QUATOT
 FROM tick t JOIN quotes q ON q.CODNEG = t.ticker
-WHERE (t.start_date IS NULL OR q.DATA_PREGAO >= t.start_date) AND (t.end_date IS NULL OR q.DATA_PREGAO <= t.end_date)
+WHERE CASE t.klass WHEN 'equity' THEN q.CODBDI IN (2, 96) AND q.TPMERC IN (10, 20) WHEN 'fii' THEN q.CODBDI = 12
+    WHEN 'bdr' THEN contains(upper(q.ESPECI), 'DR') ELSE true END AND (t.start_date IS NULL OR q.DATA_PREGAO >= t.start_date) AND (t.end_date IS NULL OR q.DATA_PREGAO <= t.end_date)
 UNION ALL
 SELECT r.search_id, q.DATA_PREGAO, q.CODNEG, q.CODISI, q.PREABE, q.PREMAX, q.PREMIN, q.PREULT, q.VOLTOT, q.QUATOT
 FROM roots r JOIN quotes q ON q.TPMERC IN (70, 80, 12, 13) AND starts_with(q.CODNEG, r.root)

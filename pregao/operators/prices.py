@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pregao.operators.filters import trade_dates
+
 
 def _preferred(*columns: str) -> Column:
     """A value whose maximum is the row with the greatest columns in turn, nulls last."""
@@ -21,15 +23,35 @@ def _unit(price: str) -> Column:
     return F.col(price).cast("double") / F.col("FATCOT")
 
 
-def monthly_bars(quotes: DataFrame) -> DataFrame:
-    """Open, high, low, close and totals of each ticker and month.
+def ticker_days(quotes: DataFrame) -> DataFrame:
+    """One row for each ticker and day, so that repeated and corrected rows count once.
 
-    Of several rows of a ticker on one day, the one with most value traded counts, then the
-    greatest close, open, high, low, quantity and quotation factor. Prices are for one unit.
+    Of several, it is the one with most value traded, then the greatest close, open, high, low,
+    quantity and quotation factor.
     """
     order = ("VOLTOT", "PREULT", "PREABE", "PREMAX", "PREMIN", "QUATOT", "FATCOT")
     rows = quotes.where("CODNEG is not null and DATA_PREGAO is not null and FATCOT >= 1")
-    days = rows.groupBy("CODNEG", "DATA_PREGAO").agg(F.max(_preferred(*order)).alias("day")).select("CODNEG", "DATA_PREGAO", "day.*")
+    return rows.groupBy("CODNEG", "DATA_PREGAO").agg(F.max(_preferred(*order)).alias("day")).select("CODNEG", "DATA_PREGAO", "day.*")
+
+
+def most_traded_tickers(quotes: DataFrame, start_date: object = None, end_date: object = None, k: int = 10) -> DataFrame:
+    """The ``k`` tickers with the greatest value traded in a period, with ``rank``, ``value`` and ``days``.
+
+    Days count as in ``ticker_days``. Both dates are inclusive and may be left out. Equal values go
+    by ticker; a ticker whose values are all null is left out.
+    """
+    rows = quotes.where(trade_dates(start_date, end_date))
+    totals = ticker_days(rows).groupBy("CODNEG").agg(F.sum("VOLTOT").cast("decimal(28,2)").alias("value"), F.count("*").alias("days"))
+    top = totals.where("value is not null").orderBy(F.desc("value"), "CODNEG").limit(k)
+    return top.select(F.row_number().over(Window.orderBy(F.desc("value"), "CODNEG")).alias("rank"), "CODNEG", "value", "days")
+
+
+def monthly_bars(quotes: DataFrame) -> DataFrame:
+    """Open, high, low, close and totals of each ticker and month, of the rows in ``ticker_days``.
+
+    Prices are for one unit.
+    """
+    days = ticker_days(quotes)
 
     def at(edge, price: str) -> Column:
         return edge(F.when(F.col(price).isNotNull(), F.struct("DATA_PREGAO", _unit(price).alias("price"))))["price"]
@@ -39,7 +61,7 @@ def monthly_bars(quotes: DataFrame) -> DataFrame:
         F.max(_unit("PREMAX")).alias("high"),
         F.min(_unit("PREMIN")).alias("low"),
         at(F.max, "PREULT").alias("close"),
-        F.sum("QUATOT").cast("decimal(28,0)").alias("quantity"),
+        F.sum(F.col("QUATOT").cast("decimal(19,0)")).cast("decimal(28,0)").alias("quantity"),
         F.sum("VOLTOT").cast("decimal(28,2)").alias("value"),
         F.count("*").alias("days"),
     )
@@ -120,3 +142,12 @@ SELECT DATA_PREGAO, CODNEG, CODISI, TPMERC, DATVEN, PREEXE, PREULT, underlying,
 FROM keyed k LEFT JOIN shares s ON k.DATA_PREGAO = s.day AND k.root = s.root AND k.word = s.word AND s.r = 1
 WHERE TPMERC IN (70, 80)
 """
+
+MOST_TRADED_TICKERS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY CODNEG, DATA_PREGAO ORDER BY VOLTOT DESC NULLS LAST) AS r
+  FROM quotes WHERE CODNEG IS NOT NULL AND DATA_PREGAO IS NOT NULL AND FATCOT >= 1),
+totals AS (SELECT CODNEG, sum(VOLTOT) AS value, count(*) AS days FROM ranked WHERE r = 1 GROUP BY CODNEG HAVING sum(VOLTOT) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY value DESC, CODNEG) AS INTEGER) AS rank, CODNEG, CAST(value AS DECIMAL(28,2)) AS value, days
+FROM totals ORDER BY value DESC, CODNEG LIMIT 10
+"""

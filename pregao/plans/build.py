@@ -20,9 +20,10 @@ from pregao.operators.master import sort_master
 from pregao.plans import query as qry
 from pregao.plans import tables as tb
 from pregao.plans.incremental import BUILT_AFTER, last_entry, master_state, refresh_stored_master, write_master_state
-from pregao.plans.ingest import archive_members, archive_report, text_files_report, text_quote_rows, text_report, zip_quote_rows
+from pregao.plans.ingest import archive_report, text_files_report, text_quote_rows, text_report, zip_quote_rows
 from pregao.plans.store import TableStore, read_table
-from pregao.sources.archives import chosen_members, zip_paths
+from pregao.session import materialize
+from pregao.sources.archives import chosen_members, damaged_members, list_members, zip_paths
 from pregao.sources.codes import codbdi_table, tpmerc_table
 from pregao.sources.text_files import file_lines
 
@@ -85,7 +86,7 @@ def full_build(spark: SparkSession, listing: DataFrame, dataset: str) -> BuildRe
     With no archive in the listing the stored quotes are left as they are and
     the dimensions are rebuilt from them.
     """
-    members = archive_members(listing, materialize=True)
+    members = materialize(list_members(listing))
     quotes_path = tb.table_path(dataset, tb.QUOTES)
     if zip_paths(listing).isEmpty():
         if not TableStore(spark, quotes_path).is_table():
@@ -94,7 +95,7 @@ def full_build(spark: SparkSession, listing: DataFrame, dataset: str) -> BuildRe
         return BuildResult(quotes_path, master_path, codbdi_path, tpmerc_path, exports, tb.table_path(dataset, REPORT))
     replace_quotes(zip_quote_rows(listing, members, with_lineage=True), dataset)
     stored = tb.read_quotes(spark, quotes_path, lineage=True)
-    report_path = tb.write_small_table(archive_report(members, stored), tb.table_path(dataset, REPORT))
+    report_path = tb.write_small_table(archive_report(listing, members, stored), tb.table_path(dataset, REPORT))
     codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset)
     return BuildResult(quotes_path, master_path, codbdi_path, tpmerc_path, exports, report_path)
 
@@ -105,14 +106,15 @@ def folder_build(spark: SparkSession, archives: DataFrame, texts: DataFrame, dat
     A text file with the name of a file taken from an archive is an earlier
     unzipped copy and is left out. Unreadable archives are skipped and reported.
     """
-    members = archive_members(archives, materialize=True)
-    unzipped = chosen_members(members).where("error is null").select("source_file").distinct()
+    members = materialize(list_members(archives))
     name = F.substring_index("path", "/", -1)
-    used = texts.join(unzipped, name == F.col("source_file"), "left_anti")
+    both = materialize(chosen_members(members).join(texts.select(name.alias("source_file")).distinct(), "source_file"))
+    unzipped = both.join(damaged_members(archives, both), ["archive", "member"], "left_anti").select("source_file")
+    used = texts.join(materialize(unzipped), name == F.col("source_file"), "left_anti")
     rows = zip_quote_rows(archives, members, with_lineage=True)
     replace_quotes(rows.unionByName(text_quote_rows(file_lines(used, whole_path=True), with_lineage=True)), dataset)
     stored = tb.read_quotes(spark, tb.table_path(dataset, tb.QUOTES), lineage=True)
-    report = archive_report(members, stored).unionByName(text_files_report(used, stored))
+    report = archive_report(archives, members, stored).unionByName(text_files_report(used, stored))
     report_path = tb.write_small_table(report, tb.table_path(dataset, REPORT))
     codbdi_path, tpmerc_path, master_path, exports = write_dimensions(spark, dataset)
     return BuildResult(tb.table_path(dataset, tb.QUOTES), master_path, codbdi_path, tpmerc_path, exports, report_path)

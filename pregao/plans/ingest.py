@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pregao.functions.parsing import line_text
 from pregao.layout import LINEAGE_COLUMN, QUOTE_COLUMNS
 from pregao.operators.decode import LINE_COUNT, conform_schema, parse_lines, quotes_from_lines, text_lines
-from pregao.session import materialize as materialize_df
-from pregao.sources.archives import chosen_members, list_members, member_lines, with_file_names
+from pregao.session import materialize
+from pregao.sources.archives import chosen_members, damaged_members, list_members, member_lines, with_file_names
 
 REPORT_SCHEMA = "source string, rows bigint, error string"
 
@@ -26,25 +26,13 @@ def text_quote_rows(quote_lines: DataFrame, with_lineage: bool = False) -> DataF
     return quotes_from_lines(quote_lines, with_lineage=with_lineage)
 
 
-def archive_members(listing: DataFrame, materialize: bool = False) -> DataFrame:
-    """Members of the listed archives with line counts and errors.
-
-    With ``materialize`` the small member table is checkpointed to the shared
-    checkpoint folder, so jobs that use it twice decompress the archives for it
-    only once.
-    """
-    members = list_members(listing)
-    return materialize_df(members) if materialize else members
-
-
 def zip_lines(listing: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """Decoded lines of the member chosen for each file name.
 
     Columns: ``source_file, line_no, line_count, value``.
     """
-    members = archive_members(listing) if members is None else members
-    ok = chosen_members(members).where(F.col("error").isNull()).select("archive", "member", "line_count")
-    raw = member_lines(listing, ok)
+    members = list_members(listing) if members is None else members
+    raw = member_lines(listing, chosen_members(members).select("archive", "member"))
     return with_file_names(raw).select("source_file", "line_no", LINE_COUNT, line_text(F.col("record")).alias("value"))
 
 
@@ -65,23 +53,23 @@ def _counts(rows_with_lineage: DataFrame) -> DataFrame:
     return rows_with_lineage.groupBy(LINEAGE_COLUMN).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def archive_report(members: DataFrame, rows_with_lineage: DataFrame) -> DataFrame:
+def archive_report(listing: DataFrame, members: DataFrame, rows_with_lineage: DataFrame) -> DataFrame:
     """Per source: rows parsed and an error, for archives and their member files.
 
     An unreadable archive is reported under its path; every other source is a
     member file name (the chosen member for that name). ``rows`` is 0 for
-    failures and for files of two lines or fewer.
+    failures and for files of two lines or fewer. Only members that gave no row
+    are unzipped again, to tell why.
     """
     bad = members.where(F.col("member").isNull()).select(
         F.col("archive").alias("source"), F.lit(0).cast("bigint").alias("rows"), "error"
     )
-    files = chosen_members(members).select(F.col("source_file"), "error")
-    counted = files.join(_counts(rows_with_lineage), LINEAGE_COLUMN, "left").select(
-        F.col(LINEAGE_COLUMN).alias("source"),
-        F.when(F.col("error").isNull(), F.coalesce(F.col("_rows"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
-        "error",
+    counted = materialize(chosen_members(members).join(_counts(rows_with_lineage), LINEAGE_COLUMN, "left"))
+    damaged = damaged_members(listing, counted.where("_rows is null").select("archive", "member"))
+    files = counted.join(damaged, ["archive", "member"], "left").select(
+        F.col(LINEAGE_COLUMN).alias("source"), F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"), "error"
     )
-    return counted.unionByName(bad)
+    return files.unionByName(bad)
 
 
 def text_report(quote_lines: DataFrame, rows_with_lineage: DataFrame) -> DataFrame:
@@ -102,5 +90,5 @@ def text_files_report(listing: DataFrame, rows_with_lineage: DataFrame) -> DataF
 
 def ingest_report(listing: DataFrame) -> DataFrame:
     """Report of an archive ingestion without writing anything."""
-    members = archive_members(listing, materialize=True)
-    return archive_report(members, zip_quote_rows(listing, members, with_lineage=True))
+    members = materialize(list_members(listing))
+    return archive_report(listing, members, zip_quote_rows(listing, members, with_lineage=True))

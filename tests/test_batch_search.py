@@ -62,6 +62,14 @@ def test_odd_search_texts(spark, data_root):
     assert sum(1 for k in got if k[0] == 0) == master.count()
 
 
+def of_class(q, klass) -> bool:
+    if klass == "equity":
+        return q["CODBDI"] in (2, 96) and q["TPMERC"] in (10, 20)
+    if klass == "fii":
+        return q["CODBDI"] == 12
+    return klass != "bdr" or "DR" in (q["ESPECI"] or "").upper()
+
+
 def brute_entity_quotes(requests, master_rows, quote_rows):
     ranked = collections.defaultdict(list)
     for sid, isin, _t, rank in brute_search(requests, master_rows):
@@ -89,7 +97,7 @@ def brute_entity_quotes(requests, master_rows, quote_rows):
                 for t in m["TICKERS_HISTORICOS"].split(HISTORY_SEPARATOR):
                     if re.fullmatch(r"[A-Z]{4}[0-9]{1,2}", t) and (klass != "equity" or re.search(r"([3-6]|11)$", t)):
                         wanted.add(t)
-            rows = [q for q in quote_rows if q["CODNEG"] in wanted]
+            rows = [q for q in quote_rows if q["CODNEG"] in wanted and of_class(q, klass)]
         cols = bs.BATCH_QUOTE_COLUMNS
         out += [(req["search_id"], *[q[c] for c in cols]) for q in rows if in_range(q["DATA_PREGAO"])]
     return out
@@ -100,6 +108,9 @@ def test_batch_entity_quotes_matches_row_by_row(spark, data_root):
     quotes = read_quotes_input(spark, folder).cache()
     master = build_master(quotes).cache()
     requests = read_input(spark, folder, "asset_searches")
+    # Made-up searches that find many assets, one for each class.
+    classes = ["equity", "FII", "bdr", "options", "other", None]
+    requests = requests.unionByName(_requests(spark, [(9000 + i, "a", c, None, dt.date(2018, 6, 30), dt.datetime(2025, 1, 10)) for i, c in enumerate(classes)]))
     got = collections.Counter(tuple(r) for r in bs.batch_entity_quotes(requests, master, quotes).collect())
     want = collections.Counter(brute_entity_quotes(requests.collect(), master.collect(), quotes.collect()))
     assert got == want

@@ -127,7 +127,7 @@ def test_zip_members_names_duplicates_and_corruption(spark):
     assert report["QUOTES.A2001.TXT"] == (1, None) and report["b.txt"] == (1, None)
     assert report["file:/in/bad.zip"][0] == 0 and report["file:/in/bad.zip"][1]
     assert "file:/in/notes.txt" not in report
-    lines = archives.member_lines(listing, members.where("error is null").select("archive", "member", "line_count"))
+    lines = archives.member_lines(listing, members.where("error is null"))
     got = {(r["archive"], r["member"], r["line_no"]): bytes(r["record"]) for r in lines.collect()}
     assert got[("file:/in/a.zip", "b.txt", 3)] == rec.trailer()
     assert got[("file:/in/a.zip", "b.txt", 1)] == rec.header() + b"\r"
@@ -151,10 +151,48 @@ def test_long_members_are_streamed_in_chunks(spark, monkeypatch):
     assert nums == list(range(1, 303))
     assert ln.count_lines(pieces) == 302
     assert ln.count_lines([body + b"\n"]) == 302 and ln.count_lines([b""]) == 0
-    monkeypatch.setattr(archives, "WHOLE_MEMBER_BYTES", 10)
+    monkeypatch.setattr(archives, "PIECE_BYTES", 10)
     assert ingest.zip_quote_rows(listing).count() == 300
 
 
+def test_damaged_members_give_no_lines_and_are_reported(spark):
+    day = dt.date(2024, 1, 2)
+    body = b"\n".join([rec.header()] + [rec.render(rec.quote(f"D{i:03d}3"[:5], day)) for i in range(50)] + [rec.trailer()])
+    data = bytearray(rec.zip_bytes({"GOOD.TXT": body, "BAD.TXT": body, "EMPTY.TXT": b""}))
+    # One byte of the second member is deliberately corrupted.
+    at = bytes(data).index(b"BAD.TXT") + 60
+    data[at] ^= 0xFF
+    listing = _listing_df(spark, [("file:/in/half.zip", bytes(data))])
+    members = archives.list_members(listing)
+    assert {r.member for r in archives.member_lines(listing, members).select("member").distinct().collect()} == {"GOOD.TXT"}
+    assert [(r.member, bool(r.error)) for r in archives.damaged_members(listing, members).collect()] == [("BAD.TXT", True)]
+    report = {r.source: (r.rows, bool(r.error)) for r in ingest.ingest_report(listing).collect()}
+    assert report == {"GOOD.TXT": (50, False), "BAD.TXT": (0, True), "EMPTY.TXT": (0, False)}
+
+
+@pytest.mark.parametrize("split", ["128m", "700b"])
+def test_text_files_read_in_parts_keep_their_line_numbers(spark, workdir, split):
+    from pregao.sources.text_files import read_text_files
+
+    # Made-up files: CRLF, blank lines, no last line end, bytes that are no UTF-8, a line longer than a part.
+    files = {f"F{i}.TXT": b"\n".join(b"%d \xc7\r" % n * (n % 7) for n in range(400 + i)) for i in range(3)} | {"LONG.TXT": b"x" * 3000 + b"\ny\n"}
+    for name, data in files.items():
+        with open(os.path.join(workdir, name), "wb") as f:
+            f.write(data)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+        lines = read_text_files(spark, workdir)
+        got = sorted((r.source_file, r.line_no, bytes(r.record), r.line_count) for r in lines.collect())
+        assert lines.rdd.getNumPartitions() > (8 if split == "700b" else 0)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    want = [(n, i, b, len(brute.split_lines(d))) for n, d in files.items() for i, b in enumerate(brute.split_lines(d), 1)]
+    assert got == sorted(want)
+
+
 def test_text_files_from_a_folder(spark, workdir):
     from pregao.sources.text_files import read_text_files
 

@@ -40,7 +40,7 @@ def test_ticker_and_date_filters_reach_the_scan(spark, data_root, workdir):
 
 
 def test_master_is_one_partial_aggregate_without_python(spark, data_root):
-    p = plan(lookups.security_master(spark, os.path.join(data_root, "sf0.001")))
+    p = plan(build_master(read_quotes_input(spark, os.path.join(data_root, "sf0.001"))))
     assert not any(n in p for n in PYTHON_NODES)
     assert "partial_min" in p and "partial_collect_set" in p
     assert p.count("hashpartitioning(CODISI") == 1

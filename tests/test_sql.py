@@ -8,14 +8,14 @@ import os
 import duckdb
 import pytest
 
-from pregao.jobs import ingestion, lookups
+from pregao.jobs import ingestion, lookups, securities
 
 TABLES = ("quotes", "quote_lines", "quote_archives", "load_ledger", "asset_searches")
 
 
 def _pairs():
     out = []
-    for module in (lookups, ingestion):
+    for module in (lookups, ingestion, securities):
         for attr in dir(module):
             if attr.endswith("_SQL") and isinstance(getattr(module, attr), str):
                 job = getattr(module, attr[: -len("_SQL")].lower(), None)
@@ -51,7 +51,7 @@ def test_job_matches_sql(spark, data_root, scale, name, job, sql):
 
 def test_ordered_jobs_keep_their_order(spark, data_root):
     folder = os.path.join(data_root, "odd")
-    for name in ("sort_quotes", "sort_master", "tickers_date_quotes", "find_assets", "head_quotes", "top_by_volume"):
+    for name in ("security_master", "sort_quotes", "sort_master", "tickers_date_quotes", "find_assets", "head_quotes", "top_by_volume"):
         got = [tuple(r) for r in getattr(lookups, name)(spark, folder).collect()]
         want = [tuple(r) for r in _duck(folder, getattr(lookups, name.upper() + "_SQL"))]
         assert got == want, name

@@ -130,7 +130,7 @@ def test_the_refreshed_master_equals_a_rebuild(spark, workdir, stop):
 def test_of_equal_member_names_the_last_counts(spark, workdir):
     with pytest.warns(UserWarning, match="Duplicate name"):
         listing = archive(spark, ("A.TXT", record("AAAA3")), ("A.TXT", record("BBBB3"), record("CCCC3")))
-    assert [r.line_count for r in list_members(listing).collect()] == [4]
+    assert [r.member for r in list_members(listing).collect()] == ["A.TXT"]
     bld.full_build(spark, listing, workdir)
     assert tickers(spark, workdir) == ["BBBB3", "CCCC3"]
 

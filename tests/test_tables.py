@@ -245,7 +245,7 @@ def test_stored_table_answers_like_the_input(spark, data_root, workdir):
 
     raw = read_quotes_input(spark, os.path.join(data_root, "odd"))
     tb.write_quotes(raw, os.path.join(workdir, "quotes"))
-    write_dimensions(spark, workdir, os.path.join(workdir, "quotes"))
+    write_dimensions(spark, workdir, raw)
     cat = QuoteCatalog(spark, workdir)
     master = build_master(raw)
     calls = [
