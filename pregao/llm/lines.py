@@ -163,14 +163,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", "row", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 50, most_removed: int = 50) -> DataFrame:
     """The documents without the lines that ``repeated_lines`` finds, with all their columns.
 
-    Documents of which no line with a word is left are dropped; those that had none stay.
+    What is left of a document that loses lines must still be worth reading: it is dropped if it
+    has fewer than ``least_words`` words or has lost more than ``most_removed`` percent of them.
+    Copies of earlier documents, exact or near, go this way and leave no fragments. Documents that
+    lose nothing stay as they are.
     """
-    found = repeated_lines(docs).select(F.col("row").alias("_row"), "n_lines", "removed").where("n_lines > 0").dropDuplicates(["_row"])
-    found = found.select("_row", F.col("removed").alias("_removed"), (F.col("n_lines") == F.size("removed")).alias("_empty"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_removed", i)), "\n")
-    joined = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(found, "_row", "left").where("not coalesce(_empty, false)")
-    text = F.when(F.size("_removed") > 0, kept).otherwise(F.col("text"))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    found = repeated_lines(docs).where("n_removed > 0").select("row", "removed").dropDuplicates(["row"])
+    joined = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("doc")).join(found, "row", "left")
+    left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x, i: ~F.array_contains("removed", i)), "\n")
+    joined = joined.withColumn("left", F.when(F.col("removed").isNotNull(), left))
+    before, after = (F.regexp_count(c, F.lit(r"[^\x20\x09-\x0D]+")) for c in ("doc.text", "left"))
+    worth = (after >= least_words) & (100 * after >= (100 - most_removed) * before)
+    kept = joined.where(F.col("removed").isNull() | worth)
+    return kept.select(*[F.coalesce("left", "doc.text").alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

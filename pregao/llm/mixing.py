@@ -28,6 +28,8 @@ BLOCK_WORDS = 1024
 STRETCH = 2_000
 #: Slots that are looked up together.
 CELL_BITS = 12
+#: Documents in each partition of the mix, about.
+DOCUMENTS_IN_PART = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
@@ -129,23 +131,30 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> tuple[Data
 
 
 def words_taken(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
-    """How many words the mix takes of each document, repeats counted.
+    """How many words the mix takes of each document, repeats counted, and when.
 
     Returns one row for each input row of ``docs``: ``doc_id``, ``size``, ``source_size``,
-    ``target`` (of its source), ``taken`` and ``row`` (a hash of document and text).
+    ``target`` (of its source), ``taken``, ``row`` (a hash of document and text) and the first and
+    last slots of the mix that hold words of it, null if there are none.
     """
     sizes, pieces = mix_sources(docs, weights)
-    taken = pieces.groupBy("uid").agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, "uid", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "row")
+    taken = pieces.groupBy("uid").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
+    taken_words = F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    return sizes.join(taken, "uid", "left").select("doc_id", "size", "source_size", "target", taken_words, "row", "first_slot", "last_slot")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix takes it.
 
-    Documents are kept whole: what is taken of one is rounded to full copies. Documents without
-    words are left out.
+    Rows are in the order of the mix: the first copy of a document stands at its first slot, others
+    at its last. Documents are kept whole: what is taken of one, in part only of the last document
+    of a source, is rounded to full copies. Documents without words are left out.
     """
-    copies = words_taken(docs, weights).where("taken > 0").groupBy(F.col("row").alias("_row"))
-    copies = copies.agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("_copies")).where("_copies > 0")
-    mix = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(copies, "_row")
-    return mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    taken = Scratch(docs.sparkSession).save(words_taken(docs, weights).where("taken > 0"), "taken")
+    copies = taken.groupBy("row").agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("copies"), F.min("first_slot").alias("first"), F.max("last_slot").alias("last"))
+    places = copies.where("copies > 0").select("row", F.explode(F.expr("transform(sequence(1, copies), k -> if(k = 1, first, last))")).alias("slot"))
+    mix = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("doc")).join(places, "row")
+    end = 1 + (taken.agg(F.max("last_slot")).first()[0] or 0)
+    parts = 1 + taken.count() // DOCUMENTS_IN_PART
+    ordered = mix.repartitionById(parts, F.expr(f"cast(slot * {parts}L div {end}L as int)")).sortWithinPartitions("slot", "row")
+    return ordered.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pregao.llm.words import BASE, Texts, full, mixed, separators, slices, windows
 
@@ -224,6 +225,9 @@ def keep_good(docs: DataFrame) -> DataFrame:
         for batch in batches:
             languages = _language(batch.column("lang"))
             for t in slices(batch.column("text")):
-                yield batch.slice(t.row, len(t)).filter(pa.array(_judge(t, languages[t.row : t.row + len(t)], references)["kept"]))
+                kept = pa.array(_judge(t, languages[t.row : t.row + len(t)], references)["kept"])
+                yield batch.select(["doc"]).slice(t.row, len(t)).filter(kept)
 
-    return docs.mapInArrow(run, docs.schema)
+    rows = docs.select("text", "lang", F.struct("*").alias("doc"))
+    good = rows.mapInArrow(run, T.StructType([rows.schema["doc"]]))
+    return good.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 #: Characters of a chunk and of the overlap first tried.
 CHUNK = 100_000
 OVERLAP = 500
+#: Characters at the end of a chunk that may hold part of a special token.
+LONGEST_SPECIAL = 64
 #: Texts encoded together.
 BATCH = 64
 
@@ -55,15 +57,16 @@ def count_huge(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP)
             start = max(begun, end - width)
             right = tokenizer.encode(text[start : start + width + chunk], add_special_tokens=False)
             after = _boundaries(right, start)
-            # A boundary at a space is the same whether or not the space is counted to a word.
-            common = max((p for p in ends.keys() & after.keys() if ends[p] >= skipped and p < end and not text[p - 1].isspace() and text[p] == " "), default=None)
+            # Splitting goes from left to right, so where both chunks end a word they agree from there
+            # on. Close to its end, the left one may have cut a special token in two.
+            common = max((p for p in ends.keys() & after.keys() if ends[p] >= skipped and p <= end - LONGEST_SPECIAL and not text[p - 1].isspace()), default=None)
             if common is not None:
                 total += ends[common] - skipped
                 skipped = after[common]
                 break
             if start == begun:  # no boundary anywhere: take both chunks as one
-                right = tokenizer.encode(text[begun : end + chunk], add_special_tokens=False)
-                width = end - begun
+                width = 2 * (end - begun) - chunk  # twice as much each time, so that work stays in proportion
+                right = tokenizer.encode(text[begun : begun + width + chunk], add_special_tokens=False)
                 break
             width *= 4
         left, begun, end = right, start, start + width + chunk

@@ -68,10 +68,17 @@ def test_odd_documents(docs_frame, odd_docs):
 def test_documents_keep_their_other_lines(docs_frame, spark):
     assert lines.drop_repeated_lines(docs_frame).schema == docs_frame.schema
     docs = spark.createDataFrame([(2, "one\n\ntwo two"), (1, "one\nthree"), (3, "three \n one"), (4, None), (5, " ")], "doc_id long, text string")
-    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, least_words=1, most_removed=100).collect()}
     assert got == {1: "one\nthree", 2: "\ntwo two", 4: None, 5: " "}
 
 
+def test_copies_leave_no_fragments(spark):
+    text = ["\n".join(f"{who} walks {n} miles to the old mill on day {n}" for n in range(12)) for who in ("Ann", "the red fox and her cub")]
+    mostly, partly = text[0] + "\n" + " ".join(f"word{i}" for i in range(60)), text[1] + "\nAnn walks 3 miles to the old mill on day 3"
+    docs = spark.createDataFrame([(1, text[0]), (2, text[0]), (3, mostly), (4, partly), (5, "a short text")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: text[0], 4: text[1], 5: "a short text"}
+
+
 def test_long_lines(spark):
     long = [f"w{i % 50}" for i in range(150)]
     without = [long[:at] + long[at + 1 :] for at in (0, 12, 13, 77, 149)]

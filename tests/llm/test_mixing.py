@@ -66,6 +66,15 @@ def test_mixed_documents_keep_their_columns(docs_frame):
     assert counts <= 4  # two copies of a row that the input holds twice
 
 
+def test_the_mix_comes_in_the_order_of_its_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 10)
+    monkeypatch.setattr(mixing, "DOCUMENTS_IN_PART", 50)
+    docs = spark.createDataFrame([(i, "word " * 10, "ab"[i % 2]) for i in range(400)], "doc_id long, text string, source string")
+    sources = [r.source for r in mixing.mixed_documents(docs).collect()]
+    shares = [sources[at : at + 40].count("a") for at in range(0, len(sources) - 40, 40)]
+    assert max(shares) - min(shares) <= 6
+
+
 def test_no_documents(docs_frame):
     assert mixing.words_taken(docs_frame.where("false")).collect() == []
     blank = docs_frame.where("text = '' or text is null")
