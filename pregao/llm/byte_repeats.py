@@ -28,21 +28,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregao.llm.scratch import Scratch
-from pregao.llm.words import BASE, INVERSE, SLICE_BYTES, Texts, mixed, powers, slices
+from pregao.llm.words import BASE, INVERSE, Texts, mixed, powers, slices
 
 LENGTH = 100
 TRIGGER = 32
 SPAN = LENGTH - TRIGGER + 1  # triggers that a string may have
 
-#: Longer texts are parsed in pieces of this many bytes.
-PIECE = SLICE_BYTES
+#: Texts are parsed in slices, and longer ones in pieces, of this many bytes.
+PIECE = 1 << 19
 PLACE_BITS = 22  # enough for a place in a piece
 #: Phrases that are compared within a task before the rest is sent on.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 #: Phrases with one trigger in a chunk, beyond which they are compared by their suffixes right away.
 CROWD = 16
 #: Bytes of text for each partition that compares phrases.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 
 #: Second base of the digests and its inverse modulo 2**64.
 OTHER = 0xD1342543DE82EF95
@@ -249,7 +249,7 @@ def _runs_of(buckets: int, by_trigger: bool) -> Callable:
         waiting: list[Runs] = []
         for batch in batches:
             docs, rows = batch.column("doc").to_numpy(), batch.column("row").to_numpy()
-            for t in slices(batch.column("text"), _no_words):
+            for t in slices(batch.column("text"), _no_words, PIECE):
                 own = slice(t.row, t.row + len(t))
                 for begin, piece in pieces(t):
                     if by_trigger:
@@ -290,7 +290,7 @@ def _compared(by_trigger: bool) -> Callable:
 def _result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts and digests after the repeated runs are taken out; only texts with open phrases stay."""
     for batch in batches:
-        for t in slices(batch.column("text"), _no_words):
+        for t in slices(batch.column("text"), _no_words, PIECE):
             texts, start, size = _lists(batch.column("repeated"), t)
             edge = np.zeros(len(t.data) + 1, dtype=np.int32)
             begin = start + t.offsets[texts]

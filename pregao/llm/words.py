@@ -108,8 +108,8 @@ def _texts(row: int, data: np.ndarray, offsets: np.ndarray, separates: Callable[
     return Texts(row, data, offsets, starts, ends, owner, first)
 
 
-def slices(texts: pa.Array, separates: Callable[[np.ndarray], np.ndarray] = separators) -> Iterator[Texts]:
-    """The texts of an Arrow string array in slices of bounded size; null counts as empty.
+def slices(texts: pa.Array, separates: Callable[[np.ndarray], np.ndarray] = separators, size: int | None = None) -> Iterator[Texts]:
+    """The texts of an Arrow string array in slices of ``size`` bytes at most; null counts as empty.
 
     ``separates`` tells which bytes part words, by default white space.
 
@@ -123,7 +123,7 @@ def slices(texts: pa.Array, separates: Callable[[np.ndarray], np.ndarray] = sepa
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + (size or SLICE_BYTES), side="right")) - 1)
         yield _texts(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], separates)
         row = end
 

@@ -4,7 +4,6 @@ import random
 import pytest
 
 from pregao.llm import byte_repeats as br
-from pregao.llm import words
 
 
 def by_brute_force(docs):
@@ -39,7 +38,6 @@ def made_up_docs():
 def test_repeats_equal_brute_force(spark, monkeypatch, crowd, piece):
     monkeypatch.setattr(br, "CROWD", crowd)
     monkeypatch.setattr(br, "PIECE", piece)
-    monkeypatch.setattr(words, "SLICE_BYTES", 2 * piece)
     monkeypatch.setattr(br, "CHUNK", 50)
     monkeypatch.setattr(br, "BUCKET_BYTES", 5000)
     docs = made_up_docs()
