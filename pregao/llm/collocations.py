@@ -5,18 +5,21 @@ neighbouring words in it are, so rare words and pairs stop the trie from growing
 is passed on as a bitmap of fixed size: it may let rare phrases through, but never stops a
 frequent one.
 
-Each task counts in a trie of word ids. A first word leads to a hash container with the rest of
-its phrases; a container that outgrows ``BURST`` splits by the next word. When the trie holds
-``MOST_HELD`` phrases, its largest subtrees are written out as sorted runs. Spark sends the runs
+Each task counts in a trie of word ids: a shallow tree of prefixes over containers, each with all
+phrases of its range of prefixes. A container that outgrows ``BURST`` splits between first words,
+or between second ones where all its phrases begin alike. When the trie holds ``MOST_HELD``
+phrases, its largest containers are written out as sorted runs. Spark sends the runs
 of all tasks to one partition for each prefix of two words and adds them up there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,10 +33,12 @@ TOP = 2000
 #: A phrase is dropped if a longer one around it occurs at least this often, in percent of its own count.
 COVERED_PERCENT = 80
 
-BURST = 1 << 14
-MOST_HELD = 1 << 20
-#: Bits for a word id within a task; a task that meets more words writes everything out and starts over.
-ID_BITS = 20
+BURST = 1 << 15
+MOST_HELD = 1 << 19
+#: Bytes of text whose phrases are counted before they enter the trie.
+SLICE = 1 << 20
+#: Words that a task numbers; one that meets more writes everything out and starts over.
+MOST_WORDS = 1 << 17
 #: Bits of the bitmap of frequent words or pairs, 8 MB.
 BITMAP_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
@@ -41,62 +46,90 @@ _BUCKET_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
 RUNS = "lang string, phrase string, n long"
 
 
+_ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
+_BETWEEN_WORDS = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
+
+
 def between_words(data: np.ndarray) -> np.ndarray:
-    return (data == 32) | (data == 9) | ends_piece(data)
+    return _BETWEEN_WORDS[data]
 
 
 def ends_piece(data: np.ndarray) -> np.ndarray:
     """``. , ; : ! ?`` and line ends, which no phrase crosses."""
-    return np.isin(data, np.frombuffer(b".,;:!?\n\x0b\x0c\r", dtype=np.uint8))
+    return _ENDS_PIECE[data]
+
+
+@dataclass
+class Container:
+    """Phrases of one range of prefixes: parts that are merged, and so counted together, from time to time.
+
+    A phrase is two numbers, each with the ids of two words; 0 stands for no word.
+    """
+
+    begin: int
+    parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
+    size: int = 0
+    merged: int = 0
+
+    def add(self, head: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((head, tail, counts))
+        self.size += len(head)
+
+    def merge(self) -> None:
+        head, tail, counts = map(np.concatenate, zip(*self.parts))
+        order = np.lexsort((tail, head)) if tail.any() else np.argsort(head)
+        head, tail, counts = head[order], tail[order], counts[order]
+        begins = np.flatnonzero(np.concatenate(([True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1]))))
+        self.parts = [(head[begins], tail[begins], np.add.reduceat(counts, begins))]
+        self.size = self.merged = len(begins)
 
 
 class PhraseTrie:
-    """Counts of phrases, given as the id of the first word and the ids of the rest in one number."""
+    """Phrase counts in containers; one that outgrows ``BURST`` splits in two between prefixes."""
 
     def __init__(self) -> None:
-        self.nodes: dict[int, dict] = {}
-        self.burst: set[int] = set()
-        self.sizes: dict[int, int] = {}
-        self.held = 0
-
-    def add(self, first: list[int], rest: list[int], counts: list[int]) -> None:
-        shift = ID_BITS * (LONGEST - 2)
-        for word, tail, n in zip(first, rest, counts):
-            box = self.nodes.get(word)
-            if box is None:
-                box = self.nodes[word] = {}
-                self.sizes[word] = 0
-            if word in self.burst:
-                box = box.setdefault(tail >> shift, {})
-            old = box.get(tail)
-            if old is None:
-                box[tail] = n
-                self.held += 1
-                self.sizes[word] += 1
-                if len(box) > BURST and word not in self.burst:
-                    self._split(word, shift)
-            else:
-                box[tail] = old + n
-
-    def _split(self, word: int, shift: int) -> None:
-        boxes: dict[int, dict] = {}
-        for tail, n in self.nodes[word].items():
-            boxes.setdefault(tail >> shift, {})[tail] = n
-        self.nodes[word] = boxes
-        self.burst.add(word)
-
-    def take(self, keep: int) -> Iterator[tuple[int, dict[int, int]]]:
-        """Remove the largest subtrees until at most ``keep`` phrases are held; yields their containers."""
-        for word in sorted(self.sizes, key=self.sizes.__getitem__, reverse=True):
-            if self.held <= keep:
+        self.boxes = [Container(0)]
+
+    @property
+    def held(self) -> int:
+        return sum(box.size for box in self.boxes)
+
+    def add(self, head: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> None:
+        """Count phrases that are in order of ``head``."""
+        cuts = np.searchsorted(head, np.array([box.begin for box in self.boxes[1:]], dtype=np.uint64))
+        for box, a, b in zip(list(self.boxes), [0, *cuts], [*cuts, len(head)]):
+            if a < b:
+                box.add(head[a:b], tail[a:b], counts[a:b])
+            if box.size > max(BURST, 2 * box.merged):
+                box.merge()
+                self._burst(box)
+
+    def _burst(self, box: Container) -> None:
+        while box.size > BURST:
+            (head, tail, counts), = box.parts
+            middle = head[len(head) // 2]
+            word = middle >> np.uint64(32) << np.uint64(32)
+            # Between first words if there are several, else between second ones.
+            cut = int(np.searchsorted(head, word if word > head[0] else middle))
+            if not cut:
                 return
-            self.held -= self.sizes.pop(word)
-            node = self.nodes.pop(word)
-            if word in self.burst:
-                self.burst.discard(word)
-                yield from ((word, box) for box in node.values())
-            else:
-                yield word, node
+            more = Container(int(head[cut]), [(head[cut:], tail[cut:], counts[cut:])], len(head) - cut, len(head) - cut)
+            box.parts, box.size, box.merged = [(head[:cut], tail[:cut], counts[:cut])], cut, cut
+            self.boxes.insert(self.boxes.index(box) + 1, more)
+            self._burst(more)
+
+    def take(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Empty the largest containers until at most ``keep`` phrases are held."""
+        for box in self.boxes:
+            if box.size > box.merged:
+                box.merge()
+        held = self.held
+        for box in sorted(self.boxes, key=lambda box: -box.size):
+            if held <= keep or not box.size:
+                return
+            held -= box.size
+            yield box.parts[0]
+            box.parts, box.size, box.merged = [], 0, 0
 
 
 class _Counter:
@@ -105,41 +138,23 @@ class _Counter:
     def __init__(self) -> None:
         self.trie = PhraseTrie()
         self.ids: dict[tuple[str, bytes], int] = {}
-        self.words: list[tuple[str, bytes]] = [("", b"")]
 
     def number(self, words: list[tuple[str, bytes]]) -> np.ndarray:
-        for word in words:
-            if word not in self.ids:
-                self.ids[word] = len(self.words)
-                self.words.append(word)
-        return np.array([self.ids[w] for w in words], dtype=np.int64)
+        ids = self.ids
+        return np.array([ids.setdefault(word, len(ids) + 1) for word in words], dtype=np.uint64)
 
     def runs(self, keep: int) -> Iterator[pa.RecordBatch]:
-        mask = (1 << ID_BITS) - 1
-        for word, box in self.trie.take(keep):
-            lang, text = self.words[word]
-            rows = []
-            for tail, n in box.items():
-                parts = [text]
-                for k in range(LONGEST - 2, -1, -1):
-                    if following := tail >> (ID_BITS * k) & mask:
-                        parts.append(self.words[following][1])
-                rows.append((b" ".join(parts).decode(), n))
-            rows.sort()
-            phrases, counts = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array(phrases), pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
-
-
-def _merged(batches: Iterator[pa.RecordBatch], size: int = 1 << 14) -> Iterator[pa.RecordBatch]:
-    """Small batches joined to fewer of about ``size`` rows."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= size:
-            yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+        names, texts = zip(*self.ids) if self.ids else ((), ())
+        names, texts = pa.array([None, *names], pa.string()).dictionary_encode(), pa.array([b"", *texts], pa.binary()).cast(pa.string())
+        low = np.uint64((1 << 32) - 1)
+        for head, tail, counts in self.trie.take(keep):
+            ids = np.stack((head >> np.uint64(32), head & low, tail >> np.uint64(32), tail & low)).astype(np.int64)
+            sizes = np.count_nonzero(ids, axis=0)
+            for size in np.unique(sizes):
+                own = np.flatnonzero(sizes == size)
+                phrases = pc.binary_join_element_wise(*(texts.take(pa.array(ids[k, own])) for k in range(size)), " ")
+                run = pa.RecordBatch.from_arrays([names.take(pa.array(ids[0, own])).dictionary_decode(), phrases, pa.array(counts[own])], names=["lang", "phrase", "n"])
+                yield run.take(pc.sort_indices(phrases))
 
 
 def _allowed(hashes: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
@@ -149,12 +164,12 @@ def _allowed(hashes: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _phrases(t: Texts, langs: np.ndarray, codes: np.ndarray, size: int, bitmap: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """First words and counts of the distinct phrases of ``size`` words in a slice, as word positions.
+def _phrases(t: Texts, words: np.ndarray, size: int, bitmap: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """First words and counts of the distinct phrases of ``size`` words in a slice.
 
-    ``langs`` numbers each text's language; ``bitmap`` holds the frequent words (for pairs) or pairs.
+    ``words`` are hashes of words with their language; ``bitmap`` holds the frequent words (for
+    pairs) or pairs.
     """
-    words = t.word_hashes() ^ mixed(codes[langs[t.owner]])
     breaks = np.concatenate(([0], np.cumsum(ends_piece(t.data))))[t.starts]
     n = max(0, len(words) - size + 1)
     inside = full(t, size) & (breaks[:n] == breaks[size - 1 : size - 1 + n])
@@ -164,35 +179,36 @@ def _phrases(t: Texts, langs: np.ndarray, codes: np.ndarray, size: int, bitmap:
         for k in range(size - part + 1):
             inside &= frequent[k : k + n]
     at = np.flatnonzero(inside)
-    _, first, counts = np.unique(windows(words, size)[at], return_index=True, return_counts=True)
-    yield at[first], counts
+    _, first, counts = np.unique((windows(words, size) if size > 1 else words)[at], return_index=True, return_counts=True)
+    return at[first], counts
 
 
 def _counted(sizes: tuple[int, ...], bitmap: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _merged(_run(batches))
-
-    def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter()
         for batch in batches:
             names, langs = np.unique(batch.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
-            codes = np.array([_language_code(x) for x in names], dtype=np.uint64)
-            for t in slices(batch.column("text"), between_words):
+            codes = mixed(np.array([_language_code(x) for x in names], dtype=np.uint64))
+            for t in slices(batch.column("text"), between_words, SLICE):
                 t, own = t.lower(), langs[t.row : t.row + len(t)]
-                if len(counter.words) + len(t.starts) >= 1 << ID_BITS:
+                words = t.word_hashes() ^ codes[own[t.owner]]
+                for size in sizes:
+                    at, counts = _phrases(t, words, size, bitmap)
+                    places = (at + np.arange(size)[:, None]).ravel()
+                    _, first, code = np.unique(words[places], return_index=True, return_inverse=True)
+                    used = places[first]
+                    data = t.data.tobytes()
+                    spelled = [(names[o], data[a:b]) for o, a, b in zip(own[t.owner[used]].tolist(), t.starts[used].tolist(), t.ends[used].tolist())]
+                    ids = np.zeros((LONGEST, len(at)), dtype=np.uint64)
+                    ids[:size] = counter.number(spelled)[code].reshape(size, -1)
+                    head, tail = ids[0] << np.uint64(32) | ids[1], ids[2] << np.uint64(32) | ids[3]
+                    order = np.argsort(head)
+                    counter.trie.add(head[order], tail[order], counts[order])
+                if counter.trie.held > MOST_HELD:
+                    yield from counter.runs(keep=MOST_HELD // 2)
+                if len(counter.ids) > MOST_WORDS:
                     yield from counter.runs(keep=0)
                     counter = _Counter()
-                for size in sizes:
-                    for at, counts in _phrases(t, own, codes, size, bitmap):
-                        used, code = np.unique((at[:, None] + np.arange(size)).ravel(), return_inverse=True)
-                        spelled = [(names[own[o]], t.data[a:b].tobytes()) for o, a, b in zip(t.owner[used], t.starts[used], t.ends[used])]
-                        ids = counter.number(spelled)[code].reshape(-1, size)
-                        rest = np.zeros(len(ids), dtype=np.int64)
-                        for k in range(1, size):
-                            rest |= ids[:, k] << (ID_BITS * (LONGEST - 1 - k))
-                        counter.trie.add(ids[:, 0].tolist(), rest.tolist(), counts.tolist())
-                        if counter.trie.held > MOST_HELD:
-                            yield from counter.runs(keep=MOST_HELD // 2)
         yield from counter.runs(keep=0)
 
     return run
@@ -235,8 +251,8 @@ def phrase_counts(docs: DataFrame, scratch: Scratch, least: int = LEAST_COUNT) -
 
     def counted(sizes: tuple[int, ...], bitmap: np.ndarray | None) -> DataFrame:
         runs = docs.mapInArrow(_counted(sizes, bitmap), RUNS)
-        prefix = F.substring_index("phrase", " ", 2).alias("prefix")
-        return runs.select("lang", prefix, "phrase", "n").repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
+        prefix = F.xxhash64("lang", F.substring_index("phrase", " ", 2)).alias("prefix")
+        return runs.select("lang", prefix, "phrase", "n").repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n"))
 
     every_word = scratch.save(counted((1,), None), "words")
     totals = every_word.groupBy("lang").agg(F.sum("n").alias("total"))

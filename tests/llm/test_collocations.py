@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from pregao.llm import collocations as col
 
 PIECE = re.compile(r"[.,;:!?\x0A-\x0D]")
@@ -53,16 +55,21 @@ def test_phrases_equal_brute_force(spark, monkeypatch):
 def test_small_tries_burst_and_spill_without_losing_counts(monkeypatch):
     monkeypatch.setattr(col, "BURST", 3)
     rng, trie, want, got = random.Random(1), col.PhraseTrie(), Counter(), Counter()
+
+    def spill(keep):
+        for head, tail, counts in trie.take(keep):
+            got.update(dict(zip(zip(head.tolist(), tail.tolist()), counts.tolist())))
+
     for _ in range(40):
-        part = Counter((rng.randrange(4), rng.randrange(6) << (2 * col.ID_BITS) | rng.randrange(3)) for _ in range(30))
+        part = Counter((rng.randrange(1, 4) << 32 | rng.randrange(5), rng.randrange(3)) for _ in range(30))
         want += part
-        trie.add([w for w, _ in part], [r for _, r in part], list(part.values()))
+        head, tail, counts = (np.array(x, dtype=t) for x, t in zip(zip(*((*p, n) for p, n in sorted(part.items()))), (np.uint64, np.uint64, np.int64)))
+        trie.add(head, tail, counts)
         if trie.held > 40:
-            for word, box in trie.take(20):
-                got.update({(word, tail): n for tail, n in box.items()})
+            spill(20)
             assert trie.held <= 20
-    for word, box in trie.take(0):
-        got.update({(word, tail): n for tail, n in box.items()})
+    assert len(trie.boxes) > 5
+    spill(0)
     assert got == want and trie.held == 0
 
 
