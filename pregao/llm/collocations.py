@@ -43,7 +43,8 @@ MOST_WORDS = 1 << 17
 BITMAP_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
 
-RUNS = "lang string, phrase string, n long"
+#: Runs are spread by ``head``, the first two words of a phrase; ``rest`` is empty for shorter ones.
+RUNS = "lang string, head string, rest string, n long"
 
 
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -152,9 +153,11 @@ class _Counter:
             sizes = np.count_nonzero(ids, axis=0)
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
-                phrases = pc.binary_join_element_wise(*(texts.take(pa.array(ids[k, own])) for k in range(size)), " ")
-                run = pa.RecordBatch.from_arrays([names.take(pa.array(ids[0, own])).dictionary_decode(), phrases, pa.array(counts[own])], names=["lang", "phrase", "n"])
-                yield run.take(pc.sort_indices(phrases))
+                words = [texts.take(pa.array(ids[k, own])) for k in range(size)]
+                head = pc.binary_join_element_wise(*words[:2], " ")
+                rest = pc.binary_join_element_wise(*words[2:], " ") if size > 2 else pa.repeat("", len(own))
+                run = pa.RecordBatch.from_arrays([names.take(pa.array(ids[0, own])).dictionary_decode(), head, rest, pa.array(counts[own])], names=["lang", "head", "rest", "n"])
+                yield run.take(pc.sort_indices(head) if size <= 2 else pc.sort_indices(run, [("head", "ascending"), ("rest", "ascending")]))
 
 
 def _allowed(hashes: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
@@ -251,8 +254,8 @@ def phrase_counts(docs: DataFrame, scratch: Scratch, least: int = LEAST_COUNT) -
 
     def counted(sizes: tuple[int, ...], bitmap: np.ndarray | None) -> DataFrame:
         runs = docs.mapInArrow(_counted(sizes, bitmap), RUNS)
-        prefix = F.xxhash64("lang", F.substring_index("phrase", " ", 2)).alias("prefix")
-        return runs.select("lang", prefix, "phrase", "n").repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n"))
+        merged = runs.repartition("lang", "head").groupBy("lang", "head", "rest").agg(F.sum("n").alias("n"))
+        return merged.select("lang", F.when(F.col("rest") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "rest")).alias("phrase"), "n")
 
     every_word = scratch.save(counted((1,), None), "words")
     totals = every_word.groupBy("lang").agg(F.sum("n").alias("total"))
