@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 SEGMENT_COLUMN = "segment"
 VERSIONS = "_versions"
-# Segments that this process wrote, by table; only these are ever deleted.
+# Folders of segments and manifests that this process wrote, by table; only these are ever deleted.
 _written_here: dict[str, set[str]] = defaultdict(set)
 _MANIFEST = re.compile(r"^(\d{9})\.json$")
 
@@ -124,12 +124,13 @@ class TableStore:
         _, final = self._file(f"{VERSIONS}/{version:09d}.json")
         if fs.exists(final) or not fs.rename(draft, final):
             raise RuntimeError(f"another writer changed {self.path}")
+        _written_here[self.path].add(f"{VERSIONS}/{version:09d}.json")
 
     def _write(self, df: DataFrame, partition_by: Sequence[str]) -> str:
         name = uuid.uuid4().hex[:12]
         data = df.withColumn(SEGMENT_COLUMN, F.lit(name))
         data.write.mode("append").option("compression", "snappy").partitionBy(SEGMENT_COLUMN, *partition_by).parquet(self.path)
-        _written_here[self.path].add(name)
+        _written_here[self.path].add(f"{SEGMENT_COLUMN}={name}")
         return name
 
     def _next_version(self) -> int:
@@ -165,15 +166,20 @@ class TableStore:
         return name
 
     def drop_replaced(self) -> int:
-        """Delete the segments that this process wrote and has replaced since; returns how many.
+        """Delete the segments and manifests that this process wrote and has replaced since; returns how many.
 
-        Segments of the current version, of other writers and of unfinished writes are left alone.
+        Those of the current version, of other writers and of unfinished writes are left alone.
+        Manifests go first, oldest first, so that no manifest ever names a deleted segment.
         """
-        gone = _written_here[self.path] - {s.name for s in self.current()}
+        found = self.manifest()
+        if not found:
+            return 0
+        needed = {f"{SEGMENT_COLUMN}={s.name}" for s in found.segments} | {f"{VERSIONS}/{found.version:09d}.json"}
+        gone = sorted(_written_here[self.path] - needed)
         for name in gone:
-            fs, folder = self._file(f"{SEGMENT_COLUMN}={name}")
-            fs.delete(folder, True)
-        _written_here[self.path] -= gone
+            fs, path = self._file(name)
+            fs.delete(path, True)
+            _written_here[self.path].discard(name)
         return len(gone)
 
 

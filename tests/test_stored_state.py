@@ -150,6 +150,22 @@ def test_cleaning_up_keeps_the_current_rows(spark, data_root, workdir):
     assert len([x for x in os.listdir(os.path.join(workdir, "quotes")) if x.startswith("segment=")]) == 1
 
 
+def test_cleaning_up_deletes_only_what_was_replaced(spark, workdir):
+    path = os.path.join(workdir, "t")
+    store = TableStore(spark, path)
+    for x in (1, 2):
+        store.replace(spark.createDataFrame([(x,)], "x int"))
+    store.append(spark.createDataFrame([(3,)], "x int"), token="load")
+    os.makedirs(os.path.join(path, "segment=other"))  # a write of another process, still in progress
+    assert store.drop_replaced() == 3  # the first segment and two manifests
+    assert sorted(r.x for r in store.read().collect()) == [2, 3]
+    assert [x for x in os.listdir(os.path.join(path, "_versions")) if x.endswith(".json") and x[0] != "."] == ["000000003.json"]
+    assert os.path.isdir(os.path.join(path, "segment=other"))
+    assert store.has_token("load") and store.drop_replaced() == 0
+    store.append(spark.createDataFrame([(4,)], "x int"))
+    assert sorted(r.x for r in store.read().collect()) == [2, 3, 4]
+
+
 def test_corrections_replace_once(spark, data_root, workdir):
     folder = os.path.join(data_root, "sf0.001")
     once = sorted(map(str, folders.apply_corrections(spark, folder, workdir).collect()))
