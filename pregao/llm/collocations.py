@@ -8,8 +8,9 @@ frequent one.
 Each task counts in a trie of word ids: a shallow tree of prefixes over containers, each with all
 phrases of its range of prefixes. A container that outgrows ``BURST`` splits between first words,
 or between second ones where all its phrases begin alike. When the trie holds ``MOST_HELD``
-phrases, its largest containers are written out as sorted runs. Spark sends the runs
-of all tasks to one partition for each prefix of two words and adds them up there.
+phrases, its largest containers are written out as a sorted run, cut into parts by the first two
+words of a phrase. Spark brings the same part of all runs together and adds up its phrases there.
+Most phrases are rare, so a run holds one row for all phrases of a part that occur equally often.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pregao.llm.scratch import Scratch
-from pregao.llm.words import Texts, full, mixed, slices, windows
+from pregao.llm.words import BASE, Texts, full, mixed, slices, windows
 
 LONGEST = 4
 LEAST_COUNT = 30
@@ -43,8 +44,10 @@ MOST_WORDS = 1 << 17
 BITMAP_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
 
-#: Runs are spread by ``head``, the first two words of a phrase; ``rest`` is empty for shorter ones.
-RUNS = "lang string, head string, rest string, n long"
+#: ``phrases`` holds, one on each line, those of a ``part`` that a task has met ``n`` times.
+RUNS = "lang string, part long, n long, phrases string"
+#: Parts of a run for each shuffle partition; several even out their sizes.
+PARTS = 4
 
 
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -136,28 +139,43 @@ class PhraseTrie:
 class _Counter:
     """One task's trie with its word ids; hands out sorted runs as Arrow batches."""
 
-    def __init__(self) -> None:
+    def __init__(self, parts: int) -> None:
+        self.parts = parts
         self.trie = PhraseTrie()
         self.ids: dict[tuple[str, bytes], int] = {}
+        self.hashes = np.zeros(MOST_WORDS, dtype=np.uint64)
 
-    def number(self, words: list[tuple[str, bytes]]) -> np.ndarray:
+    def number(self, words: list[tuple[str, bytes]], hashes: np.ndarray) -> np.ndarray:
         ids = self.ids
-        return np.array([ids.setdefault(word, len(ids) + 1) for word in words], dtype=np.uint64)
+        numbers = np.array([ids.setdefault(word, len(ids) + 1) for word in words], dtype=np.uint64)
+        if len(ids) >= len(self.hashes):
+            self.hashes = np.concatenate((self.hashes, np.zeros(len(ids) + 1, dtype=np.uint64)))
+        self.hashes[numbers] = hashes
+        return numbers
 
     def runs(self, keep: int) -> Iterator[pa.RecordBatch]:
-        names, texts = zip(*self.ids) if self.ids else ((), ())
-        names, texts = pa.array([None, *names], pa.string()).dictionary_encode(), pa.array([b"", *texts], pa.binary()).cast(pa.string())
+        taken = sorted(self.trie.take(keep), key=lambda part: part[0][0])
+        if not taken:
+            return
+        head, tail, counts = map(np.concatenate, zip(*taken))
+        names, texts = zip(*self.ids)
+        names, texts = pa.array([None, *names], pa.string()), pa.array([b"", *texts], pa.binary()).cast(pa.string())
         low = np.uint64((1 << 32) - 1)
-        for head, tail, counts in self.trie.take(keep):
-            ids = np.stack((head >> np.uint64(32), head & low, tail >> np.uint64(32), tail & low)).astype(np.int64)
-            sizes = np.count_nonzero(ids, axis=0)
-            for size in np.unique(sizes):
-                own = np.flatnonzero(sizes == size)
-                words = [texts.take(pa.array(ids[k, own])) for k in range(size)]
-                head = pc.binary_join_element_wise(*words[:2], " ")
-                rest = pc.binary_join_element_wise(*words[2:], " ") if size > 2 else pa.repeat("", len(own))
-                run = pa.RecordBatch.from_arrays([names.take(pa.array(ids[0, own])).dictionary_decode(), head, rest, pa.array(counts[own])], names=["lang", "head", "rest", "n"])
-                yield run.take(pc.sort_indices(head) if size <= 2 else pc.sort_indices(run, [("head", "ascending"), ("rest", "ascending")]))
+        ids = np.stack((head >> np.uint64(32), head & low, tail >> np.uint64(32), tail & low)).astype(np.int64)
+        # The hash of a word depends on its language too, but equal ones would only share a part.
+        part = (mixed(self.hashes[ids[0]] * np.uint64(BASE) + self.hashes[ids[1]]) % np.uint64(self.parts)).astype(np.int64)
+        lang = names.dictionary_encode().indices.fill_null(-1).to_numpy()[ids[0]]
+        sizes = np.count_nonzero(ids, axis=0)
+        row = (lang.astype(np.int64) * self.parts + part) * (counts.max() + 1) + counts
+        for size in np.unique(sizes):
+            own = np.flatnonzero(sizes == size)
+            own = own[np.argsort(row[own], kind="stable")]
+            begins = np.flatnonzero(np.diff(row[own], prepend=-1))
+            words = [texts.take(pa.array(ids[k, own])) for k in range(size)]
+            phrases = pc.binary_join_element_wise(*words, " ") if size > 1 else words[0]
+            lines = pc.binary_join(pa.ListArray.from_arrays(pa.array([*begins, len(own)], pa.int32()), phrases), "\n")
+            first = own[begins]
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(ids[0, first])), pa.array(part[first]), pa.array(counts[first]), lines], names=["lang", "part", "n", "phrases"])
 
 
 def _allowed(hashes: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
@@ -186,9 +204,9 @@ def _phrases(t: Texts, words: np.ndarray, size: int, bitmap: np.ndarray | None)
     return at[first], counts
 
 
-def _counted(sizes: tuple[int, ...], bitmap: np.ndarray | None):
+def _counted(sizes: tuple[int, ...], bitmap: np.ndarray | None, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter()
+        counter = _Counter(parts)
         for batch in batches:
             names, langs = np.unique(batch.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
             codes = mixed(np.array([_language_code(x) for x in names], dtype=np.uint64))
@@ -203,7 +221,7 @@ def _counted(sizes: tuple[int, ...], bitmap: np.ndarray | None):
                     data = t.data.tobytes()
                     spelled = [(names[o], data[a:b]) for o, a, b in zip(own[t.owner[used]].tolist(), t.starts[used].tolist(), t.ends[used].tolist())]
                     ids = np.zeros((LONGEST, len(at)), dtype=np.uint64)
-                    ids[:size] = counter.number(spelled)[code].reshape(size, -1)
+                    ids[:size] = counter.number(spelled, words[used])[code].reshape(size, -1)
                     head, tail = ids[0] << np.uint64(32) | ids[1], ids[2] << np.uint64(32) | ids[3]
                     order = np.argsort(head)
                     counter.trie.add(head[order], tail[order], counts[order])
@@ -211,7 +229,7 @@ def _counted(sizes: tuple[int, ...], bitmap: np.ndarray | None):
                     yield from counter.runs(keep=MOST_HELD // 2)
                 if len(counter.ids) > MOST_WORDS:
                     yield from counter.runs(keep=0)
-                    counter = _Counter()
+                    counter = _Counter(parts)
         yield from counter.runs(keep=0)
 
     return run
@@ -251,11 +269,12 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
 
 def phrase_counts(docs: DataFrame, scratch: Scratch, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n)`` of all phrases of up to ``LONGEST`` words that occur ``least`` times, and the words of each ``lang``."""
+    parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def counted(sizes: tuple[int, ...], bitmap: np.ndarray | None) -> DataFrame:
-        runs = docs.mapInArrow(_counted(sizes, bitmap), RUNS)
-        merged = runs.repartition("lang", "head").groupBy("lang", "head", "rest").agg(F.sum("n").alias("n"))
-        return merged.select("lang", F.when(F.col("rest") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "rest")).alias("phrase"), "n")
+        runs = docs.mapInArrow(_counted(sizes, bitmap, parts), RUNS).repartition("part")
+        phrases = runs.select("lang", "part", "n", F.explode(F.split("phrases", "\n")).alias("phrase"))
+        return phrases.groupBy("lang", "part", "phrase").agg(F.sum("n").alias("n")).select("lang", "phrase", "n")
 
     every_word = scratch.save(counted((1,), None), "words")
     totals = every_word.groupBy("lang").agg(F.sum("n").alias("total"))
