@@ -11,7 +11,9 @@ import pytest
 
 from pregao.layout import HISTORY_SEPARATOR
 from pregao.operators import batch_search as bs
+from pregao.operators import joins
 from pregao.operators.master import build_master
+from pregao.session import materialize
 from pregao.sources.tables import read_input, read_quotes_input
 
 def brute_match(q: str, row) -> bool:
@@ -125,3 +127,32 @@ def test_gram_index_is_complete_for_short_texts(spark):
     grams = {r.gram for r in bs.gram_index(master).collect()}
     for g in ["", "A", "B", "3", "AB", "B3", "AB3", "X", " ", "X ", " Y", "X Y", "BR0", "001"]:
         assert g in grams
+
+
+@pytest.fixture()
+def stored_rows(monkeypatch):
+    """Row counts of the tables that a search stores on its way."""
+    counts = []
+
+    def counted(df):
+        kept = materialize(df)
+        counts.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(bs, "materialize", counted)
+    monkeypatch.setattr(joins, "materialize", counted)
+    return counts
+
+
+def _same_search(spark):
+    """Made-up requests that all find every asset."""
+    return _requests(spark, [(i, "", None, None, None, dt.datetime(2025, 1, 10)) for i in range(40)])
+
+
+
+def test_entity_quotes_store_no_row_per_request_and_ticker(spark, data_root, stored_rows):
+    quotes = read_quotes_input(spark, os.path.join(data_root, "sf0.01"))
+    master = build_master(quotes).cache()
+    own = quotes.where(quotes["CODNEG"].rlike("^[A-Z]{4}[0-9]{1,2}$") & quotes["CODISI"].isNotNull())
+    assert bs.batch_entity_quotes(_same_search(spark), master, quotes).count() >= 40 * own.count()
+    assert max(stored_rows) <= quotes.select("CODNEG").distinct().count()
