@@ -149,6 +149,11 @@ def _same_search(spark):
     return _requests(spark, [(i, "", None, None, None, dt.datetime(2025, 1, 10)) for i in range(40)])
 
 
+def test_asset_search_stores_no_row_per_request_and_asset(spark, data_root, stored_rows):
+    master = build_master(read_quotes_input(spark, os.path.join(data_root, "sf0.01"))).cache()
+    assert bs.batch_asset_search(_same_search(spark), master).count() == 40 * master.count()
+    assert max(stored_rows) <= master.count()
+
 
 def test_entity_quotes_store_no_row_per_request_and_ticker(spark, data_root, stored_rows):
     quotes = read_quotes_input(spark, os.path.join(data_root, "sf0.01"))
