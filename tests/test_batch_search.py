@@ -13,6 +13,7 @@ from pregao.layout import HISTORY_SEPARATOR
 from pregao.operators import batch_search as bs
 from pregao.operators import joins
 from pregao.operators.master import build_master
+from pregao.plans import search_index
 from pregao.session import materialize
 from pregao.sources.tables import read_input, read_quotes_input
 
@@ -161,3 +162,11 @@ def test_entity_quotes_store_no_row_per_request_and_ticker(spark, data_root, sto
     own = quotes.where(quotes["CODNEG"].rlike("^[A-Z]{4}[0-9]{1,2}$") & quotes["CODISI"].isNotNull())
     assert bs.batch_entity_quotes(_same_search(spark), master, quotes).count() >= 40 * own.count()
     assert max(stored_rows) <= quotes.select("CODNEG").distinct().count()
+
+
+def test_stored_index_answers_without_a_row_per_request_and_asset(spark, data_root, workdir, stored_rows):
+    quotes = read_quotes_input(spark, os.path.join(data_root, "sf0.01"))
+    assets = build_master(quotes).count()
+    search_index.build(quotes, workdir)
+    assert search_index.answer(_same_search(spark), workdir).count() == 40 * assets
+    assert max(stored_rows) <= assets
