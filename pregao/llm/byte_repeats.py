@@ -351,7 +351,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     scratch.drop("phrases")
 
     opened = first.where("open IS NOT NULL")
-    more = found(opened.select("doc", "row", "text", "open"), by_trigger=False).select("row", F.col("repeated").alias("more"))
+    # Stored, so that the suffixes are off the disks before texts are shuffled again.
+    more = scratch.save(found(opened.select("doc", "row", "text", "open"), by_trigger=False).select("row", F.col("repeated").alias("more")), "suffixes")
     rest = opened.join(more, "row", "left")
     repeated = F.concat(F.coalesce("repeated", F.array().cast(RUN_LIST)), F.coalesce("more", F.array().cast(RUN_LIST))).alias("repeated")
     rest = rest.select("doc_id", "doc", "row", "text", repeated, F.lit(None).cast(RUN_LIST).alias("open")).mapInArrow(_result, RESULT)

@@ -1,4 +1,6 @@
+import contextlib
 import hashlib
+import io
 import random
 
 import pytest
@@ -56,3 +58,12 @@ def test_rows_equal_in_id_and_text_take_nothing_from_each_other(spark):
 
 def test_empty_table(spark):
     assert br.remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_suffixes_are_compared_before_texts_are_joined(spark):
+    """Both at once would hold the shuffled suffixes and texts on disk together."""
+    docs = spark.createDataFrame([(1, "made up text " * 30), (2, "another made up text " * 30)], "doc_id long, text string")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        br.remove_repeated_bytes(docs).explain()
+    assert "FlatMapGroupsInArrow" not in plan.getvalue()
