@@ -236,6 +236,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     scratch.drop("hits")
 
     judged = first.where("hits is not null")
-    repeated = shared(judged.select("doc", "row", "text", "hits").mapInArrow(_extensions(buckets), PACKED), "<u8", later_only=True)
+    # Stored, so that the windows are off the disks before texts are shuffled again.
+    repeated = scratch.save(shared(judged.select("doc", "row", "text", "hits").mapInArrow(_extensions(buckets), PACKED), "<u8", later_only=True), "repeated")
+    scratch.free()
     cut = judged.select("row", "doc_id", "text").join(repeated, "row", "left").select("doc_id", "text", "places")
     return first.where("hits is null").select("doc_id", "n_words", "n_removed", "kept_sha256").unionByName(cut.mapInArrow(_result, f"doc_id long, {counted}"))

@@ -23,12 +23,15 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it as read back; a name can be used once."""
         path = f"{self.path}/{name}"
-        # Spark deletes the shuffle files of finished steps once the driver's garbage is collected.
-        self.spark.sparkContext._jvm.System.gc()
+        self.free()
         df.write.mode("error").option("compression", "zstd").parquet(path)
         self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def free(self) -> None:
+        """Let Spark delete the shuffle files of finished steps, which it does once the driver's garbage is collected."""
+        self.spark.sparkContext._jvm.System.gc()
+
     def save_measured(self, df: DataFrame, name: str, *figures: Column) -> tuple[DataFrame, tuple]:
         """Like ``save``, with aggregates of the rows taken in the same pass."""
         seen = Observation()

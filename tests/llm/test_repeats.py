@@ -1,4 +1,6 @@
+import contextlib
 import hashlib
+import io
 from collections import Counter, defaultdict
 
 from pregao.llm import repeats
@@ -38,3 +40,11 @@ def test_many_buckets_give_the_same_result(docs_frame, odd_docs, monkeypatch):
 
 def test_no_documents(docs_frame):
     assert repeats.remove_repeats(docs_frame.where("false")).collect() == []
+
+
+def test_windows_are_compared_before_texts_are_joined(docs_frame):
+    """Both at once would hold the shuffled windows and texts on disk together."""
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        repeats.remove_repeats(docs_frame).explain()
+    assert "FlatMapGroupsInArrow" not in plan.getvalue()
