@@ -17,6 +17,7 @@ from pregao.plans import incremental as inc
 from pregao.plans import tables as tb
 from pregao.plans.ingest import text_quote_rows
 from pregao.plans.store import TableStore
+from pregao.session import materialize
 
 SEARCH_INDEX = "search_index"
 
@@ -33,12 +34,16 @@ def build(quotes: DataFrame, dataset: str) -> None:
 
 
 def extend(quote_lines: DataFrame, dataset: str) -> None:
-    """Add the quotes of raw daily files to the stored master and index."""
+    """Add the quotes of raw daily files to the stored master and index.
+
+    New grams are compared with the entries of the same securities only, not with the whole index.
+    """
     rows = text_quote_rows(quote_lines)
     inc.write_master_state(refresh_master_state(inc.read_master_state(rows.sparkSession, dataset), rows), dataset)
-    index, changed = _index(dataset, rows), rows.select("CODISI").where("CODISI is not null").distinct()
+    index, changed = _index(dataset, rows), materialize(rows.select("CODISI").where("CODISI is not null").distinct())
     master = publish(inc.read_master_state(rows.sparkSession, dataset))
-    missing = gram_index(join_small(master, changed, "CODISI", "left_semi")).join(index.read(), ["CODISI", "gram"], "left_anti")
+    known = join_small(index.read(), changed, "CODISI", "left_semi")
+    missing = gram_index(join_small(master, changed, "CODISI", "left_semi")).join(known, ["CODISI", "gram"], "left_anti")
     index.append(missing.sortWithinPartitions("gram"))
 
 

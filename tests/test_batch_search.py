@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import contextlib
 import datetime as dt
+import io
 import os
 import re
 
@@ -15,7 +17,7 @@ from pregao.operators import joins
 from pregao.operators.master import build_master
 from pregao.plans import search_index
 from pregao.session import materialize
-from pregao.sources.tables import read_input, read_quotes_input
+from pregao.sources.tables import read_input, read_quote_lines, read_quotes_input
 
 def brute_match(q: str, row) -> bool:
     hist = row["TICKERS_HISTORICOS"] or ""
@@ -170,3 +172,17 @@ def test_stored_index_answers_without_a_row_per_request_and_asset(spark, data_ro
     search_index.build(quotes, workdir)
     assert search_index.answer(_same_search(spark), workdir).count() == 40 * assets
     assert max(stored_rows) <= assets
+
+
+def test_extending_the_index_compares_new_grams_with_changed_assets_only(spark, data_root, workdir, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    search_index.build(read_quotes_input(spark, folder), workdir)
+    plan = io.StringIO()
+
+    def explained(store, df):
+        with contextlib.redirect_stdout(plan):
+            df.explain()
+
+    monkeypatch.setattr(search_index.TableStore, "append", explained)
+    search_index.extend(read_quote_lines(spark, folder), workdir)
+    assert plan.getvalue().count("LeftSemi") == 2  # the master and the index, each cut to the changed assets
